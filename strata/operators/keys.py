@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.keys import format_key, key_number
+from strata.functions.keys import KEY_PATTERN, format_key, key_number
 from strata.functions.names import normalize_name
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME
 from strata.session import materialize
@@ -124,7 +124,7 @@ def key_map_integrity(keys: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(is_key, F.col("n"))), F.lit(0)).cast("long").alias("rows"),
         F.count_if(is_name & (F.col("n") > 1)).alias("repeated_names"),
         F.count_if(is_key & (F.col("n") > 1)).alias("repeated_keys"),
-        F.coalesce(F.sum(F.when(is_key & key_number(F.col("value")).isNull(), F.col("n"))), F.lit(0))
+        F.coalesce(F.sum(F.when(is_key & ~F.col("value").rlike(KEY_PATTERN), F.col("n"))), F.lit(0))
         .cast("long")
         .alias("malformed_keys"),
         F.coalesce(

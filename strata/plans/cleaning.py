@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleaning, quality
+from strata.plans.sqlparts import ATTRS, COMPLETE_PREDICATE, sql_date, sql_double, sql_int, cleaning_ctes
+from strata.schema import RAW_COLUMNS
 from strata.sources.tables import read_table
 
 RAW_TABLE = "admission_records"
@@ -104,3 +106,70 @@ def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients, hospitals and doctors (within 2%)."""
     return quality.approx_distinct(clean_rows(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+_CLEANING = cleaning_ctes()
+
+TYPED_ADMISSIONS_SQL = f"WITH {_CLEANING} SELECT * FROM typed"
+
+DEDUPLICATED_ADMISSIONS_SQL = f"WITH {_CLEANING} SELECT * FROM dedup"
+
+CLEAN_ADMISSIONS_SQL = f"WITH {_CLEANING} SELECT * FROM clean"
+
+CLEANING_FUNNEL_SQL = f"""WITH {_CLEANING},
+n AS (SELECT (SELECT count(*) FROM typed) AS r, (SELECT count(*) FROM dedup) AS d,
+             (SELECT count(*) FROM complete) AS c, (SELECT count(*) FROM clean) AS k)
+SELECT r AS raw_rows, d AS distinct_rows, r - d AS duplicates_removed, c AS complete_rows,
+       d - c AS incomplete_removed, c - k AS negative_billing_removed, k AS clean_rows FROM n"""
+
+NULL_PROFILE_SQL = f"""WITH {_CLEANING}
+SELECT {", ".join(f"count_if({c} IS NULL)::BIGINT AS {c}" for c in ATTRS.split(", "))} FROM dedup"""
+
+RULE_VIOLATION_COUNTS_SQL = f"""WITH {_CLEANING}
+SELECT count_if(discharge_date < admission_date)::BIGINT AS inverted_dates,
+       count_if(billing_amount < 0)::BIGINT AS negative_billing FROM complete"""
+
+NEGATIVE_BILLING_ROWS_SQL = f"""WITH {_CLEANING}
+SELECT name, age, hospital, medical_condition, billing_amount, admission_date, discharge_date
+FROM complete WHERE billing_amount < 0"""
+
+INVERTED_DATE_ROWS_SQL = f"WITH {_CLEANING} SELECT * FROM complete WHERE discharge_date < admission_date"
+
+QUARANTINED_ADMISSIONS_SQL = f"""WITH {_CLEANING},
+g AS (SELECT *, count(*) AS n FROM typed GROUP BY ALL)
+SELECT * FROM (
+  SELECT {ATTRS}, CASE WHEN NOT ({COMPLETE_PREDICATE}) THEN 'incomplete'
+                       WHEN billing_amount < 0 THEN 'negative_billing' END AS reason FROM g
+  UNION ALL
+  SELECT {ATTRS}, 'duplicate' FROM (SELECT *, unnest(range(n - 1)) FROM g)
+) WHERE reason IS NOT NULL"""
+
+REPEATED_NAMES_SQL = f"""WITH {_CLEANING}
+SELECT lower(trim(name, ' ')) AS normalized_name, count(*) AS count FROM clean GROUP BY 1 HAVING count(*) > 1"""
+
+NAME_SPELLING_VARIANTS_SQL = f"""WITH {_CLEANING}
+SELECT lower(trim(name, ' ')) AS normalized_name, count(DISTINCT name) AS spellings, count(*) AS rows
+FROM clean GROUP BY 1 HAVING count(DISTINCT name) >= 2"""
+
+_PARSED = [("age", "age", sql_int), ("room_number", "room_number", sql_int), ("billing_amount", "billing_amount", sql_double),
+           ("date_of_admission", "admission_date", sql_date), ("discharge_date", "discharge_date", sql_date)]
+
+UNTYPABLE_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{typed}' AS column_name, {raw} AS raw_value, count(*) AS rows FROM admission_records "
+    f"WHERE {raw} IS NOT NULL AND ({parse(raw)}) IS NULL GROUP BY 2"
+    for raw, typed, parse in _PARSED
+)
+
+TABLE_SHAPE_SQL = """SELECT (SELECT count(*) FROM admission_records) AS row_count,
+  (SELECT count(*)::INTEGER FROM information_schema.columns WHERE table_name = 'admission_records') AS column_count,
+  (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+   WHERE table_name = 'admission_records') AS column_names"""
+
+RAW_HEADER_CHECK_SQL = f"""WITH expected(column_name) AS (VALUES {", ".join(f"('{c}')" for c in RAW_COLUMNS)}),
+present AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'admission_records')
+SELECT e.column_name, TRUE AS expected, p.column_name IS NOT NULL AS present
+FROM expected e LEFT JOIN present p USING (column_name)
+UNION ALL
+SELECT column_name, FALSE, TRUE FROM present WHERE column_name NOT IN (SELECT column_name FROM expected)"""

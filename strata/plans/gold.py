@@ -9,6 +9,7 @@ from strata.operators import marts as M
 from strata.plans.cleaning import clean_rows
 from strata.plans.history import change_batches, stored_history
 from strata.plans.keys import latest_rows_by_name
+from strata.plans.sqlparts import ATTRS, CURRENT_CTE, LATEST_ORDER, cleaning_ctes, merge_ctes, summary_sql
 from strata.session import run_folder
 from strata.sources.layers import publish
 
@@ -81,3 +82,85 @@ def publish_gold(current: DataFrame, root: str) -> DataFrame:
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven summary tables, stored under one new root, with stored row counts."""
     return publish_gold(current_rows(spark, data_dir), run_folder(spark, "gold"))
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+PATIENT_SUMMARY_SQL = f"""SELECT patient_key, {ATTRS.replace("doctor, ", "")} FROM patient_history WHERE is_current"""
+
+HOSPITAL_ANALYTICS_SQL = summary_sql(CURRENT_CTE, "cur", "hospital", "hospital", "total_patients", True)
+
+CONDITION_ANALYTICS_SQL = summary_sql(
+    CURRENT_CTE, "cur", "medical_condition", "medical_condition", "total_patients", True
+)
+
+INSURANCE_ANALYTICS_SQL = summary_sql(
+    CURRENT_CTE, "cur", "insurance_provider", "insurance_provider", "total_patients", False
+)
+
+MONTHLY_ADMISSIONS_SQL = summary_sql(
+    CURRENT_CTE, "cur", "strftime(admission_date, '%Y-%m')", "admission_month", "total_admissions", False
+)
+
+ADMISSION_TYPE_ANALYTICS_SQL = summary_sql(
+    CURRENT_CTE, "cur", "admission_type", "admission_type", "total_patients", False
+)
+
+
+def _ranking(hospitals_sql: str) -> str:
+    return f"""SELECT CAST(dense_rank() OVER (ORDER BY total_patients DESC) AS INTEGER) AS hospital_rank,
+  hospital, total_patients, total_billing, average_billing, average_age FROM ({hospitals_sql}) h"""
+
+
+HOSPITAL_RANKING_SQL = _ranking(HOSPITAL_ANALYTICS_SQL)
+
+_GOLD_COUNTS = {
+    "patient_summary": ("count(*)", f"({PATIENT_SUMMARY_SQL})"),
+    "hospital_analytics": ("sum(total_patients)", f"({HOSPITAL_ANALYTICS_SQL})"),
+    "condition_analytics": ("sum(total_patients)", f"({CONDITION_ANALYTICS_SQL})"),
+    "insurance_analytics": ("sum(total_patients)", f"({INSURANCE_ANALYTICS_SQL})"),
+    "monthly_admission": ("sum(total_admissions)", f"({MONTHLY_ADMISSIONS_SQL})"),
+    "admission_type": ("sum(total_patients)", f"({ADMISSION_TYPE_ANALYTICS_SQL})"),
+    "hospital_ranking": ("sum(total_patients)", f"({HOSPITAL_RANKING_SQL})"),
+}
+
+GOLD_CONSISTENCY_CHECK_SQL = (
+    "WITH t AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, coalesce({summed}, 0)::BIGINT AS summed_count, count(*) AS groups FROM {src} x"
+        for name, (summed, src) in _GOLD_COUNTS.items()
+    )
+    + """),
+c AS (SELECT count(*) AS current_rows FROM patient_history WHERE is_current),
+h AS (SELECT groups AS hospital_groups FROM t WHERE table_name = 'hospital_analytics')
+SELECT table_name, summed_count, groups, current_rows,
+  summed_count = current_rows AND (table_name <> 'hospital_ranking' OR groups = hospital_groups) AS consistent
+FROM t, c, h"""
+)
+
+GOLD_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {src} x" for name, (_, src) in _GOLD_COUNTS.items()
+)
+
+RAW_CONDITION_ANALYTICS_SQL = summary_sql(
+    f"""{cleaning_ctes()},
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY lower(trim(name, ' ')) ORDER BY {LATEST_ORDER}) AS rn FROM clean)
+  WHERE rn = 1)""",
+    "latest",
+    "medical_condition",
+    "medical_condition",
+    "total_patients",
+    True,
+)
+
+POST_MERGE_HOSPITAL_RANKING_SQL = _ranking(
+    summary_sql(
+        f"""{merge_ctes('patient_history', 'patient_changes')},
+merged_current AS (SELECT * FROM m_out WHERE is_current)""",
+        "merged_current",
+        "hospital",
+        "hospital",
+        "total_patients",
+        True,
+    )
+)

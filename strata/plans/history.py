@@ -9,6 +9,7 @@ from strata.operators import history as H
 from strata.operators import keys as K
 from strata.plans.cleaning import clean_rows
 from strata.plans.keys import latest_rows_by_name
+from strata.plans.sqlparts import ATTRS, HISTORY_COLS, KEYED_CTES, LATEST_CTE, LATEST_ORDER, cleaning_ctes, merge_ctes
 from strata.schema import ATTRIBUTES, HISTORY_COLUMNS, KEY, NORMALIZED_NAME, START
 from strata.session import run_folder
 from strata.sources.layers import write_layer
@@ -131,3 +132,92 @@ def preview_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in an unordered 20-row preview of the history."""
     preview = stored_history(spark, data_dir).limit(PREVIEW_ROWS)
     return preview.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+_KEYED = f"{cleaning_ctes()},\n{KEYED_CTES}"
+
+CURRENT_SNAPSHOT_SQL = f"SELECT {HISTORY_COLS} FROM patient_history WHERE is_current"
+
+HISTORY_ROW_COUNTS_SQL = """SELECT count(*) AS total_rows, count_if(is_current)::BIGINT AS current_rows,
+  count_if(NOT is_current)::BIGINT AS expired_rows, count(DISTINCT patient_key) AS patient_keys FROM patient_history"""
+
+SCD2_VERSION_HISTORY_SQL = f"""SELECT patient_key, name, billing_amount, effective_start_date, effective_end_date, is_current
+FROM patient_history WHERE patient_key = '{REVIEWED_KEY}' ORDER BY effective_start_date"""
+
+CURRENT_PATIENT_LOOKUP_SQL = f"SELECT {HISTORY_COLS} FROM patient_history WHERE is_current AND patient_key = '{REVIEWED_KEY}'"
+
+HISTORY_AS_OF_SQL = f"""SELECT {HISTORY_COLS} FROM patient_history
+WHERE effective_start_date <= DATE '{AS_OF_DAY}' AND DATE '{AS_OF_DAY}' <= effective_end_date"""
+
+_KINDS = ("end_before_start", "overlap", "gap", "open_not_last", "last_not_open")
+HISTORY_INTEGRITY_CHECK_SQL = """WITH f AS (
+  SELECT patient_key, is_current, effective_start_date, effective_end_date,
+         lead(effective_start_date) OVER w AS nxt, lead(TRUE) OVER w IS NULL AS is_last
+  FROM patient_history
+  WINDOW w AS (PARTITION BY patient_key ORDER BY effective_start_date, effective_end_date, is_current)),
+k AS (
+  SELECT patient_key, count_if(is_current) AS current_count,
+    count_if(effective_end_date < effective_start_date) AS end_before_start,
+    count_if(nxt IS NOT NULL AND effective_end_date >= nxt) AS overlap,
+    count_if(nxt IS NOT NULL AND effective_end_date < nxt - 1) AS gap,
+    count_if(NOT is_last AND (effective_end_date = DATE '9999-12-31' OR is_current)) AS open_not_last,
+    count_if(is_last AND (effective_end_date <> DATE '9999-12-31' OR NOT is_current)) AS last_not_open
+  FROM f GROUP BY 1)
+SELECT patient_key, 'current_count' AS violation, current_count::BIGINT AS rows FROM k WHERE current_count <> 1
+""" + "".join(
+    f"UNION ALL SELECT patient_key, '{k}', {k}::BIGINT FROM k WHERE {k} > 0\n" for k in _KINDS
+)
+
+CHANGED_PATIENTS_SQL = """SELECT patient_key, count(*) AS versions, min(effective_start_date) AS first_start,
+  max(CASE WHEN is_current THEN effective_start_date END) AS current_start
+FROM patient_history GROUP BY 1 HAVING count(*) >= 2"""
+
+PREVIEW_ROW_COUNT_SQL = f"SELECT count(*) AS row_count FROM (SELECT * FROM patient_history LIMIT {PREVIEW_ROWS})"
+
+SCD2_INITIAL_LOAD_SQL = f"""WITH {_KEYED},
+{LATEST_CTE}
+SELECT patient_key, {ATTRS}, admission_date AS effective_start_date, DATE '9999-12-31' AS effective_end_date,
+       TRUE AS is_current FROM latest"""
+
+SCD2_MERGE_SQL = f"WITH {merge_ctes('patient_history', 'patient_changes')} SELECT * FROM m_out"
+
+SCD2_MERGE_KEEP_UNCHANGED_SQL = (
+    f"WITH {merge_ctes('patient_history', 'patient_changes', skip_unchanged=False)} SELECT * FROM m_out"
+)
+
+SCD2_MERGE_REJECTS_SQL = """WITH s AS (
+  SELECT patient_key, max(effective_start_date) AS current_start_date FROM patient_history WHERE is_current GROUP BY 1)
+SELECT c.patient_key, c.effective_start_date, s.current_start_date,
+  CASE WHEN c.effective_start_date = s.current_start_date THEN 'same_day' ELSE 'stale' END AS reason,
+  count(*) AS rejected_rows
+FROM patient_changes c JOIN s USING (patient_key)
+WHERE c.effective_start_date <= s.current_start_date GROUP BY 1, 2, 3, 4"""
+
+SCD2_MERGE_SUMMARY_SQL = f"""WITH {merge_ctes('patient_history', 'patient_changes')}
+SELECT
+  (SELECT count(*) FROM patient_changes) AS change_rows,
+  (SELECT count(*) FROM m_ranked) AS distinct_changes,
+  (SELECT count(*) FROM m_ranked r JOIN m_s0 s USING (patient_key) WHERE r.effective_start_date <= s.s0) AS stale,
+  (SELECT count(*) FROM m_ranked r LEFT JOIN m_s0 s USING (patient_key)
+     WHERE r.rk > 1 AND (s.s0 IS NULL OR r.effective_start_date > s.s0)) AS tie_losers,
+  (SELECT count(*) FROM m_seq WHERE is_change AND same) AS unchanged,
+  (SELECT count(*) FROM m_kept WHERE is_change) AS applied,
+  (SELECT count(DISTINCT patient_key) FROM m_kept
+     WHERE is_change AND patient_key NOT IN (SELECT patient_key FROM patient_history)) AS new_keys,
+  (SELECT count(*) FROM m_out WHERE NOT is_current)
+    - (SELECT count(*) FROM patient_history WHERE NOT is_current) AS expired_versions"""
+
+SCD2_SPLIT_REPLAY_SQL = f"""WITH {_KEYED},
+ranked_before AS (
+  SELECT *, row_number() OVER (PARTITION BY patient_key ORDER BY {LATEST_ORDER}) AS rn
+  FROM keyed WHERE admission_date < DATE '{SPLIT_DAY}'),
+ranked_after AS (
+  SELECT *, row_number() OVER (PARTITION BY patient_key ORDER BY {LATEST_ORDER}) AS rn
+  FROM keyed WHERE admission_date >= DATE '{SPLIT_DAY}'),
+init AS (
+  SELECT patient_key, {ATTRS}, admission_date AS effective_start_date, DATE '9999-12-31' AS effective_end_date,
+         TRUE AS is_current FROM ranked_before WHERE rn = 1),
+chg AS (SELECT patient_key, {ATTRS}, admission_date AS effective_start_date FROM ranked_after WHERE rn = 1),
+{merge_ctes('init', 'chg')}
+SELECT * FROM m_out"""

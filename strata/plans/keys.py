@@ -9,6 +9,7 @@ from strata.functions.names import normalize_name
 from strata.operators import keys as K
 from strata.operators.history import latest_per_key
 from strata.plans.cleaning import clean_rows
+from strata.plans.sqlparts import ATTRS, KEYED_CTES, LATEST_CTE, cleaning_ctes
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME
 from strata.sources.tables import read_table
 
@@ -117,3 +118,53 @@ def key_map_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def patient_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored key of the patient typed as ' MARIT QUADE '."""
     return K.lookup_key(read_table(spark, data_dir, KEY_MAP_TABLE), LOOKUP_NAME)
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+_KEYED = f"{cleaning_ctes()},\n{KEYED_CTES}"
+
+HASH_PATIENT_KEYS_SQL = f"WITH {cleaning_ctes()} SELECT sha256(lower(trim(name, ' '))) AS patient_key, * FROM clean"
+
+KEY_MAP_FROM_ADMISSIONS_SQL = f"WITH {_KEYED} SELECT normalized_name, patient_key FROM keymap"
+
+READABLE_PATIENT_KEYS_SQL = f"WITH {_KEYED} SELECT patient_key, normalized_name, {ATTRS} FROM keyed"
+
+KEY_COUNTS_SQL = f"""WITH {_KEYED}
+SELECT count(*) AS rows, count(DISTINCT normalized_name) AS distinct_names, count(DISTINCT patient_key) AS distinct_keys
+FROM keyed"""
+
+_REST = [c for c in ATTRIBUTES if c not in ("admission_date", "name", "age", "hospital")]
+FIRST_KEYED_ADMISSIONS_SQL = f"""WITH {_KEYED}
+SELECT patient_key, name, age, hospital, admission_date FROM keyed
+ORDER BY patient_key, admission_date, name, age, hospital, {", ".join(_REST)} LIMIT 20"""
+
+LATEST_ADMISSION_SQL = f"WITH {_KEYED},\n{LATEST_CTE} SELECT * FROM latest"
+
+LATEST_DATE_TIES_SQL = f"""WITH {_KEYED},
+top AS (SELECT patient_key, max(admission_date) AS d FROM keyed GROUP BY 1)
+SELECT k.patient_key, k.admission_date AS latest_admission_date, count(*) AS tied_rows
+FROM keyed k JOIN top t ON k.patient_key = t.patient_key AND k.admission_date = t.d
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+INCREMENTAL_KEY_ASSIGNMENT_SQL = f"""WITH {cleaning_ctes("admission_feed")},
+new_names AS (
+  SELECT DISTINCT lower(trim(name, ' ')) AS normalized_name FROM clean
+  WHERE lower(trim(name, ' ')) NOT IN (SELECT normalized_name FROM patient_key_map)),
+top AS (SELECT coalesce(max(TRY_CAST(regexp_extract(patient_key, '^P([0-9]{{5,}})$', 1) AS BIGINT)), 0) AS m
+        FROM patient_key_map)
+SELECT normalized_name, patient_key, FALSE AS is_new FROM patient_key_map
+UNION ALL
+SELECT normalized_name, printf('P%05d', top.m + row_number() OVER (ORDER BY normalized_name)), TRUE
+FROM new_names, top"""
+
+KEY_MAP_INTEGRITY_SQL = """SELECT count(*) AS rows,
+  (SELECT count(*) FROM (SELECT normalized_name FROM patient_key_map GROUP BY 1 HAVING count(*) > 1)) AS repeated_names,
+  (SELECT count(*) FROM (SELECT patient_key FROM patient_key_map GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+  count_if(NOT regexp_full_match(patient_key, 'P[0-9]{5,}'))::BIGINT AS malformed_keys,
+  count_if(normalized_name IS DISTINCT FROM lower(trim(normalized_name, ' ')))::BIGINT AS unnormalized_names,
+  max(CASE WHEN regexp_full_match(patient_key, 'P[0-9]{5,}') THEN TRY_CAST(substr(patient_key, 2) AS BIGINT) END)
+    AS max_key_number
+FROM patient_key_map"""
+
+PATIENT_KEY_LOOKUP_SQL = f"""SELECT normalized_name, patient_key FROM patient_key_map
+WHERE normalized_name = lower(trim('{LOOKUP_NAME}', ' '))"""
