@@ -63,21 +63,27 @@ def clean(typed: DataFrame) -> DataFrame:
     return deduplicate(typed).filter(is_complete() & non_negative_bill())
 
 
-def funnel(typed: DataFrame) -> DataFrame:
-    """Row counts through the cleaning stages, in one pass over the data.
+COPIES = "_copies"
 
-    Grouping by every column once gives both the raw count (sum of group
-    sizes) and the distinct count (number of groups); the later stages are
-    conditional counts over the groups.
+
+def copy_counts(typed: DataFrame) -> DataFrame:
+    """Distinct typed rows with ``_copies``, the number of raw rows equal to each.
+
+    Every cleaning figure can be read off this one aggregate, so jobs that
+    need several of them shuffle the raw rows once.
     """
-    groups = typed.groupBy(*ATTRIBUTES).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = groups.select(
-        "_copies",
+    return typed.groupBy(*ATTRIBUTES).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def funnel_from_counts(counted: DataFrame) -> DataFrame:
+    """Cleaning funnel from :func:`copy_counts` output."""
+    flagged = counted.select(
+        COPIES,
         is_complete().alias("_complete"),
         (F.col("billing_amount") < 0).alias("_negative"),
     )
     totals = flagged.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("raw_rows"),
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("_complete")).alias("complete_rows"),
         F.count_if(F.col("_complete") & F.col("_negative")).alias("negative_billing_removed"),
@@ -93,6 +99,16 @@ def funnel(typed: DataFrame) -> DataFrame:
     )
 
 
+def funnel(typed: DataFrame) -> DataFrame:
+    """Row counts through the cleaning stages, in one pass over the data.
+
+    Grouping by every column once gives both the raw count (sum of group
+    sizes) and the distinct count (number of groups); the later stages are
+    conditional counts over the groups.
+    """
+    return funnel_from_counts(copy_counts(typed))
+
+
 def expand_copies(df: DataFrame, copies: str, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``copies`` times without piling a hot row into one task.
 
@@ -123,7 +139,7 @@ def quarantine(typed: DataFrame) -> DataFrame:
     clean and not listed.  Together with the clean rows this accounts for
     every raw row.
     """
-    groups = typed.groupBy(*ATTRIBUTES).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = copy_counts(typed)
     reason = (
         F.when(~is_complete(), F.lit("incomplete"))
         .when(F.col("billing_amount") < 0, F.lit("negative_billing"))
