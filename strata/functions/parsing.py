@@ -17,7 +17,6 @@ INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan))$"
 # Four-digit year, two-digit month, two-digit day.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_FORMAT = "yyyy-MM-dd"
 
 
 def parse_text(c: Column) -> Column:
@@ -26,9 +25,11 @@ def parse_text(c: Column) -> Column:
 
 
 def parse_int(c: Column) -> Column:
-    """Whole number text to int; NULL for anything else or out of int range."""
-    digits = F.regexp_extract(c, r"[+-]?[0-9]+", 0)
-    return F.when(c.rlike(INT_PATTERN), digits.try_cast("int"))
+    """Whole number text to int; NULL for anything else or out of int range.
+
+    Once the shape is checked, the cast itself strips the surrounding blanks.
+    """
+    return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 
 def parse_double(c: Column) -> Column:
@@ -37,8 +38,12 @@ def parse_double(c: Column) -> Column:
 
 
 def parse_date(c: Column) -> Column:
-    """``yyyy-MM-dd`` naming a real calendar day to date; NULL otherwise."""
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, DATE_FORMAT))
+    """``yyyy-MM-dd`` naming a real calendar day to date; NULL otherwise.
+
+    With the shape fixed by the pattern, the plain cast reads exactly that
+    form and gives NULL for impossible days such as 2023-02-29.
+    """
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 PARSERS = {

@@ -325,19 +325,15 @@ def _replay_schema(df: DataFrame) -> str:
     return ", ".join(fields)
 
 
-def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one key's change batches, in batch order, into its versions.
+def _replay_fold():
+    """Build the per-partition fold as a self-contained function.
 
-    Rows with a NULL batch are the key's stored current versions.  Each batch
-    is merged against the version that is current when it starts: changes on
-    or before that version's start are stale, the others apply in start
-    order unless equal to the version before them.
+    Defined inside a factory so that it is shipped to the Python workers by
+    value, with its constants, and needs nothing but pandas there.
     """
     attrs = list(ATTRIBUTES)
-    is_change = pdf[BATCH].notna()
-    out = pdf[~is_change].to_dict("records")
-    latest = max(out, key=lambda r: r[START]) if out else None
-    changes = pdf[is_change].sort_values([BATCH, START], kind="stable")
+    key_col, batch_col, start_col, end_col, current_col = KEY, BATCH, START, END, CURRENT
+    open_day = (pd.Timestamp(OPEN_END).date() - pd.Timestamp("1970-01-01").date()).days
 
     def same(a, b):
         for c in attrs:
@@ -348,22 +344,54 @@ def _replay_key(pdf: pd.DataFrame) -> pd.DataFrame:
                 return False
         return True
 
-    open_day = (pd.Timestamp(OPEN_END).date() - pd.Timestamp("1970-01-01").date()).days
-    for _, batch in changes.groupby(BATCH, sort=True):
-        threshold = latest[START] if latest is not None else None
-        for rec in batch.to_dict("records"):
-            if threshold is not None and rec[START] <= threshold:
+    def fold_key(rows):
+        """One key's rows: stored current versions (no batch) first, then
+        changes by batch and start.  Each batch is merged against the version
+        current when it starts: changes on or before that version's start are
+        stale, the others apply in start order unless equal to the version
+        before them."""
+        out = [r for r in rows if pd.isna(r[batch_col])]
+        latest = max(out, key=lambda r: r[start_col]) if out else None
+        threshold = latest[start_col] if latest is not None else None
+        current_batch = None
+        for rec in rows[len(out):]:
+            if rec[batch_col] != current_batch:
+                current_batch = rec[batch_col]
+                threshold = latest[start_col] if latest is not None else None
+            if threshold is not None and rec[start_col] <= threshold:
                 continue
             if latest is not None and same(rec, latest):
                 continue
             if latest is not None:
-                latest[END] = rec[START] - 1
-                latest[CURRENT] = False
-            rec[END] = open_day
-            rec[CURRENT] = True
+                latest[end_col] = rec[start_col] - 1
+                latest[current_col] = False
+            rec[end_col] = open_day
+            rec[current_col] = True
             out.append(rec)
             latest = rec
-    return pd.DataFrame(out, columns=list(pdf.columns))
+        return out
+
+    def fold(batches):
+        """Rows arrive clustered by key and sorted; a key may span Arrow batches."""
+        columns = None
+        pending, pending_key, done = [], None, []
+        for pdf in batches:
+            columns = list(pdf.columns)
+            for rec in pdf.to_dict("records"):
+                if pending and rec[key_col] != pending_key:
+                    done.extend(fold_key(pending))
+                    pending = []
+                pending_key = rec[key_col]
+                pending.append(rec)
+            if len(done) >= 10000:
+                yield pd.DataFrame(done, columns=columns)
+                done = []
+        if pending:
+            done.extend(fold_key(pending))
+        if done:
+            yield pd.DataFrame(done, columns=columns)
+
+    return fold
 
 
 def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
@@ -371,9 +399,11 @@ def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
 
     The batches of one key depend on each other, but keys are independent, so
     the replay is one key-partitioned pass instead of one merge job per batch:
-    changes are reduced to one per (key, batch, start) before the shuffle,
-    keys without changes pass through untouched, and only the touched keys
-    are folded batch by batch in a grouped pandas function.
+    changes are reduced to one per (key, batch, start) before the shuffle;
+    one window, partitioned by key and ordered by batch and start, marks the
+    keys that have changes; keys without changes pass through untouched; the
+    touched rows, already clustered and sorted by that window, are folded in
+    one streaming pass per partition.
     """
     winners = _tie_winners(changes.select(KEY, *ATTRIBUTES, START, BATCH), [KEY, BATCH, START]).drop(_TIE)
     existing = current(history).select(*HISTORY_COLUMNS, F.lit(None).cast("long").alias(BATCH))
@@ -381,13 +411,15 @@ def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
         KEY, *ATTRIBUTES, START, F.lit(None).cast("date").alias(END), F.lit(None).cast("boolean").alias(CURRENT), BATCH
     )
     union = existing.unionByName(incoming)
-    touched = F.max(F.col(BATCH).isNotNull()).over(Window.partitionBy(KEY))
-    marked = union.withColumn("_touched", touched)
-    as_days = marked.select(
-        *[F.datediff(F.col(c), _epoch()).alias(c) if c in _DATES else F.col(c) for c in union.columns], "_touched"
+    order = [F.col(BATCH).asc_nulls_first(), F.col(START).asc()]
+    by_key = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = union.withColumn("_touched", F.max(F.col(BATCH).isNotNull()).over(by_key))
+    touched = (
+        marked.filter(F.col("_touched"))
+        .select(*[F.datediff(F.col(c), _epoch()).alias(c) if c in _DATES else F.col(c) for c in union.columns])
+        .sortWithinPartitions(F.col(KEY), *order)
     )
-    folded_in = as_days.filter(F.col("_touched")).drop("_touched")
-    folded = folded_in.groupBy(KEY).applyInPandas(_replay_key, _replay_schema(folded_in))
+    folded = touched.mapInPandas(_replay_fold(), _replay_schema(touched))
     folded = folded.select(*[F.date_add(_epoch(), F.col(c)).alias(c) if c in _DATES else F.col(c) for c in HISTORY_COLUMNS])
     untouched = marked.filter(~F.col("_touched")).select(*HISTORY_COLUMNS)
     expired = history.filter(~F.col(CURRENT)).select(*HISTORY_COLUMNS)

@@ -47,7 +47,8 @@ def read_raw_csv(
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        # No text equals NUL, so only an empty unquoted field is NULL.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
@@ -61,10 +62,10 @@ def read_raw_csv(
 
 
 def write_raw_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write string columns as headed CSV that :func:`read_raw_csv` reads back.
+    """Write string columns as headed CSV that :func:`read_raw_csv` reads back unchanged.
 
-    Every non-NULL value is quoted so blanks, separators and quotes survive;
-    NULL is written as an empty unquoted field.
+    Values are quoted where needed (separators, quotes, line breaks); blanks
+    are kept; empty text is written as ``""`` and NULL as an empty field.
     """
     as_text = df.select([F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
     (
@@ -73,8 +74,6 @@ def write_raw_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", "true")
-        .option("nullValue", None)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
