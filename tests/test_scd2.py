@@ -225,3 +225,20 @@ def test_history_columns_and_order(spark, base):
     out = H.merge(base, changes_df(spark, [change("P00001", 150.0, D(2024, 3, 1))]))
     assert tuple(out.columns) == HISTORY_COLUMNS
     assert tuple(H.initial_load(base.select(KEY, *ATTRIBUTES)).columns) == HISTORY_COLUMNS
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_broadcast_split_and_full_shuffle_agree(spark, folder):
+    d = data_dir(folder)
+    hist = spark.read.parquet(f"{d}/patient_history.parquet")
+    changes = spark.read.parquet(f"{d}/patient_changes.parquet")
+    assert spark_rows(H.merge(hist, changes, broadcast_keys_limit=0)) == spark_rows(H.merge(hist, changes))
+    assert spark_rows(H.replay_batches(hist, changes, broadcast_keys_limit=0)) == spark_rows(
+        H.replay_batches(hist, changes)
+    )
+    assert spark_rows(H.merge_summary(hist, changes, broadcast_keys_limit=0)) == spark_rows(
+        H.merge_summary(hist, changes)
+    )
+    assert spark_rows(H.merge(hist, changes, skip_unchanged=False, broadcast_keys_limit=0)) == spark_rows(
+        H.merge(hist, changes, skip_unchanged=False)
+    )
