@@ -13,7 +13,14 @@ import pytest
 
 from tests.conftest import data_dir, duck_for, duck_rows, spark_rows
 
-MODULES = ("strata.plans.cleaning", "strata.plans.keys", "strata.plans.history", "strata.plans.gold", "strata.plans.layers")
+MODULES = (
+    "strata.plans.cleaning",
+    "strata.plans.keys",
+    "strata.plans.history",
+    "strata.plans.gold",
+    "strata.plans.layers",
+    "strata.plans.stays",
+)
 
 
 def _cases():
