@@ -31,6 +31,20 @@ def summarize(base: DataFrame, by, count_name: str = "total_patients", with_age:
     return base.groupBy(by).agg(*measures)
 
 
+def most_first(df: DataFrame, measure: str, key: str) -> DataFrame:
+    """Presentation order: largest ``measure`` first, ties by ``key`` (NULL last).
+
+    A range-partitioned sort; used only for reports that are read, never for
+    stored tables, which have no row order.
+    """
+    return df.orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last())
+
+
+def in_order(df: DataFrame, *columns: str) -> DataFrame:
+    """Presentation order: ascending by ``columns`` (NULL last)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
 def patient_summary(current_rows: DataFrame) -> DataFrame:
     """One row per current patient: the key and every attribute except the doctor."""
     return current_rows.select(KEY, *[c for c in ATTRIBUTES if c != "doctor"])

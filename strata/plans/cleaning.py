@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleaning, quality
+from strata.operators.marts import most_first
 from strata.plans.sqlparts import ATTRS, COMPLETE_PREDICATE, sql_date, sql_double, sql_int, cleaning_ctes
 from strata.schema import RAW_COLUMNS
 from strata.sources.tables import read_table
@@ -95,7 +96,7 @@ def quarantined_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized names on more than one clean admission."""
-    return quality.repeated_names(clean_rows(spark, data_dir))
+    return most_first(quality.repeated_names(clean_rows(spark, data_dir)), "count", "normalized_name")
 
 
 def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,32 +25,32 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients per hospital: count, mean age, total and mean billing."""
-    return M.hospital_analytics(current_rows(spark, data_dir))
+    return M.most_first(M.hospital_analytics(current_rows(spark, data_dir)), "total_patients", "hospital")
 
 
 def condition_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients per medical condition: count, mean age, total and mean billing."""
-    return M.condition_analytics(current_rows(spark, data_dir))
+    return M.most_first(M.condition_analytics(current_rows(spark, data_dir)), "total_patients", "medical_condition")
 
 
 def insurance_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients per insurance provider: count, total and mean billing."""
-    return M.insurance_analytics(current_rows(spark, data_dir))
+    return M.most_first(M.insurance_analytics(current_rows(spark, data_dir)), "total_patients", "insurance_provider")
 
 
 def monthly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients by month of their current admission."""
-    return M.monthly_admissions(current_rows(spark, data_dir))
+    return M.in_order(M.monthly_admissions(current_rows(spark, data_dir)), "admission_month")
 
 
 def admission_type_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients per admission type: count, total and mean billing."""
-    return M.admission_type_analytics(current_rows(spark, data_dir))
+    return M.most_first(M.admission_type_analytics(current_rows(spark, data_dir)), "total_patients", "admission_type")
 
 
 def hospital_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals densely ranked by current patients, every hospital kept."""
-    return M.hospital_ranking(M.hospital_analytics(current_rows(spark, data_dir)))
+    return M.in_order(M.hospital_ranking(M.hospital_analytics(current_rows(spark, data_dir))), "hospital_rank", "hospital")
 
 
 def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
