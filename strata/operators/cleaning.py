@@ -131,6 +131,24 @@ def expand_copies(df: DataFrame, copies: str, chunk: int = 4096) -> DataFrame:
     )
 
 
+def quarantine_from_counts(counted: DataFrame) -> DataFrame:
+    """Quarantined rows from :func:`copy_counts` output (see :func:`quarantine`)."""
+    reason = (
+        F.when(~is_complete(), F.lit("incomplete"))
+        .when(F.col("billing_amount") < 0, F.lit("negative_billing"))
+    )
+    survivors = counted.select(*ATTRIBUTES, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    duplicates = expand_copies(
+        counted.select(*ATTRIBUTES, (F.col(COPIES) - 1).alias("_extra")), "_extra"
+    ).select(*ATTRIBUTES, F.lit("duplicate").alias("reason"))
+    return survivors.unionByName(duplicates)
+
+
+def clean_from_counts(counted: DataFrame) -> DataFrame:
+    """Clean rows from :func:`copy_counts` output."""
+    return counted.filter(is_complete() & non_negative_bill()).select(*ATTRIBUTES)
+
+
 def quarantine(typed: DataFrame) -> DataFrame:
     """Every typed row that cleaning removes, with the reason.
 
@@ -139,13 +157,4 @@ def quarantine(typed: DataFrame) -> DataFrame:
     clean and not listed.  Together with the clean rows this accounts for
     every raw row.
     """
-    groups = copy_counts(typed)
-    reason = (
-        F.when(~is_complete(), F.lit("incomplete"))
-        .when(F.col("billing_amount") < 0, F.lit("negative_billing"))
-    )
-    survivors = groups.select(*ATTRIBUTES, reason.alias("reason")).filter(F.col("reason").isNotNull())
-    duplicates = expand_copies(
-        groups.select(*ATTRIBUTES, (F.col("_copies") - 1).alias("_extra")), "_extra"
-    ).select(*ATTRIBUTES, F.lit("duplicate").alias("reason"))
-    return survivors.unionByName(duplicates)
+    return quarantine_from_counts(copy_counts(typed))

@@ -8,6 +8,8 @@ from strata.operators import cleaning, quality
 from strata.operators.marts import most_first
 from strata.plans.sqlparts import ATTRS, COMPLETE_PREDICATE, sql_date, sql_double, sql_int, cleaning_ctes
 from strata.schema import RAW_COLUMNS
+from strata.session import run_folder
+from strata.sources.layers import write_layer
 from strata.sources.tables import read_table
 
 RAW_TABLE = "admission_records"
@@ -89,9 +91,23 @@ def inverted_date_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inverted_date_rows(complete_rows(spark, data_dir))
 
 
+def separate(typed: DataFrame, out_root: str) -> DataFrame:
+    """Store the clean rows and, beside them, every removed row with its reason.
+
+    The typed rows are counted per distinct row once (stored as a stage), and
+    both tables are read off that count.  Returns the stored quarantine.
+    """
+    counted_path = f"{out_root}/stage/distinct_admissions"
+    write_layer(cleaning.copy_counts(typed), counted_path)
+    counted = typed.sparkSession.read.parquet(counted_path)
+    write_layer(cleaning.clean_from_counts(counted), f"{out_root}/clean_admissions")
+    write_layer(cleaning.quarantine_from_counts(counted), f"{out_root}/quarantined_admissions")
+    return typed.sparkSession.read.parquet(f"{out_root}/quarantined_admissions")
+
+
 def quarantined_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed row cleaning removes, with the reason."""
-    return cleaning.quarantine(typed_rows(spark, data_dir))
+    """Every typed row cleaning removes, with the reason, stored beside the clean rows."""
+    return separate(typed_rows(spark, data_dir), run_folder(spark, "quarantine"))
 
 
 def repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:

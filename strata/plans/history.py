@@ -11,8 +11,7 @@ from strata.plans.cleaning import clean_rows
 from strata.plans.keys import latest_rows_by_name
 from strata.plans.sqlparts import ATTRS, HISTORY_COLS, KEYED_CTES, LATEST_CTE, LATEST_ORDER, cleaning_ctes, merge_ctes
 from strata.schema import ATTRIBUTES, HISTORY_COLUMNS, KEY, NORMALIZED_NAME, START
-from strata.session import run_folder
-from strata.sources.layers import write_layer
+from strata.sources.layers import store_in_new_run
 from strata.sources.tables import read_table
 
 HISTORY_TABLE = "patient_history"
@@ -32,10 +31,7 @@ def change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(df: DataFrame, label: str, name: str) -> DataFrame:
-    """Write ``df`` as a new table in a fresh run folder and return the stored rows."""
-    path = f"{run_folder(df.sparkSession, label)}/{name}"
-    write_layer(df, path)
-    return df.sparkSession.read.parquet(path)
+    return store_in_new_run(df, label, name)
 
 
 def initial_history(clean: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from strata.operators.history import latest_per_key
 from strata.plans.cleaning import clean_rows
 from strata.plans.sqlparts import ATTRS, KEYED_CTES, LATEST_CTE, cleaning_ctes
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME
+from strata.sources.layers import store_in_new_run
 from strata.sources.tables import read_table
 
 KEY_MAP_TABLE = "patient_key_map"
@@ -24,8 +25,8 @@ def hash_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_map_from_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One readable key per distinct normalized name, numbered alphabetically."""
-    return K.key_map(clean_rows(spark, data_dir))
+    """One readable key per distinct normalized name, numbered alphabetically (stored)."""
+    return store_in_new_run(K.key_map(clean_rows(spark, data_dir)), "key-map", KEY_MAP_TABLE)
 
 
 def readable_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +105,10 @@ def clean_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored key map extended with the new names of the feed."""
+    """The stored key map extended with the new names of the feed (stored anew)."""
     stored = read_table(spark, data_dir, KEY_MAP_TABLE)
     names = clean_feed_rows(spark, data_dir).select(normalize_name(F.col("name")).alias(NORMALIZED_NAME))
-    return K.extend_key_map(stored, names)
+    return store_in_new_run(K.extend_key_map(stored, names), "key-map-extended", KEY_MAP_TABLE)
 
 
 def key_map_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,15 @@ def write_layer(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def store_in_new_run(df: DataFrame, label: str, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in a fresh run folder of the shared root; return the stored rows."""
+    from strata.session import run_folder
+
+    path = f"{run_folder(df.sparkSession, label)}/{name}"
+    write_layer(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
