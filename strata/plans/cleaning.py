@@ -125,7 +125,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_distinct(clean_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Checking SQL (DuckDB) stating what the reports above return.
 
 _CLEANING = cleaning_ctes()
 

@@ -84,7 +84,7 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_gold(current_rows(spark, data_dir), run_folder(spark, "gold"))
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Checking SQL (DuckDB) stating what the reports above return.
 PATIENT_SUMMARY_SQL = f"""SELECT patient_key, {ATTRS.replace("doctor, ", "")} FROM patient_history WHERE is_current"""
 
 HOSPITAL_ANALYTICS_SQL = summary_sql(CURRENT_CTE, "cur", "hospital", "hospital", "total_patients", True)

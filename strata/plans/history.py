@@ -130,7 +130,7 @@ def preview_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview.agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Checking SQL (DuckDB) stating what the reports above return.
 _KEYED = f"{cleaning_ctes()},\n{KEYED_CTES}"
 
 CURRENT_SNAPSHOT_SQL = f"SELECT {HISTORY_COLS} FROM patient_history WHERE is_current"

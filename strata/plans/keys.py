@@ -121,7 +121,7 @@ def patient_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.lookup_key(read_table(spark, data_dir, KEY_MAP_TABLE), LOOKUP_NAME)
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Checking SQL (DuckDB) stating what the reports above return.
 _KEYED = f"{cleaning_ctes()},\n{KEYED_CTES}"
 
 HASH_PATIENT_KEYS_SQL = f"WITH {cleaning_ctes()} SELECT sha256(lower(trim(name, ' '))) AS patient_key, * FROM clean"

@@ -199,7 +199,7 @@ def incremental_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Checking SQL (DuckDB) stating what the jobs above return.
 SILVER_HISTORY_BUILD_SQL = SCD2_INITIAL_LOAD_SQL
 
 SILVER_HISTORY_MERGE_SQL = SCD2_MERGE_SQL

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that state what the
+"""Shared fragments of the checking SQL (DuckDB dialect) that state what the
 reports return.  The tests run this SQL over the same tables, registered as
 views under their names, and compare it with the Spark results.
 """

@@ -24,7 +24,7 @@ def readmission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.join(K.key_map(clean), NORMALIZED_NAME).select(KEY, "admissions", "readmissions")
 
 
-# Reference SQL (DuckDB) stating what the reports above return.
+# Checking SQL (DuckDB) stating what the reports above return.
 LENGTH_OF_STAY_BY_CONDITION_SQL = f"""WITH {CURRENT_CTE},
 g AS (
   SELECT medical_condition, count(*) AS total_patients,

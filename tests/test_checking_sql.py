@@ -1,6 +1,6 @@
-"""Each report with reference SQL returns the same rows as DuckDB over the same tables.
+"""Each report with checking SQL returns the same rows as DuckDB over the same tables.
 
-Reference SQL lives beside each report as ``<REPORT_NAME>_SQL``; this test
+Checking SQL lives beside each report as ``<REPORT_NAME>_SQL``; this test
 finds every such constant and compares the multisets of rows, on the regular
 tables and on the small copy with nulls, repeated rows and repeated keys.
 """
@@ -41,7 +41,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module_name,name,attr", CASES)
-def test_matches_reference_sql(spark, folder, module_name, name, attr):
+def test_matches_checking_sql(spark, folder, module_name, name, attr):
     module = importlib.import_module(module_name)
     folder_path = data_dir(folder)
     con = duck_for(folder_path)
