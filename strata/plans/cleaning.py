@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleaning, quality
 from strata.operators.marts import most_first
-from strata.plans.sqlparts import ATTRS, COMPLETE_PREDICATE, sql_date, sql_double, sql_int, cleaning_ctes
+from strata.plans.sqlparts import (
+    ATTRS,
+    COMPLETE_PREDICATE,
+    cleaning_ctes,
+    exact_mean_double,
+    sql_date,
+    sql_double,
+    sql_int,
+    unscaled_money_sum,
+)
 from strata.schema import RAW_COLUMNS
 from strata.session import run_folder
 from strata.sources.layers import write_layer
@@ -144,6 +153,17 @@ SELECT r AS raw_rows, d AS distinct_rows, r - d AS duplicates_removed, c AS comp
 NULL_PROFILE_SQL = f"""WITH {_CLEANING}
 SELECT {", ".join(f"count_if({c} IS NULL)::BIGINT AS {c}" for c in ATTRS.split(", "))} FROM dedup"""
 
+NUMERIC_PROFILE_SQL = f"""WITH {_CLEANING},
+s AS (
+  SELECT min(age) AS minimum_age, max(age) AS maximum_age,
+         CAST(sum(age) AS HUGEINT) * CAST(1000000000000000000 AS HUGEINT) AS age_u, count(age) AS age_n,
+         min(billing_amount) AS minimum_billing, max(billing_amount) AS maximum_billing,
+         {unscaled_money_sum("billing_amount")} AS bill_u, count(billing_amount) AS bill_n
+  FROM complete)
+SELECT minimum_age, maximum_age, {exact_mean_double("age_u", "age_n")} AS average_age,
+       minimum_billing, maximum_billing, {exact_mean_double("bill_u", "bill_n")} AS average_billing
+FROM s"""
+
 RULE_VIOLATION_COUNTS_SQL = f"""WITH {_CLEANING}
 SELECT count_if(discharge_date < admission_date)::BIGINT AS inverted_dates,
        count_if(billing_amount < 0)::BIGINT AS negative_billing FROM complete"""

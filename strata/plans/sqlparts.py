@@ -94,6 +94,18 @@ def rounded_mean(s: str, n: str) -> str:
     return f"(CASE WHEN {n} > 0 THEN CAST({k} AS DOUBLE) / 100 END)"
 
 
+def exact_mean_double(unscaled: str, n: str) -> str:
+    """Mean of values whose sum, times 10^18, is the integer ``unscaled``: the exact
+    quotient rounded half up to 18 decimals, read as the nearest double."""
+    q = f"(sign({unscaled}) * ((2 * abs({unscaled}) + {n}) // (2 * {n})))"
+    return f"(CASE WHEN {n} > 0 THEN CAST(CAST({q} AS VARCHAR) || 'e-18' AS DOUBLE) END)"
+
+
+def unscaled_money_sum(col: str) -> str:
+    """Exact decimal sum of a double column as an integer count of 10^-18 units."""
+    return f"CAST(replace(CAST(sum({exact_money(col)}) AS VARCHAR), '.', '') AS HUGEINT)"
+
+
 def summary_sql(base_ctes: str, base: str, group_expr: str, group_name: str, count_name: str, with_age: bool) -> str:
     """Per-group count, optional mean age, total and mean billing over ``base``."""
     age_cols = ", sum(age) AS age_s, count(age) AS age_n" if with_age else ""
