@@ -105,3 +105,14 @@ def test_silver_build_fails_without_headers(spark, tmp_path):
     raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "admission_records.parquet")).drop("hospital")
     with pytest.raises(ValueError):
         layers.silver_build(spark, raw, str(tmp_path))
+
+
+def test_command_line_runs_the_gold_job(spark, tmp_path, capsys):
+    from strata.__main__ import main
+
+    history = os.path.join(data_dir("sf0.001"), "patient_history.parquet")
+    assert main(["gold", "--history", history, "--out", str(tmp_path)]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    current = spark.read.parquet(history).filter("is_current").count()
+    assert int(printed["patient_summary"]) == current
+    assert printed["hospital_ranking"] == printed["hospital_analytics"]
