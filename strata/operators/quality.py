@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import normalize_name
 from strata.functions.parsing import PARSERS
-from strata.operators.cleaning import is_complete
 from strata.schema import ADMISSION_SPEC, ATTRIBUTES, NORMALIZED_NAME, RAW_COLUMNS
 
 
