@@ -27,10 +27,10 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
+    """Local session for tests; a private checkpoint folder only when none is configured."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("strata-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -42,7 +42,12 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="strata-test-checkpoints-"))
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_session()
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
