@@ -25,7 +25,7 @@ from strata.plans.sqlparts import ATTRS, LATEST_ORDER, cleaning_ctes, merge_ctes
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, RAW_COLUMNS, SOURCE_FILE, START
 from strata.session import run_folder
 from strata.sources.csvfiles import read_raw_csv
-from strata.sources.layers import layer_complete, publish, write_layer
+from strata.sources.layers import layer_complete, publish, write_layer, write_layers
 from strata.sources.tables import read_table
 
 RAW_LAYER = "raw_admissions"
@@ -75,10 +75,14 @@ def silver_build(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFram
     quality.require_headers(raw)
     counted = _store(cleaning.copy_counts(cleaning.type_admissions(raw)), _path(out_root, "stage", "distinct_admissions"))
     complete = counted.filter(cleaning.is_complete())
-    write_layer(cleaning.funnel_from_counts(counted), _path(out_root, REPORTS, "cleaning_funnel"))
-    write_layer(quality.null_profile(counted, ATTRIBUTES), _path(out_root, REPORTS, "null_profile"))
-    write_layer(quality.numeric_profile(complete), _path(out_root, REPORTS, "numeric_profile"))
-    write_layer(quality.rule_counts(complete), _path(out_root, REPORTS, "rule_violation_counts"))
+    write_layers(
+        {
+            _path(out_root, REPORTS, "cleaning_funnel"): cleaning.funnel_from_counts(counted),
+            _path(out_root, REPORTS, "null_profile"): quality.null_profile(counted, ATTRIBUTES),
+            _path(out_root, REPORTS, "numeric_profile"): quality.numeric_profile(complete),
+            _path(out_root, REPORTS, "rule_violation_counts"): quality.rule_counts(complete),
+        }
+    )
     clean = complete.filter(cleaning.non_negative_bill()).select(*ATTRIBUTES)
     key_map = _store(K.key_map(clean), _path(out_root, KEY_MAP))
     latest = latest_rows_by_name(clean)

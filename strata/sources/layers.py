@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,22 @@ def store_in_new_run(df: DataFrame, label: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_layers(tables: Mapping[str, DataFrame], max_parallel: int = 8) -> None:
+    """Write independent layers (``{path: df}``) as concurrent Spark jobs.
+
+    Small tables then share the executors instead of waiting for each other;
+    each write is still its own committed job, and the first failure is raised.
+    """
+    items = list(tables.items())
+    if len(items) <= 1 or max_parallel <= 1:
+        for path, df in items:
+            write_layer(df, path)
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(items))) as pool:
+        for _ in pool.map(lambda item: write_layer(item[1], item[0]), items):
+            pass
+
+
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
@@ -68,10 +85,10 @@ def publish(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     reading the stored table back rather than trusting the DataFrame.
     """
     spark = next(iter(tables.values())).sparkSession
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    write_layers({paths[name]: df for name, df in tables.items()})
     counts = []
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_layer(df, path)
+    for name, path in paths.items():
         counts.append(
             spark.read.parquet(path)
             .agg(F.count(F.lit(1)).alias("row_count"))
