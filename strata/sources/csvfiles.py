@@ -4,25 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _header_schema(spark: SparkSession, path: str, sep: str) -> T.StructType | None:
-    """Read only the header line and build an all-string schema from it."""
-    header = (
-        spark.read.option("header", "false")
-        .option("inferSchema", "false")
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-        .limit(1)
-        .collect()
-    )
-    if not header:
-        return None
-    names = [value for value in header[0]]
-    return T.StructType([T.StructField(n, T.StringType(), True) for n in names])
 
 
 def read_raw_csv(
@@ -30,6 +11,7 @@ def read_raw_csv(
     path: str,
     sep: str = ",",
     options: dict[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read headed CSV files with every column a nullable string.
 
@@ -37,6 +19,9 @@ def read_raw_csv(
     quoted fields survive.  Doubled double quotes inside a quoted field are
     read as one quote.  An empty unquoted field is NULL, while an empty quoted
     field is the empty string.  Extra ``options`` pass straight to the reader.
+
+    Files are split across tasks; pass ``multiline=True`` only when quoted
+    fields contain line breaks, since a multi-line file is read by one task.
     """
     reader = (
         spark.read.option("header", "true")
@@ -44,20 +29,16 @@ def read_raw_csv(
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multiline else "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         # No text equals NUL, so only an empty unquoted field is NULL.
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
-        .option("enforceSchema", "false")
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    schema = _header_schema(spark, path, sep)
-    if schema is not None:
-        reader = reader.schema(schema)
     return reader.csv(path)
 
 

@@ -141,5 +141,5 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     df = spark.createDataFrame(values, "first string, second string")
     out = os.path.join(str(tmp_path), "roundtrip")
     write_raw_csv(df, out)
-    back = read_raw_csv(spark, out)
+    back = read_raw_csv(spark, out, multiline=True)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(values, key=repr)
