@@ -17,7 +17,20 @@ def _normalize(path: str) -> str:
     return path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def _reads_from(df: DataFrame, path: str) -> bool:
+    """Whether the plan reads files under ``path``.
+
+    A folder that does not exist yet cannot be an input, so the (possibly long)
+    list of input files is only consulted when the target already exists.
+    """
+    if not _exists(df.sparkSession, path):
+        return False
     target = _normalize(path) + "/"
     return any(_normalize(f).startswith(target) for f in df.inputFiles())
 
@@ -67,10 +80,7 @@ def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 def layer_complete(spark: SparkSession, path: str) -> bool:
     """True when a finished job commit left its ``_SUCCESS`` marker at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    return _exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
 def stored_row_count(spark: SparkSession, path: str) -> int:
