@@ -18,7 +18,7 @@ from strata.plans.sqlparts import (
 )
 from strata.schema import RAW_COLUMNS
 from strata.session import run_folder
-from strata.sources.layers import write_layer
+from strata.sources.layers import write_layer, write_layers
 from strata.sources.tables import read_table
 
 RAW_TABLE = "admission_records"
@@ -109,8 +109,12 @@ def separate(typed: DataFrame, out_root: str) -> DataFrame:
     counted_path = f"{out_root}/stage/distinct_admissions"
     write_layer(cleaning.copy_counts(typed), counted_path)
     counted = typed.sparkSession.read.parquet(counted_path)
-    write_layer(cleaning.clean_from_counts(counted), f"{out_root}/clean_admissions")
-    write_layer(cleaning.quarantine_from_counts(counted), f"{out_root}/quarantined_admissions")
+    write_layers(
+        {
+            f"{out_root}/clean_admissions": cleaning.clean_from_counts(counted),
+            f"{out_root}/quarantined_admissions": cleaning.quarantine_from_counts(counted),
+        }
+    )
     return typed.sparkSession.read.parquet(f"{out_root}/quarantined_admissions")
 
 
