@@ -125,7 +125,7 @@ def expand_copies(df: DataFrame, copies: str, chunk: int = 4096) -> DataFrame:
             F.least(F.lit(chunk), F.col(copies) - F.col("_piece") * F.lit(chunk)),
         )
     )
-    spread = chunked.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    spread = chunked.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_piece_rows").cast("int")))).drop(
         "_piece", "_piece_rows", "_copy"
     )
