@@ -17,15 +17,27 @@ from strata.functions.parsing import PARSERS
 from strata.schema import ADMISSION_SPEC, ATTRIBUTES
 
 
-def type_admissions(raw: DataFrame, spec=ADMISSION_SPEC) -> DataFrame:
-    """Type and rename the raw text columns; text that does not parse is NULL.
-
-    One output row per raw row (repeats stay).  Raises when an expected raw
-    column is missing, so typing never runs on a malformed file.
+def type_admissions(raw: DataFrame, spec=ADMISSION_SPEC, on_error: str = "null") -> DataFrame:
+    """Type and rename the raw text columns.
+
+    One output row per raw row (repeats stay).  With ``on_error="null"`` text
+    that does not parse becomes NULL (and cleaning then drops the row as
+    incomplete); with ``on_error="raise"`` the call fails if any present value
+    does not parse, after a check that stops at the first such row.  Raises
+    when an expected raw column is missing, so typing never runs on a
+    malformed file.
     """
+    if on_error not in ("null", "raise"):
+        raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
     missing = [r for r, _, _ in spec if r not in raw.columns]
     if missing:
         raise ValueError(f"raw table lacks expected columns: {missing}")
+    if on_error == "raise":
+        failed = [
+            F.col(f"`{r}`").isNotNull() & PARSERS[kind](F.col(f"`{r}`")).isNull() for r, _, kind in spec if kind != "text"
+        ]
+        if failed and raw.filter(reduce(lambda a, b: a | b, failed)).limit(1).count():
+            raise ValueError("raw values that do not parse were found; see the untypable values report")
     return raw.select(*[PARSERS[kind](F.col(f"`{r}`")).alias(t) for r, t, kind in spec])
 
 

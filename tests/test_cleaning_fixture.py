@@ -143,3 +143,11 @@ def test_csv_round_trip_of_awkward_text(spark, tmp_path):
     write_raw_csv(df, out)
     back = read_raw_csv(spark, out, multiline=True)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(values, key=repr)
+
+
+def test_typing_can_fail_on_bad_values(spark, raw):
+    assert cleaning.type_admissions(raw, on_error="raise").count() == 9
+    bad = raw.withColumn("age", F.when(F.col("name") == "Bo Lin", F.lit("abc")).otherwise(F.col("age")))
+    with pytest.raises(ValueError):
+        cleaning.type_admissions(bad, on_error="raise")
+    assert cleaning.type_admissions(bad).filter(F.col("age").isNull()).count() == 1
