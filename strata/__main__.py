@@ -31,12 +31,11 @@ def _counts(df: DataFrame, name: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m strata", description="Layered admissions jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    p = sub.add_parser("full-refresh", help="raw CSV to history and summary tables")
-    p.add_argument("--csv", required=True)
-    p.add_argument("--out", required=True)
-    p = sub.add_parser("bronze", help="raw CSV to the raw layer")
-    p.add_argument("--csv", required=True)
-    p.add_argument("--out", required=True)
+    for name, text in (("full-refresh", "raw CSV to history and summary tables"), ("bronze", "raw CSV to the raw layer")):
+        p = sub.add_parser(name, help=text)
+        p.add_argument("--csv", required=True)
+        p.add_argument("--out", required=True)
+        p.add_argument("--multiline", action="store_true", help="quoted fields contain line breaks")
     p = sub.add_parser("silver-build", help="raw layer to key map, history and quality reports")
     p.add_argument("--raw", required=True)
     p.add_argument("--out", required=True)
@@ -58,9 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"strata-{args.command}")
     read = spark.read.parquet
     if args.command == "full-refresh":
-        result = layers.full_refresh(spark, args.csv, args.out)
+        result = layers.full_refresh(spark, args.csv, args.out, args.multiline)
     elif args.command == "bronze":
-        result = _counts(layers.bronze(spark, args.csv, args.out), layers.RAW_LAYER)
+        result = _counts(layers.bronze(spark, args.csv, args.out, args.multiline), layers.RAW_LAYER)
     elif args.command == "silver-build":
         result = _counts(layers.silver_build(spark, read(args.raw), args.out), layers.HISTORY)
     elif args.command == "silver-merge":

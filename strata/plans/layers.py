@@ -51,14 +51,15 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bronze(spark: SparkSession, csv_path: str, out_root: str) -> DataFrame:
+def bronze(spark: SparkSession, csv_path: str, out_root: str, multiline: bool = False) -> DataFrame:
     """Ingest headed CSV files into the raw layer, every column a string.
 
     Writes ``raw_admissions`` (overwriting) and ``reports/raw_shape`` (row
     count, column count and column names of the stored layer).  Returns the
-    stored raw layer.
+    stored raw layer.  ``multiline`` is for files whose quoted fields contain
+    line breaks (such files cannot be split across tasks).
     """
-    raw = read_raw_csv(spark, csv_path)
+    raw = read_raw_csv(spark, csv_path, multiline=multiline)
     stored = _store(raw, _path(out_root, RAW_LAYER))
     write_layer(quality.table_shape(stored), _path(out_root, REPORTS, "raw_shape"))
     return stored
@@ -106,9 +107,9 @@ def gold(spark: SparkSession, history: DataFrame, out_root: str) -> DataFrame:
     return publish(M.gold_tables(H.current(history)), _path(out_root, "gold"))
 
 
-def full_refresh(spark: SparkSession, csv_path: str, out_root: str) -> DataFrame:
+def full_refresh(spark: SparkSession, csv_path: str, out_root: str, multiline: bool = False) -> DataFrame:
     """CSV to raw layer to history to summary tables; rows of every stored table."""
-    raw = bronze(spark, csv_path, out_root)
+    raw = bronze(spark, csv_path, out_root, multiline)
     history = silver_build(spark, raw, out_root)
     gold_counts = gold(spark, history, out_root)
     stored = [
