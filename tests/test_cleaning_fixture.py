@@ -151,3 +151,18 @@ def test_typing_can_fail_on_bad_values(spark, raw):
     with pytest.raises(ValueError):
         cleaning.type_admissions(bad, on_error="raise")
     assert cleaning.type_admissions(bad).filter(F.col("age").isNull()).count() == 1
+
+
+def test_full_refresh_from_the_command_line(spark, tmp_path, capsys):
+    from strata.__main__ import main
+
+    csv_dir = tmp_path / "landing"
+    csv_dir.mkdir()
+    (csv_dir / "admissions.csv").write_text("\n".join([HEADER, *ROWS]) + "\n", encoding="utf-8")
+    assert main(["full-refresh", "--csv", str(csv_dir), "--out", str(tmp_path / "run")]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["raw_admissions"] == "9"
+    assert printed["patient_key_map"] == printed["patient_history"] == printed["patient_summary"] == "4"
+    assert printed["hospital_analytics"] == printed["hospital_ranking"] == "3"
+    funnel = spark.read.parquet(str(tmp_path / "run" / "reports" / "cleaning_funnel")).first()
+    assert (funnel["raw_rows"], funnel["clean_rows"]) == (9, 6)
