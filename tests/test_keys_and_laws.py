@@ -132,3 +132,29 @@ def test_no_python_in_cleaning_and_summaries(spark):
     for df in (cleaning_plans.clean_admissions(spark, d), gold.hospital_analytics(spark, d), marts.consistency(gold.current_rows(spark, d))):
         plan = _plan(df)
         assert "Python" not in plan
+
+
+def test_merge_keys_and_funnel_do_not_depend_on_partitioning(spark):
+    from strata.operators import history as H
+
+    d = data_dir("odd")
+    hist = spark.read.parquet(f"{d}/patient_history.parquet")
+    changes = spark.read.parquet(f"{d}/patient_changes.parquet")
+
+    def results():
+        typed = cleaning_plans.typed_rows(spark, d)
+        return (
+            sorted(map(tuple, H.merge(hist, changes).collect()), key=repr),
+            sorted(map(tuple, keys.key_map(cleaning.clean(typed)).collect()), key=repr),
+            cleaning.funnel(typed).first(),
+        )
+
+    first = results()
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        second = results()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert first == second
