@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.schema import ATTRIBUTES, BATCH, CURRENT, END, HISTORY_COLUMNS, KEY, OPEN_END, START
+from strata.functions.names import normalize_name
+from strata.schema import ATTRIBUTES, BATCH, CURRENT, END, HISTORY_COLUMNS, KEY, NORMALIZED_NAME, OPEN_END, START
 
 _CHANGE = "_is_change"
 _TIE = "_tie_rank"
@@ -47,6 +48,15 @@ def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_latest", F.row_number().over(w)).filter(F.col("_latest") == 1).drop("_latest")
 
 
+def latest_rows_by_name(clean: DataFrame) -> DataFrame:
+    """Each patient's latest clean admission, chosen per normalized name.
+
+    Picking the row per name before attaching keys means a later key join
+    sees one row per patient, so a very frequent patient never skews it.
+    """
+    return latest_per_key(clean.withColumn(NORMALIZED_NAME, normalize_name(F.col("name"))), NORMALIZED_NAME)
+
+
 def initial_load(latest: DataFrame) -> DataFrame:
     """First history: each key's latest admission as an open, current version."""
     return latest.select(

@@ -8,7 +8,7 @@ from strata.operators import history as H
 from strata.operators import marts as M
 from strata.plans.cleaning import clean_rows
 from strata.plans.history import change_batches, stored_history
-from strata.plans.keys import latest_rows_by_name
+from strata.operators.history import latest_rows_by_name
 from strata.plans.sqlparts import ATTRS, CURRENT_CTE, LATEST_ORDER, cleaning_ctes, merge_ctes, summary_sql
 from strata.session import run_folder
 from strata.sources.layers import publish

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import history as H
 from strata.operators import keys as K
 from strata.plans.cleaning import clean_rows
-from strata.plans.keys import latest_rows_by_name
+from strata.operators.history import latest_rows_by_name
 from strata.plans.sqlparts import ATTRS, HISTORY_COLS, KEYED_CTES, LATEST_CTE, LATEST_ORDER, cleaning_ctes, merge_ctes
 from strata.schema import ATTRIBUTES, HISTORY_COLUMNS, KEY, NORMALIZED_NAME, START
 from strata.sources.layers import store_in_new_run

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import normalize_name
 from strata.operators import keys as K
-from strata.operators.history import latest_per_key
+from strata.operators.history import latest_rows_by_name
 from strata.plans.cleaning import clean_rows
 from strata.plans.sqlparts import ATTRS, KEYED_CTES, LATEST_CTE, cleaning_ctes
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME
@@ -55,15 +55,6 @@ def first_keyed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.first_keyed(readable_patient_keys(spark, data_dir), 20)
 
 
-def latest_rows_by_name(clean: DataFrame) -> DataFrame:
-    """Each patient's latest clean admission, chosen per normalized name.
-
-    Picking the row per name before attaching keys means the key join sees
-    one row per patient, so a very frequent patient never skews it.
-    """
-    return latest_per_key(clean.withColumn(NORMALIZED_NAME, normalize_name(F.col("name"))), NORMALIZED_NAME)
-
-
 def latest_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest clean admission with its readable key."""
     clean = clean_rows(spark, data_dir)

@@ -14,15 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.names import normalize_name
 from strata.operators import cleaning, quality
 from strata.operators import history as H
 from strata.operators import keys as K
 from strata.operators import marts as M
+from strata.operators.feed import feed_changes
+from strata.operators.history import latest_rows_by_name
 from strata.plans.history import SCD2_INITIAL_LOAD_SQL, SCD2_MERGE_SQL
-from strata.plans.keys import latest_rows_by_name
 from strata.plans.sqlparts import ATTRS, LATEST_ORDER, cleaning_ctes, merge_ctes
-from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, RAW_COLUMNS, SOURCE_FILE, START
+from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, SOURCE_FILE
 from strata.session import run_folder
 from strata.sources.csvfiles import read_raw_csv
 from strata.sources.layers import layer_complete, publish, write_layer, write_layers
@@ -129,24 +129,6 @@ def full_refresh(spark: SparkSession, csv_path: str, out_root: str, multiline: b
     return result.unionByName(gold_counts)
 
 
-def feed_changes(feed: DataFrame, key_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean a feed and turn each patient's latest admission into a change.
-
-    Returns the extended key map and the changes (key, attributes, start).
-    Rows repeated within a landing file and redelivered files are removed
-    by the distinct over typed rows; new names get new keys after the
-    largest stored one.
-    """
-    once = feed.dropDuplicates([SOURCE_FILE, *RAW_COLUMNS]) if SOURCE_FILE in feed.columns else feed
-    clean = cleaning.clean(cleaning.type_admissions(once))
-    extended = K.extend_key_map(key_map, clean.select(normalize_name(F.col("name")).alias(NORMALIZED_NAME)))
-    latest = latest_rows_by_name(clean)
-    changes = latest.join(extended.select(NORMALIZED_NAME, KEY), NORMALIZED_NAME).select(
-        KEY, *ATTRIBUTES, F.col("admission_date").alias(START)
-    )
-    return extended, changes
-
-
 def incremental_load(
     spark: SparkSession,
     feed: DataFrame,

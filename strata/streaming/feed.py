@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cleaning
 from strata.operators import history as H
+from strata.operators.feed import feed_changes
 from strata.schema import ARRIVED_AT, ATTRIBUTES, RAW_COLUMNS, SOURCE_FILE
 from strata.sources.layers import layer_complete, write_layer
 
@@ -168,26 +169,26 @@ def start_history_upsert(
     (or from the stored inputs).  A replayed micro-batch rewrites its own
     version from the same input, so restarts give the same history.
     """
-    from strata.plans.layers import feed_changes
-
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         # The micro-batch is read twice (new names, then changes); keep it once.
         batch = batch.persist()
-        previous = latest_version(spark, root, before=epoch_id)
-        if previous is None:
-            history = spark.read.parquet(history_path)
-            key_map = spark.read.parquet(key_map_path)
-        else:
-            history = spark.read.parquet(f"{root}/v={previous}/patient_history")
-            key_map = spark.read.parquet(f"{root}/v={previous}/patient_key_map")
-        extended, _ = feed_changes(batch, key_map.select("normalized_name", "patient_key"))
-        target = f"{root}/v={epoch_id}"
-        write_layer(extended.select("normalized_name", "patient_key"), f"{target}/patient_key_map")
-        stored_map = spark.read.parquet(f"{target}/patient_key_map")
-        _, changes = feed_changes(batch, stored_map)
-        write_layer(H.merge(history, changes), f"{target}/patient_history")
-        batch.unpersist()
+        try:
+            previous = latest_version(spark, root, before=epoch_id)
+            if previous is None:
+                history = spark.read.parquet(history_path)
+                key_map = spark.read.parquet(key_map_path)
+            else:
+                history = spark.read.parquet(f"{root}/v={previous}/patient_history")
+                key_map = spark.read.parquet(f"{root}/v={previous}/patient_key_map")
+            extended, _ = feed_changes(batch, key_map.select("normalized_name", "patient_key"))
+            target = f"{root}/v={epoch_id}"
+            write_layer(extended.select("normalized_name", "patient_key"), f"{target}/patient_key_map")
+            stored_map = spark.read.parquet(f"{target}/patient_key_map")
+            _, changes = feed_changes(batch, stored_map)
+            write_layer(H.merge(history, changes), f"{target}/patient_history")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now).start()

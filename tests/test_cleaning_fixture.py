@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import cleaning, keys, marts, quality
 from strata.operators import history as H
-from strata.plans.keys import latest_rows_by_name
+from strata.operators.history import latest_rows_by_name
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME
 from strata.sources.csvfiles import read_raw_csv
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import cleaning
 from strata.operators import history as H
+from strata.operators.feed import feed_changes
 from strata.plans import layers
 from strata.streaming import feed as S
 from tests.conftest import data_dir, spark_rows
@@ -78,7 +79,7 @@ def test_incremental_load_resumes_to_the_same_history(spark, tmp_path):
     fresh = spark_rows(layers.incremental_load(spark, feed, key_map, history, str(tmp_path / "fresh")))
     # A run stopped after its first stage: only the extended key map was committed.
     stopped = str(tmp_path / "stopped")
-    extended, _ = layers.feed_changes(feed, key_map)
+    extended, _ = feed_changes(feed, key_map)
     extended.write.parquet(f"{stopped}/patient_key_map")
     resumed = spark_rows(layers.incremental_load(spark, feed, key_map, history, stopped))
     assert resumed == fresh
