@@ -110,6 +110,29 @@ def changed_keys(history: DataFrame) -> DataFrame:
     )
 
 
+def attribute_changes(history: DataFrame) -> DataFrame:
+    """How often each attribute differs between consecutive versions of a key.
+
+    Versions are ordered by start within each key (a sequence bounded by the
+    number of start days); NULL equals NULL.  One row per attribute:
+    ``attribute``, ``changed_pairs`` (adjacent pairs where it differs) and
+    ``version_pairs`` (all adjacent pairs).
+    """
+    seq = Window.partitionBy(KEY).orderBy(F.col(START), F.col(END), F.col(CURRENT))
+    has_previous = F.lag(F.lit(True)).over(seq).isNotNull()
+    flags = history.select(
+        has_previous.alias("_pair"),
+        *[(has_previous & ~F.col(c).eqNullSafe(F.lag(c).over(seq))).alias(c) for c in ATTRIBUTES],
+    )
+    counted = flags.agg(F.count_if(F.col("_pair")).alias("_pairs"), *[F.count_if(F.col(c)).alias(c) for c in ATTRIBUTES])
+    per_attribute = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("changed_pairs")) for c in ATTRIBUTES])
+    )
+    return counted.select(per_attribute.alias("a"), "_pairs").select(
+        "a.attribute", "a.changed_pairs", F.col("_pairs").alias("version_pairs")
+    )
+
+
 def integrity(history: DataFrame) -> DataFrame:
     """Keys whose history breaks Type 2 rules, one row per key and violation.
 

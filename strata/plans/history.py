@@ -119,6 +119,11 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.integrity(stored_history(spark, data_dir))
 
 
+def attribute_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each attribute changes between consecutive stored versions."""
+    return H.attribute_changes(stored_history(spark, data_dir))
+
+
 def changed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients with more than one stored version."""
     return H.changed_keys(stored_history(spark, data_dir))
@@ -217,3 +222,11 @@ init AS (
 chg AS (SELECT patient_key, {ATTRS}, admission_date AS effective_start_date FROM ranked_after WHERE rn = 1),
 {merge_ctes('init', 'chg')}
 SELECT * FROM m_out"""
+
+ATTRIBUTE_CHANGE_COUNTS_SQL = f"""WITH s AS (
+  SELECT lag(TRUE) OVER w IS NOT NULL AS pair,
+    {", ".join(f"(lag(TRUE) OVER w IS NOT NULL AND {c} IS DISTINCT FROM lag({c}) OVER w) AS {c}" for c in ATTRIBUTES)}
+  FROM patient_history
+  WINDOW w AS (PARTITION BY patient_key ORDER BY effective_start_date, effective_end_date, is_current)),
+t AS (SELECT count_if(pair)::BIGINT AS version_pairs, {", ".join(f"count_if({c})::BIGINT AS {c}" for c in ATTRIBUTES)} FROM s)
+""" + "\nUNION ALL\n".join(f"SELECT '{c}' AS attribute, {c} AS changed_pairs, version_pairs FROM t" for c in ATTRIBUTES)
