@@ -62,6 +62,12 @@ def condition_analytics(current_rows: DataFrame) -> DataFrame:
     )
 
 
+def doctor_analytics(current_rows: DataFrame) -> DataFrame:
+    return summarize(current_rows, "doctor").select(
+        "doctor", "total_patients", "average_age", "total_billing", "average_billing"
+    )
+
+
 def insurance_analytics(current_rows: DataFrame) -> DataFrame:
     return summarize(current_rows, "insurance_provider", with_age=False)
 

@@ -33,6 +33,11 @@ def condition_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.most_first(M.condition_analytics(current_rows(spark, data_dir)), "total_patients", "medical_condition")
 
 
+def doctor_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current patients per doctor: count, mean age, total and mean billing."""
+    return M.most_first(M.doctor_analytics(current_rows(spark, data_dir)), "total_patients", "doctor")
+
+
 def insurance_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current patients per insurance provider: count, total and mean billing."""
     return M.most_first(M.insurance_analytics(current_rows(spark, data_dir)), "total_patients", "insurance_provider")
@@ -93,6 +98,8 @@ CONDITION_ANALYTICS_SQL = summary_sql(
     CURRENT_CTE, "cur", "medical_condition", "medical_condition", "total_patients", True
 )
 
+DOCTOR_ANALYTICS_SQL = summary_sql(CURRENT_CTE, "cur", "doctor", "doctor", "total_patients", True)
+
 INSURANCE_ANALYTICS_SQL = summary_sql(
     CURRENT_CTE, "cur", "insurance_provider", "insurance_provider", "total_patients", False
 )
