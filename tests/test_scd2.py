@@ -242,3 +242,27 @@ def test_broadcast_split_and_full_shuffle_agree(spark, folder):
     assert spark_rows(H.merge(hist, changes, skip_unchanged=False, broadcast_keys_limit=0)) == spark_rows(
         H.merge(hist, changes, skip_unchanged=False)
     )
+
+
+def test_as_of_bounds_and_changed_keys_edges(spark):
+    rows = [
+        history_row("P1", 1.0, D(2022, 1, 1), D(2022, 12, 31), False),
+        history_row("P1", 2.0, D(2023, 1, 1), OPEN, True),
+        history_row("P2", 1.0, D(2022, 6, 1), D(2023, 1, 1), False),
+        history_row("P2", 2.0, D(2023, 1, 2), D(2023, 5, 1), False),
+        history_row("P3", 1.0, D(2021, 1, 1), OPEN, True),
+        history_row("P3", 2.0, D(2023, 2, 1), OPEN, True),
+        history_row("P4", 1.0, D(2024, 1, 1), OPEN, True),
+    ]
+    hist = spark.createDataFrame(rows, HISTORY_DDL)
+    valid = sorted((r[KEY], r[START]) for r in H.as_of(hist, "2023-01-01").collect())
+    assert valid == [("P1", D(2023, 1, 1)), ("P2", D(2022, 6, 1)), ("P3", D(2021, 1, 1))]
+    changed = {r[KEY]: (r["versions"], r["first_start"], r["current_start"]) for r in H.changed_keys(hist).collect()}
+    assert changed == {
+        "P1": (2, D(2022, 1, 1), D(2023, 1, 1)),
+        "P2": (2, D(2022, 6, 1), None),
+        "P3": (2, D(2021, 1, 1), D(2023, 2, 1)),
+    }
+    found = {(r[KEY], r["violation"]): r["rows"] for r in H.integrity(hist).collect()}
+    assert found[("P3", "current_count")] == 2 and found[("P3", "open_not_last")] == 1
+    assert ("P1", "gap") not in found and ("P4", "current_count") not in found
