@@ -158,3 +158,42 @@ def test_merge_keys_and_funnel_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert first == second
+
+
+def test_integrity_of_a_broken_key_map(spark):
+    # Made-up map rows: a repeated name, a repeated key, malformed keys and an unnormalized name.
+    rows = [
+        ("ada", "P00001"),
+        ("ada", "P00002"),
+        ("bo", "P00002"),
+        ("cy", "P123"),
+        ("di", "p00009"),
+        (" Ed", "P100001"),
+    ]
+    report = keys.key_map_integrity(spark.createDataFrame(rows, "normalized_name string, patient_key string")).first()
+    assert report.asDict() == {
+        "rows": 6,
+        "repeated_names": 1,
+        "repeated_keys": 1,
+        "malformed_keys": 2,
+        "unnormalized_names": 1,
+        "max_key_number": 100001,
+    }
+
+
+def test_untypable_values_keep_the_raw_text(spark):
+    from strata.schema import RAW_COLUMNS
+
+    base = {c: "x" for c in RAW_COLUMNS}
+    rows = []
+    for age, bill, day in [("abc", "NaN", "2024-1-5"), ("abc", "12k", "2024-01-05"), (" 30 ", "1e3", "2023-02-29")]:
+        row = dict(base, age=age, billing_amount=bill, date_of_admission=day, room_number="101", discharge_date="2024-01-06")
+        rows.append(tuple(row[c] for c in RAW_COLUMNS))
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    got = {(r["column_name"], r["raw_value"]): r["rows"] for r in quality.untypable_values(raw).collect()}
+    assert got == {
+        ("age", "abc"): 2,
+        ("billing_amount", "12k"): 1,
+        ("admission_date", "2024-1-5"): 1,
+        ("admission_date", "2023-02-29"): 1,
+    }
