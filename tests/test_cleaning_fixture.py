@@ -166,3 +166,8 @@ def test_full_refresh_from_the_command_line(spark, tmp_path, capsys):
     assert printed["hospital_analytics"] == printed["hospital_ranking"] == "3"
     funnel = spark.read.parquet(str(tmp_path / "run" / "reports" / "cleaning_funnel")).first()
     assert (funnel["raw_rows"], funnel["clean_rows"]) == (9, 6)
+
+
+def test_unknown_error_mode_is_rejected(raw):
+    with pytest.raises(ValueError):
+        cleaning.type_admissions(raw, on_error="skip")
