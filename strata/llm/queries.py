@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, simhash
+from strata.llm import bpe, mixing, secrets, simhash
 from strata.llm.pretokens import read_vocabulary
+from strata.session import run_folder
 from strata.sources.tables import read_table
 
 
@@ -39,3 +40,20 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, by the sources' weights."""
+    taken = mixing.copies(read_table(spark, data_dir, "documents"))
+    taken = taken.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats"))))
+    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, scanned into a new ledger: counts and places by kind."""
+    found = secrets.scan(read_table(spark, data_dir, "documents"), run_folder(spark, "secrets") + "/ledger")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    base = F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256")
+    return found.select(F.col("id").alias("doc_id"), *counts, base, listed("spans").alias("spans"))
