@@ -26,7 +26,7 @@ WEIGHTS = (5, 2, 1)
 STEPS = 65_536
 # Documents from that step on that are tried, in order, to fill the rest of the target.
 # If one step holds more, the sample ends early by less than that step's words.
-FILLERS = 50_000
+FILLERS = 1_000
 
 
 def targets(sources: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:

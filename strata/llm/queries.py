@@ -11,13 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, mixing, secrets, simhash
+from strata.llm import bpe, mixing, quality, secret_scan, simhash
 from strata.llm.pretokens import read_vocabulary
 from strata.session import run_folder
 from strata.sources.tables import read_table
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """A vocabulary file from the folder that TOKENIZER_DIR names."""
     return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
@@ -31,9 +31,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    vocabulary = _vocabulary("word_bpe_49k.json")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = bpe.decode(encoded.drop("text"), vocabulary)
+    content = vocabulary("word_bpe_49k.json")
+    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), content)
+    decoded = bpe.decode(encoded.drop("text"), content)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -51,9 +51,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, scanned into a new ledger: counts and places by kind."""
-    found = secrets.scan(read_table(spark, data_dir, "documents"), run_folder(spark, "secrets") + "/ledger")
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"), run_folder(spark, "secrets") + "/ledger")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     base = F.sha2(listed(of("assign", "access", "hex")), 256).alias("base_sha256")
     return found.select(F.col("id").alias("doc_id"), *counts, base, listed("spans").alias("spans"))
+
+
+def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reviewers said of the documents that they have read: bad is junk or abuse."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.select(F.col("doc_id").alias("id"), F.expr("quality = 0 OR toxic = 1").alias("bad"))
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the quality classifier keeps, with their score; junk and abuse are left out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.keep_good(docs, reviews(spark, data_dir)).select("doc_id", F.lit(True).alias("kept"), "badness")
