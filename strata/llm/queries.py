@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, mixing, quality, secret_scan, simhash
+from strata.llm import bpe, mixing, quality, secret_scan, simhash, token_counts
 from strata.llm.pretokens import read_vocabulary
 from strata.session import run_folder
 from strata.sources.tables import read_table
 
+# Tokens from which a document doesn't fit into a training sequence.
+SEQUENCE_TOKENS = 1024
+
 
 def vocabulary(name: str) -> str:
     """A vocabulary file from the folder that TOKENIZER_DIR names."""
@@ -69,3 +72,9 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the quality classifier keeps, with their score; junk and abuse are left out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return quality.keep_good(docs, reviews(spark, data_dir)).select("doc_id", F.lit(True).alias("kept"), "badness")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a training sequence."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+    return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
