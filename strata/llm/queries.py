@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, mixing, quality, secret_scan, simhash, token_counts
+from strata.llm import bpe, embedding_dedup, mixing, nearest, quality, secret_scan, simhash, substring_dedup, token_counts
 from strata.llm.pretokens import read_vocabulary
 from strata.session import run_folder
 from strata.sources.tables import read_table
@@ -78,3 +78,22 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is too long for a training sequence."""
     counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary("byte_bpe_50k.json"))
     return counted.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest other embeddings of every fiftieth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    found = nearest.search(rows, rows.where("vec_id % 50 = 0"))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label; the first of a group is kept."""
+    found = embedding_dedup.groups(read_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, those in passages of 20 words or more that occur earlier, and a digest of the rest."""
+    found = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.runs import whole_runs
+from strata.llm.runs import within_keys
 from strata.session import materialize
 
 SHINGLE_WORDS = 4
@@ -126,50 +126,16 @@ def links(distinct: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int
     """Links ``a``, ``b`` between distinct ``fingerprint`` values that connect all within the distance.
 
     Not every close pair becomes a row: within an index key, links that
-    connect the same fingerprints do.  A key with more than ``block_rows``
-    fingerprints is cut into blocks, and each pair of blocks is compared in a
-    group of its own, so that no task holds more than two.
+    connect the same fingerprints do.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = 0
-        for table, cut in whole_runs(batches, "key", block_rows):
-            keys, values = (table.column(c).to_numpy() for c in ("key", "value"))
-            if cut:
-                piece += 1
-                yield _rows(values, None, keys, piece)
-            else:
-                yield _rows(*_links_in_runs(keys, values, max_distance), None, None)
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        found = _links_in_runs(table.column("key").to_numpy(), table.column("value").to_numpy(), max_distance)
+        return pa.RecordBatch.from_arrays([*map(pa.array, found)], ["a", "b"])
 
     index = distinct.select(F.col("fingerprint").alias("value"), F.explode(F.sequence(F.lit(0), F.lit(63))).alias("deleted"))
     index = index.select(_variant(max_distance).alias("key"), "value")
-    found = materialize(index.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long, key long, piece int"))
-
-    # Keys with very many fingerprints: every two blocks meet.
-    blocks = found.where("piece is not null").select("key", "piece", F.col("a").alias("value"))
-    pieces = blocks.groupBy("key").agg(F.collect_set("piece").alias("pieces"))
-    met = blocks.join(pieces, "key").select("key", "value", "piece", F.explode("pieces").alias("other"))
-    met = met.select(F.xxhash64("key", F.least("piece", "other"), F.greatest("piece", "other")).alias("key"), "value")
-
-    def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_runs(batches, "key", 1 << 62):
-            yield _rows(*_links_in_runs(table.column("key").to_numpy(), table.column("value").to_numpy(), max_distance), None, None).select(["a", "b"])
-
-    late = met.repartition("key").sortWithinPartitions("key").mapInArrow(rest, "a long, b long")
-    return found.where("piece is null").select("a", "b").union(late)
-
-
-def _rows(a: np.ndarray, b: np.ndarray | None, key: np.ndarray | None, piece: int | None) -> pa.RecordBatch:
-    empty = lambda kind: pa.nulls(len(a), kind)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(a),
-            empty(pa.int64()) if b is None else pa.array(b),
-            empty(pa.int64()) if key is None else pa.array(key),
-            empty(pa.int32()) if piece is None else pa.array(np.full(len(a), piece, np.int32)),
-        ],
-        ["a", "b", "key", "piece"],
-    )
+    return within_keys(index, compare, "a long, b long", block_rows)
 
 
 def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
