@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, embedding_dedup, mixing, nearest, quality, secret_scan, simhash, substring_dedup, token_counts
+from strata.llm import bpe, embedding_dedup, mixing, nearest, quality, secret_scan, simhash, substring_dedup, suffix_dedup, token_counts
 from strata.llm.pretokens import read_vocabulary
 from strata.session import run_folder
 from strata.sources.tables import read_table
@@ -97,3 +97,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document, those in passages of 20 words or more that occur earlier, and a digest of the rest."""
     found = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share: where they are, and a document that has them too."""
+    found = suffix_dedup.shared_passages(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "start", "end", F.col("other").alias("other_doc_id"))
