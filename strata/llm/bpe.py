@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from strata.llm.pretokens import splitter
+from strata.llm.recent import Recent
 
 # Stands for the marker that some vocabularies put at the end of a word.
 _END = ""
-# Entries that a worker's caches may hold before they start afresh.
-CACHED_WORDS = 600_000
-CACHED_PAIRS = 1_000_000
+# Words, and pairs of tokens, that a worker remembers.
+RECENT_WORDS = 150_000
+CACHED_PAIRS = 300_000
 # Rows of one Arrow batch that is handed back to Spark.
 BATCH_ROWS = 1_000
 
@@ -126,22 +127,13 @@ def prefix_encoder(vocabulary: str) -> PrefixEncoder:
     return PrefixEncoder(vocabulary)
 
 
-class _ChunkIds(dict):
-    """Ids of each chunk of text that the worker has met, as 32-bit integers."""
+class TextEncoder:
+    """Ids of whole texts, as 32-bit integers; recent words are encoded once."""
 
     def __init__(self, vocabulary: str):
         self.split, self.encoder = splitter(vocabulary), prefix_encoder(vocabulary)
-        self.words: dict[str, bytes] = {}
-
-    def __missing__(self, chunk: str) -> bytes:
-        parts = []
-        for word in self.split.pretokens(chunk):
-            ids = self.words.get(word)
-            if ids is None:
-                ids = self.words[word] = array("i", self.encoder.encode(word)).tobytes()
-            parts.append(ids)
-        self[chunk] = ids = parts[0] if len(parts) == 1 else b"".join(parts)
-        return ids
+        self.words = Recent(lambda word: array("i", self.encoder.encode(word)).tobytes(), RECENT_WORDS)
+        self.chunks = Recent(lambda chunk: b"".join(map(self.words.__getitem__, self.split.pretokens(chunk))), RECENT_WORDS)
 
     def encode(self, text: str) -> bytes:
         parts = []
@@ -149,10 +141,7 @@ class _ChunkIds(dict):
             if k % 2:
                 parts.append(array("i", [self.split.special[segment]]).tobytes())
             else:
-                parts += map(self.__getitem__, self.split.chunks(segment))
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self.words.clear()
+                parts += map(self.chunks.__getitem__, self.split.chunks(segment))
         return b"".join(parts)
 
 
@@ -179,9 +168,9 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _ChunkIds(shared.value)
+        encoder = TextEncoder(shared.value)
         for batch in _slices(batches):
-            found = [known.encode(text or "") for text in batch.column(text_col).to_pylist()]
+            found = [encoder.encode(text or "") for text in batch.column(text_col).to_pylist()]
             yield batch.append_column(ids_col, _lists(found))
 
     kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() != ids_col.lower()])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from strata.llm.recent import Recent
 from strata.session import materialize
 
 # Words that abuse someone.
@@ -38,28 +39,28 @@ BUCKETS = 1 << 18
 # Standard errors by which a feature's count among bad documents must be off to be used.
 EVIDENCE = 3.0
 _EDGES = ".,;:!?()[]{}\"'"
-_CACHED = 400_000
+# Words that a worker remembers.
+RECENT_WORDS = 100_000
 
 
-class _Words(dict):
-    """Hashed features of each word that a worker has met, and which heuristics it speaks for."""
+def _read_word(word: str) -> tuple[bytes, bytes]:
+    """Hashed features of a word, and for which heuristics it speaks."""
+    plain = word.strip(_EDGES).lower() or word[:4]
+    shouted = len(word) > 1 and word.isupper()
+    decorated = len(word) > 3 and not shouted and word[-1] == word[-2] and not word[-1].isalnum()
+    hashed = [zlib.crc32(n.encode()) % BUCKETS for n in (plain[:3], plain[:4] + "4", plain[:5] + "5")]
+    return array("i", hashed).tobytes(), bytes((plain in INSULTS, shouted, decorated))
 
-    def __missing__(self, word: str) -> tuple[bytes, bytes]:
-        plain = word.strip(_EDGES).lower() or word[:4]
-        shouted = len(word) > 1 and word.isupper()
-        decorated = len(word) > 3 and not shouted and word[-1] == word[-2] and not word[-1].isalnum()
-        hashed = [zlib.crc32(n.encode()) % BUCKETS for n in (plain[:3], plain[:4] + "4", plain[:5] + "5")]
-        self[word] = found = array("i", hashed).tobytes(), bytes((plain in INSULTS, shouted, decorated))
-        return found
+
+def known_words() -> Recent:
+    return Recent(_read_word, RECENT_WORDS)
 
 
 class Reading:
     """What the heuristics and the scorer see in a text."""
 
-    def __init__(self, text: str | None, known: _Words | None = None):
-        known = _Words() if known is None else known
-        if len(known) > _CACHED:
-            known.clear()
+    def __init__(self, text: str | None, known: Recent | None = None):
+        known = known_words() if known is None else known
         words = (text or "").split()
         total = max(1, len(words))
         found = [known[w] for w in set(words)]
@@ -164,7 +165,7 @@ def _mapped(docs: DataFrame, text_col: str, function, kind: pa.DataType) -> Data
     """``id`` and a ``value`` that a function makes of each text's reading."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
+        known = known_words()
         for batch in batches:
             values = pa.array([function(Reading(t.as_py(), known)) for t in batch.column("text")], kind)
             yield pa.RecordBatch.from_arrays([batch.column("id"), values], ["id", "value"])
@@ -191,7 +192,8 @@ def train(docs: DataFrame, reviews: DataFrame, id_col: str = "doc_id", text_col:
     counted = votes.groupBy("value", "bad").count().toPandas()
     kinds = [*zip(counted["value"].tolist(), counted["bad"].tolist())]
     patterns = np.array([[v >> k & 1 for k in range(len(LABELLERS) - 1)] + [b] for v, b in kinds], np.int8).reshape(-1, len(LABELLERS))
-    shares, rates = label(patterns, counted["count"].to_numpy(float))
+    counts = counted["count"].to_numpy(float)
+    shares, rates = label(patterns, counts)
     labels = dict(zip(kinds, shares))
 
     usable = F.expr("value > 0 OR bad >= 0") if (counted["bad"] >= 0).any() else F.lit(True)
@@ -203,6 +205,10 @@ def train(docs: DataFrame, reviews: DataFrame, id_col: str = "doc_id", text_col:
     rows = rows.select("id", F.col("value").alias("features")).join(picked, "id").orderBy("id").select("features", "value", "bad").toArrow()
     bad = np.array([labels[kind] for kind in zip(rows["value"].to_pylist(), rows["bad"].to_pylist())])
     weights, constant = fit([f.values.to_numpy() for f in rows["features"]], bad)
+    # Bad documents are more frequent in training than in the corpus.
+    everywhere = (shares @ counts + 1) / (counts.sum() + 2)
+    trained = (bad.sum() + 1) / (len(bad) + 2)
+    constant += min(0.0, np.log(everywhere / (1 - everywhere)) - np.log(trained / (1 - trained)))
     return Model(weights, constant, np.log(rates[0] / rates[1])[: len(LABELLERS) - 1])
 
 
@@ -216,7 +222,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
     kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() != score_col.lower()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
+        known = known_words()
         model = shared.value
         for batch in batches:
             found = [model.badness(Reading(t.as_py(), known)) for t in batch.column(text_col)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from strata.llm.windows import WordHashes, Words, minimisers
+from strata.llm.windows import Words, minimisers, word_hashes
 from strata.session import materialize
 
 WINDOW_WORDS = 20
@@ -37,7 +37,7 @@ def _super_windows(docs: DataFrame, window: int) -> DataFrame:
     schema = StructType([*docs.drop("text").schema]).add("key", "long").add("start", "integer").add("windows", "integer").add("packed", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sent = WordHashes(), {}
+        known, sent = word_hashes(), {}
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)

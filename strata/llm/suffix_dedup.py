@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.llm.runs import whole_runs
-from strata.llm.windows import WordHashes, Words, minimisers
+from strata.llm.windows import Words, minimisers, word_hashes
 from strata.session import materialize
 
 # Words from which a shared passage counts.
@@ -33,7 +33,7 @@ def _suffixes(rows: DataFrame, passage: int) -> DataFrame:
     first = passage // 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known = word_hashes()
         for batch in batches:
             owners, keys, places = [np.empty(0, np.int64)], [], [np.empty(0, np.int32)]
             for row, text in enumerate(batch.column("text")):

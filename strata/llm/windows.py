@@ -5,15 +5,12 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
+from strata.llm.recent import Recent
 
-class WordHashes(dict):
-    """64-bit hash of each word that a worker has met."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
+def word_hashes() -> Recent:
+    """64-bit hash of each word."""
+    return Recent(xxhash.xxh64_intdigest, 200_000)
 
 
 class Words:
@@ -25,7 +22,7 @@ class Words:
         ends = np.cumsum(np.fromiter(map(len, self.words), np.int64, len(self.words)) + 1) - 1
         self.ends, self.starts = ends, np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
 
-    def grams(self, size: int, known: WordHashes) -> np.ndarray:
+    def grams(self, size: int, known: Recent) -> np.ndarray:
         """A hash for every ``size`` consecutive words; there are at least so many."""
         hashes = np.fromiter(map(known.__getitem__, self.words), np.uint64, len(self.words))
         count = len(hashes) - size + 1

@@ -26,7 +26,7 @@ def test_ids_and_decoded_text_are_the_librarys(odd_docs, vocabularies, name):
 
 @pytest.mark.parametrize("name", FILES)
 def test_any_text_is_encoded_like_the_library(vocabularies, name):
-    library, known = Tokenizer.from_str(vocabularies[name]), bpe._ChunkIds(vocabularies[name])
+    library, known = Tokenizer.from_str(vocabularies[name]), bpe.TextEncoder(vocabularies[name])
 
     @settings(max_examples=300, deadline=None)
     @given(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from("  \n\t'sdltve.!abcABC\x1c éÉ1²"))))
