@@ -9,8 +9,10 @@ ids are ever made, and a frequent pre-token is one row for each block, not for e
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,19 @@ BLOCK_CHARACTERS = 20_000_000
 _MOST = (1 << FREQUENCY_BITS) - 1
 
 
+@lru_cache(maxsize=2)
+def _single_pieces(vocabulary: str) -> frozenset[str]:
+    """The vocabulary's pre-tokens that are encoded as one token."""
+    model, suffix = splitter(vocabulary).tokenizer.model, json.loads(vocabulary)["model"].get("end_of_word_suffix") or ""
+    words = {token.removesuffix(suffix) for token in splitter(vocabulary).tokenizer.get_vocab(with_added_tokens=False)} - {""}
+    return frozenset(w for w in words if len(model.tokenize(w)) == 1)
+
+
 class _Block:
     """Frequencies of the pre-tokens in a block of documents."""
 
-    def __init__(self, split: Splitter):
-        self.split = split
+    def __init__(self, split: Splitter, single: frozenset[str]):
+        self.split, self.single = split, single
         self.chunks: dict[str, int] = defaultdict(lambda: len(self.chunks))
         self.docs: list[np.ndarray] = []
         self.characters = 0
@@ -47,8 +57,8 @@ class _Block:
         self.characters += len(text)
         return len(segments) // 2
 
-    def frequencies(self) -> tuple[list[str], pa.ListArray]:
-        """Distinct pre-tokens, and the entries of each."""
+    def frequencies(self) -> tuple[list[str], pa.ListArray, np.ndarray]:
+        """Distinct pre-tokens with the entries of each, and the documents' pre-tokens that are tokens themselves."""
         words: dict[str, int] = defaultdict(lambda: len(words))
         parts = [[words[p] for p in self.split.pretokens(chunk)] for chunk in self.chunks]
         lengths = np.array([len(p) for p in parts], np.int64)
@@ -64,14 +74,20 @@ class _Block:
         nth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         word = flat[np.repeat(starts[chunk], size) + nth]
         doc, count = np.repeat(doc, size), np.repeat(count, size)
+        # Tokens of the vocabulary are one piece each: they needn't be counted, only summed.
+        single = np.array([w in self.single for w in words], bool)[word] if len(word) else np.zeros(0, bool)
+        tokens = np.bincount(doc[single], count[single], len(found)).astype(np.int64)
+        doc, count = doc[~single], count[~single]
+        names = [*words]
+        used, word = np.unique(word[~single], return_inverse=True)
         while (count > _MOST).any():  # more than an entry has room for
             much = count > _MOST
             word, doc = np.r_[word, word[much]], np.r_[doc, doc[much]]
             count = np.r_[np.where(much, _MOST, count), count[much] - _MOST]
         order = np.argsort(word, kind="stable")
-        ends = np.searchsorted(word[order], np.arange(len(words) + 1)).astype(np.int32)
+        ends = np.searchsorted(word[order], np.arange(len(used) + 1)).astype(np.int32)
         entries = (doc[order] << FREQUENCY_BITS | count[order]).astype(np.int32)
-        return [*words], pa.ListArray.from_arrays(pa.array(ends), pa.array(entries))
+        return [names[w] for w in used], pa.ListArray.from_arrays(pa.array(ends), pa.array(entries)), tokens
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,26 +107,29 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(shared.value)
         number = TaskContext.get().partitionId() << 24
-        block = _Block(split)
+        single = _single_pieces(shared.value)
+        block = _Block(split, single)
 
-        def frequencies() -> pa.RecordBatch:
-            words, entries = block.frequencies()
-            nothing = [pa.nulls(len(words), kind) for kind in (id_type, pa.int64(), pa.int64())]
-            return pa.RecordBatch.from_arrays([*nothing, pa.array(np.full(len(words), number)), pa.array(words, pa.string()), entries], schema.names)
+        def frequencies() -> Iterator[pa.RecordBatch]:
+            words, entries, tokens = block.frequencies()
+            places = pa.array([[place << FREQUENCY_BITS] for place in range(len(tokens))], pa.list_(pa.int32()))
+            for known, names, held in ((pa.array(tokens), pa.nulls(len(tokens), pa.string()), places), (pa.nulls(len(words), pa.int64()), pa.array(words, pa.string()), entries)):
+                nothing = [pa.nulls(len(held), kind) for kind in (id_type, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*nothing, known, pa.array(np.full(len(held), number)), names, held], schema.names)
 
         for batch in batches:
             blocks, places, special = [], [], []
             for text in batch.column("text"):
                 if len(block.docs) == BLOCK_DOCS or block.characters >= BLOCK_CHARACTERS:
-                    yield frequencies()
-                    block, number = _Block(split), number + 1
+                    yield from frequencies()
+                    block, number = _Block(split, single), number + 1
                 blocks.append(number)
                 places.append([len(block.docs) << FREQUENCY_BITS])
                 special.append(block.add(text.as_py()))
             columns = [pa.array(special, pa.int64()), pa.array(blocks, pa.int64()), pa.nulls(len(blocks), pa.string()), pa.array(places, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), *columns], schema.names)
         if block.docs:
-            yield frequencies()
+            yield from frequencies()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = splitter(shared.value).tokenizer.model
