@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEY_PATTERN = r"^P([0-9]{5,})$"
+KEY_PATTERN = r"^P([0-9]{5,})\z"
 
 
 def format_key(number: Column) -> Column:

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z: a dollar sign would also match before a final line break.
 # Optional sign and decimal digits, possibly with surrounding blanks.
 INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Plain decimal number with optional sign and exponent, or NaN.
-DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan))$"
+DOUBLE_PATTERN = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan))\z"
 # Four-digit year, two-digit month, two-digit day.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_text(c: Column) -> Column:

@@ -186,26 +186,15 @@ def _same_attributes(seq: Window) -> Column:
     return has_previous & reduce(lambda a, b: a & b, equal)
 
 
-# A change batch touching at most this many keys is merged by broadcasting
-# its keys: only the current rows of those keys are shuffled, the others pass
-# through.  Larger batches shuffle every current row by key instead.
-BROADCAST_KEYS_LIMIT = 1_000_000
+def split_current(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current rows of the keys that a batch touches, and the others.
 
-
-def split_current(history: DataFrame, changes: DataFrame, limit: int = BROADCAST_KEYS_LIMIT):
-    """Current rows of the keys a batch touches, and the others (None when not split).
-
-    The split is taken only when the batch's distinct keys are proven to be at
-    most ``limit`` (counted first); then those keys are broadcast and the two
-    sides are a semi and an anti join against them, with no shuffle of the
-    history.  Beyond the limit every current row goes to the key shuffle.
+    Plain semi and anti joins on the batch's distinct keys, whatever their number:
+    Spark chooses how to join them from their size when it gets there.
     """
     rows = current(history)
     keys = changes.select(KEY).distinct()
-    if limit and keys.limit(limit + 1).count() <= limit:
-        small = F.broadcast(keys)
-        return rows.join(small, KEY, "left_semi"), rows.join(small, KEY, "left_anti")
-    return rows, None
+    return rows.join(keys, KEY, "left_semi"), rows.join(keys, KEY, "left_anti")
 
 
 def _annotate(current_rows: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -288,7 +277,6 @@ def merge(
     history: DataFrame,
     changes: DataFrame,
     skip_unchanged: bool = True,
-    broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
 ) -> DataFrame:
     """Apply a batch of changes (``patient_key``, 15 attributes, ``effective_start_date``).
 
@@ -302,15 +290,13 @@ def merge(
 
     Expired rows and rows of untouched keys are returned as stored.  Applying
     the same changes to the result again changes nothing.  Plan: expired rows
-    pass straight through; the current rows of touched keys (all current rows
-    for a very large batch, see :func:`split_current`) and the changes meet in
-    one shuffle by key.
+    pass straight through; the current rows of touched keys and the changes
+    meet in one shuffle by key.
     """
-    touched, untouched = split_current(history, changes, broadcast_keys_limit)
+    touched, untouched = split_current(history, changes)
     chained = _chain(_annotate(touched, _merge_candidates(changes)), skip_unchanged)
     out = history.filter(~F.col(CURRENT)).select(*HISTORY_COLUMNS)
-    if untouched is not None:
-        out = out.unionByName(untouched.select(*HISTORY_COLUMNS))
+    out = out.unionByName(untouched.select(*HISTORY_COLUMNS))
     return out.unionByName(chained.select(*HISTORY_COLUMNS))
 
 
@@ -332,12 +318,10 @@ def merge_rejects(history: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_summary(
-    history: DataFrame, changes: DataFrame, broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
+def merge_summary(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Account for every distinct change of a merge: stale, tie loser, unchanged or applied."""
     distinct = changes.select(KEY, *ATTRIBUTES, START).distinct()
-    annotated = _annotate(split_current(history, changes, broadcast_keys_limit)[0], _tie_ranked(distinct, [KEY, START]))
+    annotated = _annotate(split_current(history, changes)[0], _tie_ranked(distinct, [KEY, START]))
     chained = _chain(annotated, skip_unchanged=True, keep_skipped=True)
     outcome = annotated.filter(F.col(_STATUS).isNotNull()).select(_STATUS, F.lit(False).alias("_succeeded"))
     applied_keys = chained.filter(F.col(_STATUS) == "applied").select(KEY).distinct()
@@ -461,37 +445,24 @@ def _replay_fold():
     return fold
 
 
-def replay_batches(
-    history: DataFrame, changes: DataFrame, broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT
-) -> DataFrame:
+def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge each ``batch_id`` alone, in ascending order, into the history left by the previous.
 
     The batches of one key depend on each other, but keys are independent, so
     the replay is one key-partitioned pass instead of one merge job per batch:
     changes are reduced to one per (key, batch, start) before the shuffle;
-    current rows of keys without changes pass through untouched (split off by
-    broadcast keys when the batches touch a bounded number of keys, or by a
-    key-partitioned window otherwise); the touched rows, clustered by key and
+    current rows of keys without changes pass through untouched ; the touched rows, clustered by key and
     sorted by batch and start, are folded in one streaming pass per partition.
     """
     winners = _tie_winners(changes.select(KEY, *ATTRIBUTES, START, BATCH), [KEY, BATCH, START]).drop(_TIE)
-    existing = current(history).select(*HISTORY_COLUMNS, F.lit(None).cast("long").alias(BATCH))
     incoming = winners.select(
         KEY, *ATTRIBUTES, START, F.lit(None).cast("date").alias(END), F.lit(None).cast("boolean").alias(CURRENT), BATCH
     )
     order = [F.col(BATCH).asc_nulls_first(), F.col(START).asc()]
-    touched_current, untouched = split_current(history, changes, broadcast_keys_limit)
-    if untouched is not None:
-        # Every key here has changes: cluster by key and sort for the fold.
-        clustered = touched_current.select(*HISTORY_COLUMNS, F.lit(None).cast("long").alias(BATCH)).unionByName(
-            incoming
-        ).repartition(KEY)
-    else:
-        union = existing.unionByName(incoming)
-        by_key = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        marked = union.withColumn("_touched", F.max(F.col(BATCH).isNotNull()).over(by_key))
-        untouched = marked.filter(~F.col("_touched")).select(*HISTORY_COLUMNS)
-        clustered = marked.filter(F.col("_touched")).drop("_touched")
+    touched_current, untouched = split_current(history, changes)
+    # Every key here has changes: cluster by key and sort for the fold.
+    existing = touched_current.select(*HISTORY_COLUMNS, F.lit(None).cast("long").alias(BATCH))
+    clustered = existing.unionByName(incoming).repartition(KEY)
     columns = [*HISTORY_COLUMNS, BATCH]
     touched = clustered.select(
         *[F.datediff(F.col(c), _epoch()).alias(c) if c in _DATES else F.col(c) for c in columns]

@@ -33,6 +33,18 @@ def header_check(df: DataFrame, expected=RAW_COLUMNS) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, expected boolean, present boolean")
 
 
+def match_headers(df: DataFrame, expected=RAW_COLUMNS) -> DataFrame:
+    """Rename columns that are an expected header but for case and spaces, as 'Blood Type' is.
+
+    Fails when two columns stand for the same header.
+    """
+    plain = {c: "_".join(c.lower().split()) for c in df.columns}
+    found = [name for name in plain.values() if name in expected]
+    if len(found) > len(set(found)):
+        raise ValueError(f"several columns stand for the same header: {df.columns}")
+    return df.toDF(*[name if name in expected else c for c, name in plain.items()])
+
+
 def require_headers(df: DataFrame, expected=RAW_COLUMNS) -> None:
     """Fail the run when any expected header is absent."""
     missing = [c for c in expected if c not in df.columns]

@@ -19,6 +19,7 @@ from strata.plans.sqlparts import (
 from strata.schema import RAW_COLUMNS
 from strata.session import run_folder
 from strata.sources.layers import write_layer, write_layers
+from strata.sources.layers import store_in_new_run
 from strata.sources.tables import read_table
 
 RAW_TABLE = "admission_records"
@@ -46,8 +47,14 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15 expected headers and any other column, with presence flags."""
-    return quality.header_check(raw_admissions(spark, data_dir))
+    """The 15 expected headers and any other column, with presence flags.
+
+    The report is stored first; then the run fails if an expected header is missing.
+    """
+    raw = raw_admissions(spark, data_dir)
+    report = store_in_new_run(quality.header_check(raw), "header-check", "raw_header_check")
+    quality.require_headers(raw)
+    return report
 
 
 def typed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from strata.operators.feed import feed_changes
 from strata.operators.history import latest_rows_by_name
 from strata.plans.history import SCD2_INITIAL_LOAD_SQL, SCD2_MERGE_SQL
 from strata.plans.sqlparts import ATTRS, LATEST_ORDER, cleaning_ctes, merge_ctes
-from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, SOURCE_FILE
+from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, RAW_COLUMNS, SOURCE_FILE
 from strata.session import run_folder
 from strata.sources.csvfiles import read_raw_csv
 from strata.sources.layers import layer_complete, publish, write_layer, write_layers
@@ -33,6 +33,9 @@ KEY_MAP = "patient_key_map"
 HISTORY = "patient_history"
 REJECTS = "merge_rejects"
 REPORTS = "reports"
+# A feed row in the ledger: its file, and two digests of its raw values.
+ROW_DIGEST = "row_digest"
+ROW_TEXT_DIGEST = "row_text_digest"
 
 
 def _path(root: str, *parts: str) -> str:
@@ -51,6 +54,16 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _same_input(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Note which rows a run's stages are made from; fail if they were made from others."""
+    digest = F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")), F.lit(0)).cast("string")
+    found = rows.agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest"))
+    if not layer_complete(spark, path):
+        write_layer(found, path)
+    elif spark.read.parquet(path).first() != found.first():
+        raise ValueError(f"{path} is of another input: choose a new output folder")
+
+
 def bronze(spark: SparkSession, csv_path: str, out_root: str, multiline: bool = False) -> DataFrame:
     """Ingest headed CSV files into the raw layer, every column a string.
 
@@ -68,11 +81,13 @@ def bronze(spark: SparkSession, csv_path: str, out_root: str, multiline: bool =
 def silver_build(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """Raw layer to stored patient history, with the key map and quality reports.
 
-    Fails when an expected header is missing.  The typed rows are counted per
+    Columns are matched by header; case and spaces don't matter ('Blood Type' is
+    ``blood_type``).  Fails when an expected header is missing.  The typed rows are counted per
     distinct row once and stored; the funnel, null profile, numeric profile
     and rule counts are all read off that table, and the clean rows feed the
     key map and the first history (each patient's latest admission).
     """
+    raw = quality.match_headers(raw)
     quality.require_headers(raw)
     counted = _store(cleaning.copy_counts(cleaning.type_admissions(raw)), _path(out_root, "stage", "distinct_admissions"))
     complete = counted.filter(cleaning.is_complete())
@@ -141,11 +156,18 @@ def incremental_load(
 
     Stages (each stored under ``out_root`` and skipped when already committed):
     the extended key map, the feed's changes, the merged history with its
-    rejects, and finally the ledger of applied landing files.  Files listed in
-    ``applied_files`` (a previous run's ledger) are not applied again.
+    rejects, and finally the ledger of applied rows.  Rows listed in
+    ``applied_files`` (a previous run's ledger) are not applied again; rows that
+    came late for a file are new.  The new ledger has the earlier entries too.
+    Fails when ``out_root`` holds the stages of another feed.
     """
+    row = [SOURCE_FILE, F.xxhash64(*RAW_COLUMNS).alias(ROW_DIGEST), F.md5(F.to_json(F.struct(*RAW_COLUMNS))).alias(ROW_TEXT_DIGEST)]
+    keys = [SOURCE_FILE, ROW_DIGEST, ROW_TEXT_DIGEST]
+    _same_input(spark, feed.select(*row), _path(out_root, "stage", "input"))
+    applied = feed.select(*row).distinct()
     if applied_files is not None:
-        feed = feed.join(applied_files.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
+        feed = feed.select("*", *row[1:]).join(applied_files.select(*keys), keys, "left_anti").drop(*keys[1:])
+        applied = applied.unionByName(applied_files.select(*keys)).distinct()
     extended, changes = feed_changes(feed, key_map)
     stored_map = _stage(spark, _path(out_root, KEY_MAP), lambda: extended)
     stored_changes = _stage(
@@ -153,7 +175,7 @@ def incremental_load(
     )
     _stage(spark, _path(out_root, REJECTS), lambda: H.merge_rejects(history, stored_changes))
     merged = _stage(spark, _path(out_root, HISTORY), lambda: H.merge(history, stored_changes))
-    _stage(spark, _path(out_root, "applied_files"), lambda: feed.select(SOURCE_FILE).distinct())
+    _stage(spark, _path(out_root, "applied_files"), lambda: applied)
     return merged
 
 

@@ -20,6 +20,9 @@ def read_raw_csv(
     read as one quote.  An empty unquoted field is NULL, while an empty quoted
     field is the empty string.  Extra ``options`` pass straight to the reader.
 
+    All files of a folder have the same header; one whose columns are named or
+    ordered otherwise fails the read, instead of filling the wrong columns.
+
     Files are split across tasks; pass ``multiline=True`` only when quoted
     fields contain line breaks, since a multi-line file is read by one task.
     """
@@ -36,6 +39,8 @@ def read_raw_csv(
         .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
+        # Columns are read by place: a file whose header has another order fails the read.
+        .option("enforceSchema", "false")
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)

@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _normalize(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path
+def _location(spark: SparkSession, path, encoded: bool = False) -> tuple[str, str, str]:
+    """Scheme, authority and plain path that the file system gives to ``path``.
+
+    Relative paths, and those without a scheme, are completed as a write would do it.
+    ``encoded`` is for the URIs that Spark reports for input files.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path) if encoded else path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return uri.getScheme() or "", uri.getAuthority() or "", uri.getPath().rstrip("/")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -24,15 +29,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _reads_from(df: DataFrame, path: str) -> bool:
-    """Whether the plan reads files under ``path``.
+    """Whether the plan reads files at or under ``path``.
 
     A folder that does not exist yet cannot be an input, so the (possibly long)
-    list of input files is only consulted when the target already exists.
+    list of input files is only consulted when the target already exists.  One
+    file of each folder is looked at, as the others have the same location.
     """
-    if not _exists(df.sparkSession, path):
+    spark = df.sparkSession
+    if not _exists(spark, path):
         return False
-    target = _normalize(path) + "/"
-    return any(_normalize(f).startswith(target) for f in df.inputFiles())
+    scheme, authority, target = _location(spark, path)
+    for file in {f.rpartition("/")[0]: f for f in df.inputFiles()}.values():
+        own_scheme, own_authority, own = _location(spark, file, encoded=True)
+        if (own_scheme, own_authority) == (scheme, authority) and f"{own}/".startswith(f"{target}/"):
+            return True
+    return False
 
 
 def write_layer(df: DataFrame, path: str, mode: str = "overwrite") -> str:

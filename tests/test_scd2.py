@@ -228,20 +228,18 @@ def test_history_columns_and_order(spark, base):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_broadcast_split_and_full_shuffle_agree(spark, folder):
+def test_broadcast_and_shuffled_joins_agree(spark, folder):
     d = data_dir(folder)
     hist = spark.read.parquet(f"{d}/patient_history.parquet")
     changes = spark.read.parquet(f"{d}/patient_changes.parquet")
-    assert spark_rows(H.merge(hist, changes, broadcast_keys_limit=0)) == spark_rows(H.merge(hist, changes))
-    assert spark_rows(H.replay_batches(hist, changes, broadcast_keys_limit=0)) == spark_rows(
-        H.replay_batches(hist, changes)
-    )
-    assert spark_rows(H.merge_summary(hist, changes, broadcast_keys_limit=0)) == spark_rows(
-        H.merge_summary(hist, changes)
-    )
-    assert spark_rows(H.merge(hist, changes, skip_unchanged=False, broadcast_keys_limit=0)) == spark_rows(
-        H.merge(hist, changes, skip_unchanged=False)
-    )
+    jobs = (H.merge, H.replay_batches, H.merge_summary, lambda h, c: H.merge(h, c, skip_unchanged=False))
+    found = [spark_rows(job(hist, changes)) for job in jobs]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert found == [spark_rows(job(hist, changes)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_as_of_bounds_and_changed_keys_edges(spark):
