@@ -320,26 +320,29 @@ def merge_rejects(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 def merge_summary(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Account for every distinct change of a merge: stale, tie loser, unchanged or applied."""
+    # Changes with an equal start are counted first: only the winners enter the key's window.
     distinct = changes.select(KEY, *ATTRIBUTES, START).distinct()
-    annotated = _annotate(split_current(history, changes)[0], _tie_ranked(distinct, [KEY, START]))
+    tied = distinct.groupBy(KEY, START).agg(F.count(F.lit(1)).alias("_tied"))
+    current_start = current(history).groupBy(KEY).agg(F.max(START).alias("_current_start"))
+    is_stale = F.coalesce(F.col(START) <= F.col("_current_start"), F.lit(False))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    tallied = tied.join(current_start, KEY, "left").agg(
+        total(F.col("_tied")).alias("distinct_changes"),
+        total(F.when(is_stale, F.col("_tied"))).alias("stale"),
+        total(F.when(~is_stale, F.col("_tied") - 1)).alias("tie_losers"),
+    )
+    annotated = _annotate(split_current(history, changes)[0], _merge_candidates(changes))
     chained = _chain(annotated, skip_unchanged=True, keep_skipped=True)
-    outcome = annotated.filter(F.col(_STATUS).isNotNull()).select(_STATUS, F.lit(False).alias("_succeeded"))
     applied_keys = chained.filter(F.col(_STATUS) == "applied").select(KEY).distinct()
     new_keys = applied_keys.join(history.select(KEY).distinct(), KEY, "left_anti")
-    counted = (
-        outcome.unionByName(chained.select(_STATUS, "_succeeded"))
-        .agg(
-            F.count_if(F.col(_STATUS).isNotNull()).alias("distinct_changes"),
-            F.count_if(F.col(_STATUS) == "stale").alias("stale"),
-            F.count_if(F.col(_STATUS) == "tie_loser").alias("tie_losers"),
-            F.count_if(F.col(_STATUS) == "unchanged").alias("unchanged"),
-            F.count_if(F.col(_STATUS) == "applied").alias("applied"),
-            F.count_if(F.col("_succeeded")).alias("expired_versions"),
-        )
+    counted = chained.agg(
+        F.count_if(F.col(_STATUS) == "unchanged").alias("unchanged"),
+        F.count_if(F.col(_STATUS) == "applied").alias("applied"),
+        F.count_if(F.col("_succeeded")).alias("expired_versions"),
     )
     rows = changes.agg(F.count(F.lit(1)).alias("change_rows"))
     n_new = new_keys.agg(F.count(F.lit(1)).alias("new_keys"))
-    return _side_by_side([rows, counted, n_new]).select(
+    return _side_by_side([rows, tallied, counted, n_new]).select(
         "change_rows", "distinct_changes", "stale", "tie_losers", "unchanged", "applied", "new_keys", "expired_versions"
     )
 
@@ -445,6 +448,21 @@ def _replay_fold():
     return fold
 
 
+def _to_fold(column: str) -> Column:
+    """Dates as days; the bill as text, since pandas doesn't tell NaN from NULL in numbers."""
+    value = F.col(column)
+    if column in _DATES:
+        return F.datediff(value, _epoch())
+    return (value + F.lit(0.0)).cast("string") if column == "billing_amount" else value
+
+
+def _from_fold(column: str) -> Column:
+    value = F.col(column)
+    if column in _DATES:
+        return F.date_add(_epoch(), value)
+    return value.cast("double") if column == "billing_amount" else value
+
+
 def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge each ``batch_id`` alone, in ascending order, into the history left by the previous.
 
@@ -465,9 +483,9 @@ def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
     clustered = existing.unionByName(incoming).repartition(KEY)
     columns = [*HISTORY_COLUMNS, BATCH]
     touched = clustered.select(
-        *[F.datediff(F.col(c), _epoch()).alias(c) if c in _DATES else F.col(c) for c in columns]
+        *[_to_fold(c).alias(c) for c in columns]
     ).sortWithinPartitions(F.col(KEY), *order)
     folded = touched.mapInPandas(_replay_fold(), _replay_schema(touched))
-    folded = folded.select(*[F.date_add(_epoch(), F.col(c)).alias(c) if c in _DATES else F.col(c) for c in HISTORY_COLUMNS])
+    folded = folded.select(*[_from_fold(c).alias(c) for c in HISTORY_COLUMNS])
     expired = history.filter(~F.col(CURRENT)).select(*HISTORY_COLUMNS)
     return expired.unionByName(untouched.select(*HISTORY_COLUMNS)).unionByName(folded)

@@ -41,6 +41,11 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(typed_rows(spark, data_dir))
 
 
+def stored_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean admissions, typed and deduplicated once for all that is made of them."""
+    return store_in_new_run(clean_rows(spark, data_dir), "clean", "clean_admissions")
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and column names of the raw admissions table."""
     return quality.table_shape(raw_admissions(spark, data_dir))

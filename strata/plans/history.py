@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import history as H
 from strata.operators import keys as K
-from strata.plans.cleaning import clean_rows
+from strata.plans.cleaning import stored_clean_rows
 from strata.operators.history import latest_rows_by_name
 from strata.plans.sqlparts import ATTRS, HISTORY_COLS, KEYED_CTES, LATEST_CTE, LATEST_ORDER, cleaning_ctes, merge_ctes
 from strata.schema import ATTRIBUTES, HISTORY_COLUMNS, KEY, NORMALIZED_NAME, START
@@ -43,7 +43,7 @@ def initial_history(clean: DataFrame) -> DataFrame:
 
 def scd2_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest clean admission as an open, current version (stored)."""
-    return _stored(initial_history(clean_rows(spark, data_dir)), "initial-load", HISTORY_TABLE)
+    return _stored(initial_history(stored_clean_rows(spark, data_dir)), "initial-load", HISTORY_TABLE)
 
 
 def scd2_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def split_replay(clean: DataFrame, split_day: str) -> DataFrame:
 
 def scd2_split_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-step history (before and after 2023-01-01) of the clean admissions."""
-    return split_replay(clean_rows(spark, data_dir), SPLIT_DAY)
+    return split_replay(stored_clean_rows(spark, data_dir), SPLIT_DAY)
 
 
 def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

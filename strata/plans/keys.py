@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.names import normalize_name
 from strata.operators import keys as K
 from strata.operators.history import latest_rows_by_name
-from strata.plans.cleaning import clean_rows
+from strata.plans.cleaning import clean_rows, stored_clean_rows
 from strata.plans.sqlparts import ATTRS, KEYED_CTES, LATEST_CTE, cleaning_ctes
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME
 from strata.sources.layers import store_in_new_run
@@ -31,19 +31,18 @@ def key_map_from_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readable_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean admissions with ``patient_key, normalized_name`` first."""
-    return K.readable_keys(clean_rows(spark, data_dir))
+    return K.readable_keys(stored_clean_rows(spark, data_dir))
 
 
 def key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct names and distinct keys of the keyed admissions.
 
-    Counts distinct (name, key) pairs once, then the distinct names and keys
-    among the pairs, so the row count and both distinct counts come from
-    partial aggregates rather than three separate distinct shuffles.
+    Rows are counted by name first, so that a very frequent name is one row when
+    it meets its key.
     """
-    keyed = readable_patient_keys(spark, data_dir)
-    pairs = keyed.groupBy(NORMALIZED_NAME, KEY).agg(F.count(F.lit(1)).alias("_rows"))
-    return pairs.agg(
+    clean = stored_clean_rows(spark, data_dir)
+    names = clean.groupBy(normalize_name(F.col("name")).alias(NORMALIZED_NAME)).agg(F.count(F.lit(1)).alias("_rows"))
+    return names.join(K.key_map(clean), NORMALIZED_NAME, "left").agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
         F.countDistinct(NORMALIZED_NAME).alias("distinct_names"),
         F.countDistinct(KEY).alias("distinct_keys"),
@@ -51,13 +50,19 @@ def key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_keyed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 20 keyed admissions in key order, as a review sample."""
-    return K.first_keyed(readable_patient_keys(spark, data_dir), 20)
+    """The first 20 keyed admissions in key order, as a review sample.
+
+    Every key has an admission, so those of the first 20 keys are enough to find them.
+    """
+    clean = stored_clean_rows(spark, data_dir)
+    first_keys = F.broadcast(K.key_map(clean).orderBy(KEY).limit(20))
+    rows = clean.join(first_keys, normalize_name(F.col("name")) == F.col(NORMALIZED_NAME)).drop(NORMALIZED_NAME)
+    return K.first_keyed(rows, 20)
 
 
 def latest_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's latest clean admission with its readable key."""
-    clean = clean_rows(spark, data_dir)
+    clean = stored_clean_rows(spark, data_dir)
     latest = latest_rows_by_name(clean)
     keyed = latest.join(K.key_map(clean), NORMALIZED_NAME)
     return keyed.select(KEY, *ATTRIBUTES)
@@ -70,7 +75,7 @@ def latest_date_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     groups by the number of days; the latest date per patient is then found
     by a window over those counts, and only tied patients meet the key map.
     """
-    clean = clean_rows(spark, data_dir)
+    clean = stored_clean_rows(spark, data_dir)
     per_day = clean.groupBy(normalize_name(F.col("name")).alias(NORMALIZED_NAME), "admission_date").agg(
         F.count(F.lit(1)).alias("tied_rows")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import keys as K
 from strata.operators import stays
-from strata.plans.cleaning import clean_rows
+from strata.plans.cleaning import stored_clean_rows
 from strata.plans.gold import current_rows
 from strata.plans.sqlparts import CURRENT_CTE, NORMALIZED, cleaning_ctes, rounded_mean
 from strata.schema import KEY, NORMALIZED_NAME
@@ -19,7 +19,7 @@ def length_of_stay_by_condition(spark: SparkSession, data_dir: str) -> DataFrame
 
 def readmission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients readmitted within 30 days of a discharge, with readable keys."""
-    clean = clean_rows(spark, data_dir)
+    clean = stored_clean_rows(spark, data_dir)
     counted = stays.readmissions(clean)
     return counted.join(K.key_map(clean), NORMALIZED_NAME).select(KEY, "admissions", "readmissions")
 

@@ -92,3 +92,22 @@ def test_late_rows_of_an_applied_file_are_loaded(spark, tmp_path):
     assert third.count() == 3 and stored("3", "stage/feed_changes").count() == 0
     with pytest.raises(ValueError, match="another input"):
         run([late], "1", keys, history, None)
+
+
+def test_one_frequent_key_is_counted_before_it_meets_others(spark, tmp_path):
+    """Half of the changes are of one key and start: its window gets the winner alone."""
+    from strata.operators import history as H
+    from strata.schema import ATTRIBUTES
+
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "patient_changes.parquet"))
+    one = table.limit(1).drop("age")
+    tied = one.crossJoin(spark.range(50).select(F.col("id").cast("int").alias("age"))).select(table.columns)
+    later = tied.where("age = 0").withColumn("effective_start_date", F.date_add("effective_start_date", 9)).withColumn("billing_amount", F.lit(float("nan")))
+    history = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "patient_history.parquet")).limit(0)
+    changes = tied.unionByName(later).unionByName(later)
+    summary = H.merge_summary(history, changes).first().asDict()
+    assert summary == {"change_rows": 52, "distinct_changes": 51, "stale": 0, "tie_losers": 49, "unchanged": 0, "applied": 2, "new_keys": 1, "expired_versions": 1}
+    # A bill that isn't a number stays one, however the changes are merged.
+    for found in (H.merge(history, changes), H.replay_batches(history, changes)):
+        assert [math.isnan(r["billing_amount"]) for r in found.where("is_current").collect()] == [True]
+        assert len(found.select(*ATTRIBUTES).collect()) == 2
