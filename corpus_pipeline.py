@@ -39,8 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Turn the texts into token ids, beside what these decode to."""
     vocabulary = queries.vocabulary("word_bpe_49k.json")
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary)
+    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary, decoded_col="decoded").drop("text")
 
 
 STAGES = [

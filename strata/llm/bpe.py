@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from strata.llm.pretokens import splitter
 from strata.llm.recent import Recent
@@ -157,24 +157,49 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, BATCH_ROWS)
 
 
-def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+class TextDecoder:
+    """Texts of token ids: by the file's decoder, or without one the tokens joined by a space."""
+
+    def __init__(self, vocabulary: str):
+        tokenizer = splitter(vocabulary).tokenizer
+        self.tokens = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
+
+    def decode(self, ids: Iterable[int]) -> str:
+        return self.join([*map(self.tokens.__getitem__, ids)])
+
+
+def _with_columns(rows: DataFrame, run: Callable, **kinds: DataType) -> DataFrame:
+    """``rows`` without columns of these names, mapped by ``run``, which appends them."""
+    names = {name.lower() for name in kinds}
+    kept = rows.select([F.col(f"`{c}`") for c in rows.columns if c.lower() not in names])
+    return kept.mapInArrow(run, StructType([*kept.schema, *[StructField(name, kind) for name, kind in kinds.items()]]))
+
+
+def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
     """All columns of ``docs`` with the text's token ids in ``ids_col``.
 
     ``vocabulary`` is the content of a ``tokenizers`` file.  The ids are those
     of the library without template tokens; special strings inside a text
     become their own ids.  Needs no shuffle.  A null or empty text has no ids;
-    a column already named ``ids_col`` is replaced.
+    a column already named ``ids_col`` is replaced.  With ``decoded_col`` the ids are
+    decoded in the same pass, as :func:`decode` would.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
+        decoder = TextDecoder(shared.value) if decoded_col else None
         for batch in _slices(batches):
             found = [encoder.encode(text or "") for text in batch.column(text_col).to_pylist()]
-            yield batch.append_column(ids_col, _lists(found))
+            batch = batch.append_column(ids_col, _lists(found))
+            if decoder:
+                texts = [decoder.decode(memoryview(ids).cast("i")) for ids in found]
+                batch = batch.append_column(decoded_col, pa.array(texts, pa.string()))
+            yield batch
 
-    kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() != ids_col.lower()])
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField(ids_col, ArrayType(IntegerType()))]))
+    decoded = {decoded_col: StringType()} if decoded_col else {}
+    return _with_columns(docs, run, **{ids_col: ArrayType(IntegerType())}, **decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -187,12 +212,9 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = splitter(shared.value).tokenizer
-        tokens = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-        join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
+        decoder = TextDecoder(shared.value)
         for batch in _slices(batches):
-            texts = [join([*map(tokens.__getitem__, ids or ())]) for ids in batch.column(ids_col).to_pylist()]
+            texts = [decoder.decode(ids or ()) for ids in batch.column(ids_col).to_pylist()]
             yield batch.append_column(text_col, pa.array(texts, pa.string()))
 
-    kept = encoded.select([F.col(f"`{c}`") for c in encoded.columns if c.lower() != text_col.lower()])
-    return kept.mapInArrow(run, StructType([*kept.schema, StructField(text_col, StringType())]))
+    return _with_columns(encoded, run, **{text_col: StringType()})

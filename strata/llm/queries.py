@@ -35,8 +35,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     content = vocabulary("word_bpe_49k.json")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), content)
-    decoded = bpe.decode(encoded.drop("text"), content)
+    decoded = bpe.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), content, decoded_col="decoded")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

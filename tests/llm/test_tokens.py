@@ -16,7 +16,9 @@ FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 @pytest.mark.parametrize("name", FILES)
 def test_ids_and_decoded_text_are_the_librarys(odd_docs, vocabularies, name):
     library = Tokenizer.from_str(vocabularies[name])
-    found = bpe.decode(bpe.encode(odd_docs, vocabularies[name]), vocabularies[name]).collect()
+    encoded = bpe.encode(odd_docs, vocabularies[name])
+    found = bpe.decode(encoded, vocabularies[name]).collect()
+    assert sorted(map(str, found)) == sorted(map(str, bpe.encode(odd_docs, vocabularies[name], decoded_col="decoded").collect()))
     assert len(found) == odd_docs.count()
     for row in found:
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
