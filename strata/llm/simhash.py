@@ -86,6 +86,11 @@ def _variant(max_distance: int) -> Column:
     return F.expr(f"shiftleft(CAST(deleted AS LONG), 56) | CASE {cases} END")
 
 
+def _distances(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """In how many bits fingerprints differ, the sign among them: numpy counts the bits of a signed number's absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _spanning(values: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect whatever links of the given fingerprints connect, fewer than there are values."""
     left = np.arange(len(values))
@@ -94,7 +99,7 @@ def _spanning(values: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]
         left = left[1:]
         while frontier and len(left):
             at = frontier.pop()
-            near = np.bitwise_count(values[left] ^ values[at]) <= max_distance
+            near = _distances(values[left], values[at]) <= max_distance
             if near.any():
                 found = left[near]
                 left = left[~near]
@@ -111,7 +116,7 @@ def _links_in_runs(keys: np.ndarray, values: np.ndarray, max_distance: int) -> t
     left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for step in range(1, _FEW):
         at = np.flatnonzero((size <= _FEW) & (rank + step < size))
-        at = at[np.bitwise_count(values[at] ^ values[at + step]) <= max_distance]
+        at = at[_distances(values[at], values[at + step]) <= max_distance]
         left.append(values[at])
         right.append(values[at + step])
     for start, count in zip(starts[sizes > _FEW], sizes[sizes > _FEW]):

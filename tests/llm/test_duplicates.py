@@ -24,6 +24,10 @@ def brute_components(nodes, links):
     return lowest
 
 
+def distance(a, b):
+    return ((a ^ b) & (2**64 - 1)).bit_count()
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 200), (300, 299), (299, 300), (129, 301)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame([*links, (None, 1)], "a long, b long")).collect()}
@@ -38,24 +42,30 @@ def test_no_links(spark):
 @pytest.mark.parametrize("block_rows", [64, 100_000])
 def test_links_connect_what_is_close(spark, block_rows):
     random = np.random.default_rng(3)
-    centres = random.integers(-(2**62), 2**62, 40)
+    centres = random.integers(-(2**63), 2**63, 40)
     values = {int(c) for c in centres}
     for centre in centres[:20]:
         for _ in range(30):
-            flips = random.choice(63, random.integers(1, 5), replace=False)
+            flips = random.choice(64, random.integers(1, 5), replace=False)
             values.add(int(centre ^ np.bitwise_or.reduce(np.int64(1) << flips)))
     values = sorted(values)
-    near = [(a, b) for k, a in enumerate(values) for b in values[k + 1 :] if (a ^ b).bit_count() <= 4 and (a < 0) == (b < 0)]
+    near = [(a, b) for k, a in enumerate(values) for b in values[k + 1 :] if distance(a, b) <= 4]
     links = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 4, block_rows)
     found = [(r["a"], r["b"]) for r in links.collect()]
-    assert all(int(np.bitwise_count(np.int64(a) ^ np.int64(b))) <= 4 for a, b in found)
+    assert all(distance(a, b) <= 4 for a, b in found)
     joined = brute_components(values, found)
     assert all(joined[a] == joined[b] for a, b in near)
 
 
+def test_the_highest_bit_counts_as_one(spark):
+    values = [5, 5 ^ -(2**63) ^ 2**30]
+    found = simhash.links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 4).collect()
+    assert {frozenset((r["a"], r["b"])) for r in found} == {frozenset(values)}
+
+
 def test_near_duplicate_groups_of_odd_documents(odd_docs, odd_rows):
     prints = [simhash.fingerprint(r[1]) for r in odd_rows]
-    near = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints) if np.bitwise_count(np.int64(a) ^ np.int64(b)) <= 4]
+    near = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints) if distance(a, b) <= 4]
     group = brute_components(range(len(prints)), near)
     members = defaultdict(list)
     for place, row in enumerate(odd_rows):
