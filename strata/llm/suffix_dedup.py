@@ -1,9 +1,9 @@
-"""Finding long passages that documents share, with a sparse suffix array.
+"""Finding long passages that documents share, with a sparse set of their suffixes.
 
-A suffix is a text from one of its words on.  Only suffixes at minimiser positions are
-kept, which equal passages select alike: one in about 13 words.  Those that begin with the
-same words are brought together and sorted; neighbours are compared, and what they have in
-common is extended to the left and right.
+A suffix is a text from one of its words on.  Every window of 50 words chooses a suffix at a
+minimiser position in its first half, which equal windows choose alike: one in about 13 words.
+Only windows whose suffix begins like another one are hashed whole, and equal hashes
+tell what is shared.
 """
 
 from __future__ import annotations
@@ -15,127 +15,89 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from strata.llm.runs import whole_runs
 from strata.llm.windows import Words, minimisers, word_hashes
 from strata.session import materialize
 
 # Words from which a shared passage counts.
 PASSAGE_WORDS = 50
 GRAM_WORDS = 5
-# Suffixes of one beginning that a task sorts at once.
-BLOCK_ROWS = 20_000
+
+
+def _lists(values: list[np.ndarray], kind: type) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, kind), *values])))
 
 
 def _suffixes(rows: DataFrame, passage: int) -> DataFrame:
-    """``key`` (hash of the first words) and ``place`` of every suffix that is kept."""
-    first = passage // 2
+    """For every text the suffixes that its windows choose: ``keys`` (hashes of their first words), and the ``firsts`` and ``lasts`` starts of these windows."""
+    begin = passage // 2
+    schema = "of long, digest long, keys array<long>, firsts array<int>, lasts array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_hashes()
         for batch in batches:
-            owners, keys, places = [np.empty(0, np.int64)], [], [np.empty(0, np.int32)]
-            for row, text in enumerate(batch.column("text")):
+            keys, firsts, lasts = [], [], []
+            for text in batch.column("text"):
                 words = Words(text.as_py())
-                if len(words.words) < passage:
-                    continue
-                # Of the places where a shared passage may begin, one at least has enough of it to its right.
-                kept = np.unique(minimisers(words.grams(GRAM_WORDS, known), passage - first + 1))
-                kept = kept[kept + first <= len(words.words)]
-                spans = zip(words.starts[kept].tolist(), words.ends[kept + first - 1].tolist())
-                keys += [xxhash.xxh64_intdigest(words.joined[a:b]) >> 1 for a, b in spans]
-                owners.append(np.full(len(kept), row))
-                places.append(kept.astype(np.int32))
-            own = batch.select(["of", "digest"]).take(pa.array(np.concatenate(owners)))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(keys, pa.int64()), pa.array(np.concatenate(places))], ["of", "digest", "key", "place"])
-
-    return rows.select("of", "digest", "text").mapInArrow(run, "of long, digest long, key long, place int")
-
-
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows, sorted by key, whose key another row has too."""
-    for table, cut in whole_runs(batches, "key", BLOCK_ROWS):
-        keys = table.column("key").to_numpy()
-        same = keys[1:] == keys[:-1]
-        shared = np.r_[False, same] | np.r_[same, False] | cut
-        yield from table.filter(pa.array(shared)).to_batches()
-
-
-def _common_words(a: bytes, b: bytes) -> int:
-    """Number of words, each followed by a space, with which both begin."""
-    if a == b:
-        return a.count(b" ")
-    size = min(len(a), len(b))
-    differ = np.frombuffer(a, np.uint8, size) != np.frombuffer(b, np.uint8, size)
-    return a[: int(differ.argmax()) if differ.any() else size].count(b" ")
-
-
-def _neighbours(docs: list, order: list[int]) -> Iterator[tuple[int, int]]:
-    """Each row with the next one in the order that is of another document, either way."""
-    for way in (order, order[::-1]):
-        last = other = None  # the row before, and the last one of another document than its
-        for row in way:
-            if last is not None and docs[last] != docs[row]:
-                other = last
-            if other is not None:
-                yield row, other
-            last = row
+                count = len(words.words) - passage + 1
+                first = kept = np.empty(0, np.int64)
+                if count > 0:
+                    # The windows of a suffix follow each other.
+                    chosen = minimisers(words.grams(GRAM_WORDS, known), passage - begin + 1)[:count]
+                    first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+                    kept = chosen[first]
+                spans = zip(words.starts[kept].tolist(), words.ends[kept + begin - 1].tolist())
+                keys.append(np.array([xxhash.xxh64_intdigest(words.joined[a:b]) >> 1 for a, b in spans], np.int64))
+                firsts.append(first.astype(np.int32))
+                lasts.append((np.r_[first[1:], count][: len(first)] - 1).astype(np.int32))
+            columns = [_lists(keys, np.int64), _lists(firsts, np.int32), _lists(lasts, np.int32)]
+            yield pa.RecordBatch.from_arrays([batch.column("of"), batch.column("digest"), *columns], ["of", "digest", "keys", "firsts", "lasts"])
+
+    return rows.select("of", "digest", "text").mapInArrow(run, schema)
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of at least ``passage`` words that a document shares with others.
 
-    Returns ``id``, ``start`` and ``end`` (words, end exclusive) and ``other``, the smallest id of the
-    documents compared that have part of it.  Overlapping passages are one.
+    Returns ``id``, ``start`` and ``end`` (words, end exclusive) and ``other``, another document that
+    has part of it: the smallest id, or for a document that is itself the smallest, the smallest of
+    the largest ids that its windows have.  Overlapping passages are one.
     Documents that share nothing have no row.  Texts that repeat an id are one document to
     each other; documents without an id have neither row nor part in this.
 
-    Suffixes are compared with their neighbours to the right of their beginning, and to the left.
-    A passage is missed only if at all its suffixes third texts go along further
-    on either side, but not far enough on both.
+    Every window that two documents share is found, however many share it.  Windows are told
+    apart by 64-bit hashes.
     """
-    first = passage // 2
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("of"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    shared = _suffixes(rows, passage).repartition("key").sortWithinPartitions("key").mapInArrow(_shared_keys, "of long, digest long, key long, place int")
-    wanted = shared.groupBy("of", "digest").agg(F.collect_set(F.struct("place", "key")).alias("suffixes"))
-    texts = rows.join(wanted, ["of", "digest"]).select("id", "text", "suffixes")
-    suffix_schema = StructType([rows.schema["id"]]).add("place", "integer").add("key", "long").add("right", "binary").add("left", "binary")
-
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words after each suffix's start, and those before it, from right to left."""
+    # Counts are summed before they meet.  They are joined by the inverted key, so that both sides are
+    # dealt out for the join alone: only then can Spark split a frequent key among tasks.
+    suffixes = materialize(_suffixes(rows, passage)).select("of", "digest", F.inline(F.arrays_zip("keys", "firsts", "lasts")))
+    suffixes = suffixes.toDF("of", "digest", "key", "first", "last")
+    common = suffixes.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(F.bitwise_not("key").alias("inverted"))
+    wanted = suffixes.withColumn("inverted", F.bitwise_not("key")).drop("key").join(common, "inverted", "left_semi").groupBy("of", "digest").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    texts = rows.join(wanted, ["of", "digest"]).select("id", "text", "runs")
+    window_schema = StructType([rows.schema["id"]]).add("first", "integer").add("hashes", ArrayType(LongType()))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows of each suffix, as hashes."""
         for batch in batches:
             for row in range(batch.num_rows):
-                words = (batch.column("text")[row].as_py()).encode().split()
-                suffixes = batch.column("suffixes")[row].as_py()
-                places = [s["place"] for s in suffixes]
-                right = [b" ".join([*words[p : p + passage], b""]) for p in places]
-                left = [b" ".join([*words[max(0, p - first) : p][::-1], b""]) for p in places]
-                own = batch.column("id").take(pa.array([row] * len(places), pa.int64()))
-                columns = [pa.array(places, pa.int32()), pa.array([s["key"] for s in suffixes], pa.int64()), pa.array(right), pa.array(left)]
-                yield pa.RecordBatch.from_arrays([own, *columns], suffix_schema.names)
-
-    found_schema = StructType([rows.schema["id"]]).add("start", "integer").add("end", "integer").add("other", rows.schema["id"].dataType)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_runs(batches, "key", BLOCK_ROWS):
-            keys, places = table.column("key").to_numpy(), table.column("place").to_pylist()
-            ids, right, left = (table.column(c).to_pylist() for c in ("id", "right", "left"))
-            found = []
-            bounds = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True]).tolist()
-            for begin, end in zip(bounds, bounds[1:]):
-                for side in (right, left):
-                    for a, b in _neighbours(ids, sorted(range(begin, end), key=side.__getitem__)):
-                        before, after = _common_words(left[a], left[b]), _common_words(right[a], right[b])
-                        if before + after >= passage:
-                            found.append((a, places[a] - before, places[a] + after, b))
-            a, starts, ends, b = zip(*found) if found else ((), (), (), ())
-            id_column = table.column("id").combine_chunks()
-            own, other = (id_column.take(pa.array(x, pa.int64())) for x in (a, b))
-            yield pa.RecordBatch.from_arrays([own, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), other], found_schema.names)
-
-    suffixes = texts.mapInArrow(contexts, suffix_schema).repartition("key").sortWithinPartitions("key")
-    found = materialize(suffixes.mapInArrow(compare, found_schema).groupBy("id", "start", "end").agg(F.min("other").alias("other")))
+                words = Words(batch.column("text")[row].as_py())
+                runs = batch.column("runs")[row].as_py()
+                hashes = []
+                for r in runs:
+                    spans = zip(words.starts[r["first"] : r["last"] + 1].tolist(), words.ends[r["first"] + passage - 1 : r["last"] + passage].tolist())
+                    hashes.append(np.array([xxhash.xxh64_intdigest(words.joined[a:b]) for a, b in spans], np.uint64).view(np.int64))
+                own = batch.column("id").take(pa.array(np.full(len(runs), row)))
+                yield pa.RecordBatch.from_arrays([own, pa.array([r["first"] for r in runs], pa.int32()), _lists(hashes, np.int64)], window_schema.names)
+
+    windows = materialize(texts.mapInArrow(hashed, window_schema)).select("id", "first", F.posexplode("hashes").alias("place", "window"))
+    windows = windows.select("id", (F.col("first") + F.col("place")).alias("start"), "window")
+    owners = windows.groupBy("window").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest").select(F.bitwise_not("window").alias("inverted"), "lowest", "highest")
+    other = F.when(F.col("id") == F.col("lowest"), F.col("highest")).otherwise(F.col("lowest"))
+    found = windows.select("id", "start", F.bitwise_not("window").alias("inverted")).join(owners, "inverted").select("id", "start", (F.col("start") + passage).alias("end"), other.alias("other"))
 
     in_order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -121,6 +121,32 @@ def test_passages_just_long_enough(spark):
     assert sorted((r["id"], r["start"], r["end"]) for r in found) == [(0, 33, 83), (1, 33, 83)]
 
 
+def passages_by_brute_force(rows, size):
+    """Start, end and id of every passage of which another document has each window."""
+    owners = defaultdict(set)
+    for id_, text in rows:
+        found = text.split()
+        for k in range(len(found) - size + 1):
+            owners[tuple(found[k : k + size])].add(id_)
+    passages = []
+    for id_, text in rows:
+        found, last = text.split(), None
+        for k in range(len(found) - size + 1):
+            if len(owners[tuple(found[k : k + size])]) > 1:
+                if last is None or k > last[2]:
+                    passages.append(last := [id_, k, k + size])
+                last[2] = k + size
+    return sorted(map(tuple, passages))
+
+
+def test_passages_after_a_notice_that_very_many_documents_have(spark):
+    notice = words(52, 45)
+    # Two documents each go on alike for 10 words, and lie far apart.
+    rows = [(k, f"{notice} {words(100 + k % 22_500, 10)} {words(k, 3)}") for k in range(45_000)]
+    found = suffix_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["id"], r["start"], r["end"]) for r in found) == passages_by_brute_force(rows, 50)
+
+
 def test_no_documents(no_docs):
     assert simhash.groups(no_docs).count() == simhash.deduplicate(no_docs).count() == 0
     assert substring_dedup.remove_repeats(no_docs).count() == suffix_dedup.shared_passages(no_docs).count() == 0
