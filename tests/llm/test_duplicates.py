@@ -147,6 +147,13 @@ def test_passages_after_a_notice_that_very_many_documents_have(spark):
     assert sorted((r["id"], r["start"], r["end"]) for r in found) == passages_by_brute_force(rows, 50)
 
 
+def test_passages_of_many_edited_copies(spark):
+    draw, text = np.random.default_rng(8), words(60, 300).split()
+    rows = [(k, " ".join(f"x{k}" if edit else w for w, edit in zip(text, draw.random(300) < 0.06))) for k in range(1_000)]
+    found = suffix_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["id"], r["start"], r["end"]) for r in found) == passages_by_brute_force(rows, 50)
+
+
 def test_no_documents(no_docs):
     assert simhash.groups(no_docs).count() == simhash.deduplicate(no_docs).count() == 0
     assert substring_dedup.remove_repeats(no_docs).count() == suffix_dedup.shared_passages(no_docs).count() == 0
