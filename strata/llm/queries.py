@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, embedding_dedup, mixing, nearest, quality, secret_scan, simhash, substring_dedup, suffix_dedup, token_counts
+from strata.llm import bpe, embedding_dedup, mixing, nearest, quality, secret_scan, simhash, substring_dedup, suffix_dedup, token_counts, toxicity
 from strata.llm.pretokens import read_vocabulary
 from strata.session import run_folder
 from strata.sources.tables import read_table
@@ -102,3 +102,17 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share: where they are, and a document that has them too."""
     found = suffix_dedup.shared_passages(read_table(spark, data_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), "start", "end", F.col("other").alias("other_doc_id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learnt from reviews of three quarters of the documents.
+
+    The others are held out, to tell how well the scores hold for documents that nobody has reviewed.
+    """
+    held_out = lambda doc_id: F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    lexicon = toxicity.learn(docs, labels.select(F.col("doc_id").alias("id"), (F.col("toxic") == 1).alias("toxic")))
+    found = toxicity.score(docs, lexicon)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return found.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", predicted, "n_terms", "n_words")
