@@ -12,7 +12,7 @@ from tests.llm.conftest import words
 
 def test_obfuscated_words_are_read():
     # Written with a digit, a Cyrillic letter, an invisible character and a dollar sign.
-    assert toxicity.fold("You 1D10T, mоr​on! $cum; 100 a_b") == " you idiot moron scum a b "
+    assert toxicity.fold("You 1D10T, m\u043er\u200bon! $cum; 100 a_b") == " you idiot moron scum a b "
 
 
 def test_exceptions_and_length():
