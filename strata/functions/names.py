@@ -14,3 +14,11 @@ def normalize_name(c: Column) -> Column:
     mapping.
     """
     return F.lower(F.trim(c))
+
+
+def fold_spaces(c: Column) -> Column:
+    """Remove white space at both ends, and make every run of it inside one space.
+
+    White space is all that Unicode calls so, tab and no-break space included.
+    """
+    return F.trim(F.regexp_replace(c, r"\p{IsWhite_Space}+", " "))

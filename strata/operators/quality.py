@@ -6,10 +6,10 @@ one pass over its input instead of one job per number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.names import normalize_name
+from strata.functions.names import fold_spaces, normalize_name
 from strata.functions.parsing import PARSERS
 from strata.schema import ADMISSION_SPEC, ATTRIBUTES, NORMALIZED_NAME, RAW_COLUMNS
 
@@ -151,6 +151,24 @@ def spelling_variants(clean_rows: DataFrame) -> DataFrame:
     )
 
 
+def identity_issues(clean_rows: DataFrame) -> DataFrame:
+    """Names where identity by name looks wrong: ``issue``, ``normalized_name`` and ``variants``.
+
+    ``shared_name`` is a name whose rows have several blood types, as if it were several people's.  ``split_name`` is
+    one of several names that differ in white space alone, as if one person had them all.  ``variants`` counts
+    the blood types, or the names.  A name can have both issues.
+
+    Rows are made distinct first, so that a frequent patient costs no more than a rare one.
+    """
+    names = clean_rows.select(normalize_name(F.col("name")).alias(NORMALIZED_NAME), "blood_type").distinct()
+    per_name = names.groupBy(NORMALIZED_NAME).agg(F.count("blood_type").alias("blood_types"))
+    alike = Window.partitionBy(fold_spaces(F.col(NORMALIZED_NAME)))
+    counted = per_name.withColumn("names", F.count("*").over(alike))
+    issue = lambda name, variants: F.struct(F.lit(name).alias("issue"), F.col(variants).alias("variants"))
+    found = counted.select(NORMALIZED_NAME, F.explode(F.array(issue("shared_name", "blood_types"), issue("split_name", "names"))).alias("found"))
+    return found.where("found.variants >= 2").select("found.issue", NORMALIZED_NAME, "found.variants")
+
+
 def approx_distinct(clean_rows: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """HyperLogLog estimates of distinct patients, hospitals and doctors.
 

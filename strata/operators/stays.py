@@ -1,4 +1,4 @@
-"""Hospital stays: length of stay and readmissions."""
+"""Hospital stays: length of stay, readmissions and beds taken."""
 
 from __future__ import annotations
 
@@ -55,3 +55,25 @@ def readmissions(clean_rows: DataFrame, within_days: int = READMISSION_DAYS) ->
         )
         .filter(F.col("readmissions") > 0)
     )
+
+
+def peak_occupancy(clean_rows: DataFrame) -> DataFrame:
+    """Per hospital: most beds taken on one day, the first such day, and beds taken over all days.
+
+    A stay takes a bed from admission to discharge, both days included.  Stays with a
+    discharge before admission take none.
+
+    Stays aren't spread over their days: each adds a bed on its first day and frees it on the day after its
+    last.  These changes are summed per hospital and day before the shuffle, and a running sum over the
+    days, as few as the calendar has, gives the beds taken.
+    """
+    stays = clean_rows.where(F.col("discharge_date") >= F.col("admission_date")).select("hospital", "admission_date", "discharge_date")
+    taken = F.struct(F.col("admission_date").alias("day"), F.lit(1).alias("beds"), (stay_days() + 1).cast("long").alias("bed_days"))
+    freed = F.struct(F.date_add("discharge_date", 1).alias("day"), F.lit(-1).alias("beds"), F.lit(0).cast("long").alias("bed_days"))
+    changes = stays.select("hospital", F.explode(F.array(taken, freed)).alias("change"))
+    per_day = changes.groupBy("hospital", "change.day").agg(F.sum("change.beds").alias("change"), F.sum("change.bed_days").alias("bed_days"))
+    so_far = Window.partitionBy("hospital").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beds = per_day.withColumn("beds", F.sum("change").over(so_far))
+    fullest = F.min(F.struct((-F.col("beds")).alias("free"), "day"))
+    found = beds.groupBy("hospital").agg(fullest.alias("peak"), F.sum("bed_days").alias("bed_days"))
+    return found.select("hospital", (-F.col("peak.free")).alias("peak_beds"), F.col("peak.day").alias("peak_day"), "bed_days")

@@ -9,6 +9,7 @@ from strata.operators.marts import most_first
 from strata.plans.sqlparts import (
     ATTRS,
     COMPLETE_PREDICATE,
+    NORMALIZED,
     cleaning_ctes,
     exact_mean_double,
     sql_date,
@@ -140,6 +141,11 @@ def repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_first(quality.repeated_names(clean_rows(spark, data_dir)), "count", "normalized_name")
 
 
+def patient_identity_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that seem to belong to several people, or of which one person seems to have several."""
+    return quality.identity_issues(clean_rows(spark, data_dir))
+
+
 def name_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized names spelled in more than one raw way."""
     return quality.spelling_variants(clean_rows(spark, data_dir))
@@ -202,6 +208,14 @@ SELECT * FROM (
 REPEATED_NAMES_SQL = f"""WITH {_CLEANING}
 SELECT lower(trim(name, ' ')) AS normalized_name, count(*) AS count FROM clean GROUP BY 1 HAVING count(*) > 1"""
 
+PATIENT_IDENTITY_REVIEW_SQL = f"""WITH {cleaning_ctes()},
+names AS (SELECT {NORMALIZED} AS normalized_name, count(DISTINCT blood_type) AS blood_types FROM clean GROUP BY 1),
+alike AS (
+  SELECT *, count(*) OVER (PARTITION BY trim(regexp_replace(normalized_name, '[\\t-\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g'), ' ')) AS names
+  FROM names)
+SELECT 'shared_name' AS issue, normalized_name, blood_types AS variants FROM alike WHERE blood_types >= 2
+UNION ALL SELECT 'split_name', normalized_name, names FROM alike WHERE names >= 2"""
+
 NAME_SPELLING_VARIANTS_SQL = f"""WITH {_CLEANING}
 SELECT lower(trim(name, ' ')) AS normalized_name, count(DISTINCT name) AS spellings, count(*) AS rows
 FROM clean GROUP BY 1 HAVING count(DISTINCT name) >= 2"""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import history as H
 from strata.operators import marts as M
+from strata.operators import privacy, series
 from strata.plans.cleaning import clean_rows
 from strata.plans.history import change_batches, stored_history
 from strata.operators.history import latest_rows_by_name
-from strata.plans.sqlparts import ATTRS, CURRENT_CTE, LATEST_ORDER, cleaning_ctes, merge_ctes, summary_sql
+from strata.plans.sqlparts import ATTRS, CURRENT_CTE, LATEST_ORDER, cleaning_ctes, exact_money, merge_ctes, rounded_mean, rounded_total, summary_sql
 from strata.session import run_folder
-from strata.sources.layers import publish
+from strata.sources.layers import publish, store_in_new_run
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,16 @@ def admission_type_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.most_first(M.admission_type_analytics(current_rows(spark, data_dir)), "total_patients", "admission_type")
 
 
+def month_end_summary_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and billing per condition, insurer and admission type at every month-end of the history."""
+    return series.month_end_summaries(stored_history(spark, data_dir))
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current patients for research: no identifying columns, and nobody whose traits are rare; stored apart."""
+    return store_in_new_run(privacy.deidentify(current_rows(spark, data_dir)), "research", "current_patients")
+
+
 def hospital_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals densely ranked by current patients, every hospital kept."""
     return M.in_order(M.hospital_ranking(M.hospital_analytics(current_rows(spark, data_dir))), "hospital_rank", "hospital")
@@ -171,3 +182,29 @@ merged_current AS (SELECT * FROM m_out WHERE is_current)""",
         True,
     )
 )
+
+MONTH_END_SUMMARY_SERIES_SQL = f"""WITH bounds AS (
+  SELECT date_trunc('month', min(effective_start_date)) AS a, date_trunc('month', max(effective_start_date)) AS b FROM patient_history),
+dates AS (SELECT last_day(unnest(generate_series(a, b, INTERVAL 1 MONTH))::DATE) AS snapshot_date FROM bounds),
+rows AS (SELECT * FROM dates JOIN patient_history ON snapshot_date BETWEEN effective_start_date AND effective_end_date),
+long AS (
+  SELECT snapshot_date, 'medical_condition' AS dimension, medical_condition AS group_value, billing_amount FROM rows
+  UNION ALL SELECT snapshot_date, 'insurance_provider', insurance_provider, billing_amount FROM rows
+  UNION ALL SELECT snapshot_date, 'admission_type', admission_type, billing_amount FROM rows),
+g AS (
+  SELECT snapshot_date, dimension, group_value, count(*) AS n, sum({exact_money('billing_amount')}) AS s,
+    count({exact_money('billing_amount')}) AS bills FROM long GROUP BY ALL)
+SELECT snapshot_date, dimension, group_value, n AS total_patients, {rounded_total('s')} AS total_billing,
+  {rounded_mean('s', 'bills')} AS average_billing FROM g"""
+
+DEIDENTIFIED_EXTRACT_SQL = f"""WITH {CURRENT_CTE},
+traits AS (
+  SELECT *, CASE WHEN age >= 90 THEN 90 ELSE CAST(floor(age / 10) * 10 AS INTEGER) END AS age_decade,
+    CAST(year(admission_date) AS INTEGER) AS admission_year FROM cur),
+shared AS (
+  SELECT gender, blood_type, age_decade, admission_year FROM traits GROUP BY ALL HAVING count(DISTINCT patient_key) >= 5)
+SELECT t.gender, t.blood_type, t.age_decade, t.admission_year, medical_condition, insurance_provider, admission_type,
+  medication, test_results
+FROM traits t WHERE EXISTS (
+  SELECT 1 FROM shared s WHERE s.gender IS NOT DISTINCT FROM t.gender AND s.blood_type IS NOT DISTINCT FROM t.blood_type
+    AND s.age_decade IS NOT DISTINCT FROM t.age_decade AND s.admission_year IS NOT DISTINCT FROM t.admission_year)"""
