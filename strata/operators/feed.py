@@ -12,19 +12,25 @@ from strata.operators.history import latest_rows_by_name
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, RAW_COLUMNS, SOURCE_FILE, START
 
 
-def feed_changes(feed: DataFrame, key_map: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean a feed and turn each patient's latest admission into a change.
-
-    Returns the extended key map and the changes (key, attributes, start =
-    admission date).  Rows repeated within a landing file and redelivered
-    files are removed by the distinct over typed rows; new names get new keys
-    after the largest stored one.
-    """
+def clean_feed(feed: DataFrame) -> DataFrame:
+    """Clean admissions of a feed; rows repeated within a landing file and redelivered files count once."""
     once = feed.dropDuplicates([SOURCE_FILE, *RAW_COLUMNS]) if SOURCE_FILE in feed.columns else feed
-    clean = cleaning.clean(cleaning.type_admissions(once))
-    extended = K.extend_key_map(key_map, clean.select(normalize_name(F.col("name")).alias(NORMALIZED_NAME)))
+    return cleaning.clean(cleaning.type_admissions(once))
+
+
+def extended_keys(clean: DataFrame, key_map: DataFrame) -> DataFrame:
+    """The key map with new keys, after the largest stored one, for the names that it lacks."""
+    return K.extend_key_map(key_map, clean.select(normalize_name(F.col("name")).alias(NORMALIZED_NAME)))
+
+
+def latest_changes(clean: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each patient's latest clean admission as a change (key, attributes, start = admission date)."""
     latest = latest_rows_by_name(clean)
-    changes = latest.join(extended.select(NORMALIZED_NAME, KEY), NORMALIZED_NAME).select(
-        KEY, *ATTRIBUTES, F.col("admission_date").alias(START)
-    )
-    return extended, changes
+    return latest.join(keys.select(NORMALIZED_NAME, KEY), NORMALIZED_NAME).select(KEY, *ATTRIBUTES, F.col("admission_date").alias(START))
+
+
+def feed_changes(feed: DataFrame, key_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The key map extended with a feed's new names, and the changes that the feed brings."""
+    clean = clean_feed(feed)
+    extended = extended_keys(clean, key_map)
+    return extended, latest_changes(clean, extended)

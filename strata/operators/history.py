@@ -13,9 +13,11 @@ partial top-1 on each map task before the shuffle.
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -361,116 +363,63 @@ def _side_by_side(single_rows: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Replaying batches one after another
 
-_DATES = ("admission_date", "discharge_date", START, END)
-_EPOCH_DAY = "1970-01-01"
-
-
-def _epoch() -> Column:
-    return F.lit(_EPOCH_DAY).cast("date")
-
-
-def _replay_schema(df: DataFrame) -> str:
-    fields = []
-    for f in df.schema.fields:
-        if f.name in _DATES:
-            fields.append(f"{f.name} int")
-        else:
-            fields.append(f"{f.name} {f.dataType.simpleString()}")
-    return ", ".join(fields)
+_REPLAYED = (*HISTORY_COLUMNS, BATCH)
 
 
 def _replay_fold():
-    """Build the per-partition fold as a self-contained function.
-
-    Defined inside a factory so that it is shipped to the Python workers by
-    value, with its constants, and needs nothing but pandas there.
-    """
-    attrs = list(ATTRIBUTES)
-    key_col, batch_col, start_col, end_col, current_col = KEY, BATCH, START, END, CURRENT
-    open_day = (pd.Timestamp(OPEN_END).date() - pd.Timestamp("1970-01-01").date()).days
-
-    def same(a, b):
-        for c in attrs:
-            x, y = a[c], b[c]
-            if pd.isna(x) and pd.isna(y):
-                continue
-            if pd.isna(x) or pd.isna(y) or x != y:
-                return False
-        return True
-
-    def fold_key(rows):
-        """One key's rows: stored current versions (no batch) first, then
-        changes by batch and start.  Each batch is merged against the version
-        current when it starts: changes on or before that version's start are
-        stale, the others apply in start order unless equal to the version
-        before them."""
-        out = [r for r in rows if pd.isna(r[batch_col])]
-        latest = max(out, key=lambda r: r[start_col]) if out else None
-        threshold = latest[start_col] if latest is not None else None
-        current_batch = None
-        for rec in rows[len(out):]:
-            if rec[batch_col] != current_batch:
-                current_batch = rec[batch_col]
-                threshold = latest[start_col] if latest is not None else None
-            if threshold is not None and rec[start_col] <= threshold:
-                continue
-            if latest is not None and same(rec, latest):
-                continue
-            if latest is not None:
-                latest[end_col] = rec[start_col] - 1
-                latest[current_col] = False
-            rec[end_col] = open_day
-            rec[current_col] = True
-            out.append(rec)
-            latest = rec
-        return out
-
-    def fold(batches):
-        """Rows arrive clustered by key and sorted; a key may span Arrow batches."""
-        columns = None
-        pending, pending_key, done = [], None, []
-        for pdf in batches:
-            columns = list(pdf.columns)
-            for rec in pdf.to_dict("records"):
-                if pending and rec[key_col] != pending_key:
-                    done.extend(fold_key(pending))
-                    pending = []
-                pending_key = rec[key_col]
-                pending.append(rec)
-            if len(done) >= 10000:
-                yield pd.DataFrame(done, columns=columns)
-                done = []
-        if pending:
-            done.extend(fold_key(pending))
-        if done:
-            yield pd.DataFrame(done, columns=columns)
+    """Build the per-partition fold as a self-contained function, shipped to the workers by value."""
+    key, batch, start, end, is_current = (_REPLAYED.index(c) for c in (KEY, BATCH, START, END, CURRENT))
+    attributes = [_REPLAYED.index(c) for c in ATTRIBUTES]
+    open_end, names = datetime.date.fromisoformat(OPEN_END), list(_REPLAYED)
+
+    def same(a: list, b: list) -> bool:
+        # NaN is the only value that differs from itself, and equals NaN here.
+        return all(a[c] == b[c] or (a[c] != a[c] and b[c] != b[c]) for c in attributes)
+
+    def fold(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge the sorted changes of each key one by one, holding nothing but the key's open version.
+
+        A key's rows are its current versions (without a batch), then changes by batch and start.  Changes that start
+        on or before the version current at the beginning of their batch are stale; the others apply unless
+        equal to the version before them.
+        """
+        latest, own_batch, stale_until, schema = None, None, None, None
+        for table in tables:
+            schema, done = table.schema, []
+            for row in map(list, zip(*(column.to_pylist() for column in table.columns))):
+                if latest is None or row[key] != latest[key]:
+                    if latest is not None:
+                        done.append(latest)
+                    latest, own_batch, stale_until = row, row[batch], None
+                elif row[batch] is None:
+                    earlier, latest = sorted((latest, row), key=lambda r: r[start])
+                    done.append(earlier)
+                    continue
+                else:
+                    if row[batch] != own_batch:
+                        own_batch, stale_until = row[batch], latest[start]
+                    if (stale_until is not None and row[start] <= stale_until) or same(row, latest):
+                        continue
+                    latest[end], latest[is_current] = row[start] - datetime.timedelta(1), False
+                    done.append(latest)
+                    latest = row
+                if row[batch] is not None:
+                    row[end], row[is_current] = open_end, True
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*done) if done else [()] * len(names), schema)], names)
+        if latest is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(latest, schema)], names)
 
     return fold
 
 
-def _to_fold(column: str) -> Column:
-    """Dates as days; the bill as text, since pandas doesn't tell NaN from NULL in numbers."""
-    value = F.col(column)
-    if column in _DATES:
-        return F.datediff(value, _epoch())
-    return (value + F.lit(0.0)).cast("string") if column == "billing_amount" else value
-
-
-def _from_fold(column: str) -> Column:
-    value = F.col(column)
-    if column in _DATES:
-        return F.date_add(_epoch(), value)
-    return value.cast("double") if column == "billing_amount" else value
-
-
 def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge each ``batch_id`` alone, in ascending order, into the history left by the previous.
 
     The batches of one key depend on each other, but keys are independent, so
     the replay is one key-partitioned pass instead of one merge job per batch:
     changes are reduced to one per (key, batch, start) before the shuffle;
-    current rows of keys without changes pass through untouched ; the touched rows, clustered by key and
-    sorted by batch and start, are folded in one streaming pass per partition.
+    current rows of keys without changes pass through untouched; the touched rows, clustered by key and
+    sorted by batch and start, are folded in one streaming pass per partition, which holds one version at a time.
     """
     winners = _tie_winners(changes.select(KEY, *ATTRIBUTES, START, BATCH), [KEY, BATCH, START]).drop(_TIE)
     incoming = winners.select(
@@ -480,12 +429,7 @@ def replay_batches(history: DataFrame, changes: DataFrame) -> DataFrame:
     touched_current, untouched = split_current(history, changes)
     # Every key here has changes: cluster by key and sort for the fold.
     existing = touched_current.select(*HISTORY_COLUMNS, F.lit(None).cast("long").alias(BATCH))
-    clustered = existing.unionByName(incoming).repartition(KEY)
-    columns = [*HISTORY_COLUMNS, BATCH]
-    touched = clustered.select(
-        *[_to_fold(c).alias(c) for c in columns]
-    ).sortWithinPartitions(F.col(KEY), *order)
-    folded = touched.mapInPandas(_replay_fold(), _replay_schema(touched))
-    folded = folded.select(*[_from_fold(c).alias(c) for c in HISTORY_COLUMNS])
+    clustered = existing.unionByName(incoming).select(*_REPLAYED).repartition(KEY).sortWithinPartitions(F.col(KEY), *order)
+    folded = clustered.mapInArrow(_replay_fold(), clustered.schema).select(*HISTORY_COLUMNS)
     expired = history.filter(~F.col(CURRENT)).select(*HISTORY_COLUMNS)
     return expired.unionByName(untouched.select(*HISTORY_COLUMNS)).unionByName(folded)

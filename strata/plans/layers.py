@@ -11,6 +11,8 @@ stopped and produces the same tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from strata.operators import cleaning, quality
 from strata.operators import history as H
 from strata.operators import keys as K
 from strata.operators import marts as M
-from strata.operators.feed import feed_changes
+from strata.operators.feed import clean_feed, extended_keys, latest_changes
 from strata.operators.history import latest_rows_by_name
 from strata.plans.history import SCD2_INITIAL_LOAD_SQL, SCD2_MERGE_SQL
 from strata.plans.sqlparts import ATTRS, LATEST_ORDER, cleaning_ctes, merge_ctes
@@ -54,14 +56,21 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _same_input(spark: SparkSession, rows: DataFrame, path: str) -> None:
+def _same_inputs(inputs: dict[str, DataFrame], path: str) -> None:
     """Note which rows a run's stages are made from; fail if they were made from others."""
-    digest = F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")), F.lit(0)).cast("string")
-    found = rows.agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest"))
+    noted = []
+    for name, rows in inputs.items():
+        digest = F.coalesce(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")), F.lit(0)).cast("string")
+        noted.append(rows.agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest")).select(F.lit(name).alias("input"), "rows", "digest"))
+    found = reduce(DataFrame.unionByName, noted)
+    spark = found.sparkSession
     if not layer_complete(spark, path):
         write_layer(found, path)
-    elif spark.read.parquet(path).first() != found.first():
-        raise ValueError(f"{path} is of another input: choose a new output folder")
+        return
+    before, now = ({row["input"]: row for row in table.collect()} for table in (spark.read.parquet(path), found))
+    other = [name for name in {**before, **now} if before.get(name) != now.get(name)]
+    if other:
+        raise ValueError(f"{path} is of another input ({', '.join(other)}): choose a new output folder")
 
 
 def bronze(spark: SparkSession, csv_path: str, out_root: str, multiline: bool = False) -> DataFrame:
@@ -155,24 +164,25 @@ def incremental_load(
     """Load later raw file drops into the history; resumable and idempotent.
 
     Stages (each stored under ``out_root`` and skipped when already committed):
-    the extended key map, the feed's changes, the merged history with its
+    the feed's clean rows, the extended key map, the feed's changes, the merged history with its
     rejects, and finally the ledger of applied rows.  Rows listed in
     ``applied_files`` (a previous run's ledger) are not applied again; rows that
     came late for a file are new.  The new ledger has the earlier entries too.
-    Fails when ``out_root`` holds the stages of another feed.
+    Fails when ``out_root`` holds the stages of another feed, key map, history or ledger.
     """
     row = [SOURCE_FILE, F.xxhash64(*RAW_COLUMNS).alias(ROW_DIGEST), F.md5(F.to_json(F.struct(*RAW_COLUMNS))).alias(ROW_TEXT_DIGEST)]
     keys = [SOURCE_FILE, ROW_DIGEST, ROW_TEXT_DIGEST]
-    _same_input(spark, feed.select(*row), _path(out_root, "stage", "input"))
+    inputs = {"feed": feed.select(*row), "key map": key_map, "history": history}
+    if applied_files is not None:
+        inputs["applied files"] = applied_files.select(*keys)
+    _same_inputs(inputs, _path(out_root, "stage", "inputs"))
     applied = feed.select(*row).distinct()
     if applied_files is not None:
         feed = feed.select("*", *row[1:]).join(applied_files.select(*keys), keys, "left_anti").drop(*keys[1:])
         applied = applied.unionByName(applied_files.select(*keys)).distinct()
-    extended, changes = feed_changes(feed, key_map)
-    stored_map = _stage(spark, _path(out_root, KEY_MAP), lambda: extended)
-    stored_changes = _stage(
-        spark, _path(out_root, "stage", "feed_changes"), lambda: feed_changes(feed, stored_map.drop("is_new"))[1]
-    )
+    clean = _stage(spark, _path(out_root, "stage", "clean_feed"), lambda: clean_feed(feed))
+    stored_map = _stage(spark, _path(out_root, KEY_MAP), lambda: extended_keys(clean, key_map))
+    stored_changes = _stage(spark, _path(out_root, "stage", "feed_changes"), lambda: latest_changes(clean, stored_map))
     _stage(spark, _path(out_root, REJECTS), lambda: H.merge_rejects(history, stored_changes))
     merged = _stage(spark, _path(out_root, HISTORY), lambda: H.merge(history, stored_changes))
     _stage(spark, _path(out_root, "applied_files"), lambda: applied)

@@ -94,6 +94,19 @@ def test_late_rows_of_an_applied_file_are_loaded(spark, tmp_path):
         run([late], "1", keys, history, None)
 
 
+def test_an_output_folder_serves_one_set_of_inputs(spark, tmp_path):
+    """Another history, key map or ledger with an old output folder is refused, instead of returning the old result."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    keys, history = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("patient_key_map", "patient_history"))
+    rows, out = feed(spark, [feed_row("Ann Lee", "2024-01-05")]), str(tmp_path / "out")
+    loaded = layers.incremental_load(spark, rows, keys, history, out).count()
+    assert layers.incremental_load(spark, rows, keys, history, out).count() == loaded
+    ledger = spark.read.parquet(f"{out}/applied_files")
+    for inputs, name in (((keys, history.limit(0)), "history"), ((keys.limit(3), history), "key map"), ((keys, history, ledger), "applied files")):
+        with pytest.raises(ValueError, match=name):
+            layers.incremental_load(spark, rows, *inputs[:2], out, *inputs[2:])
+
+
 def test_one_frequent_key_is_counted_before_it_meets_others(spark, tmp_path):
     """Half of the changes are of one key and start: its window gets the winner alone."""
     from strata.operators import history as H
