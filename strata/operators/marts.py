@@ -108,9 +108,12 @@ def hospital_ranking(hospitals: DataFrame) -> DataFrame:
     )
 
 
-def gold_tables(current_rows: DataFrame) -> dict[str, DataFrame]:
-    """The seven published tables, by their stored names."""
-    hospitals = hospital_analytics(current_rows)
+def gold_tables(current_rows: DataFrame, hospitals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The seven published tables, by their stored names.
+
+    The ranking needs the hospital summary more than once: pass a stored one to aggregate only once.
+    """
+    hospitals = hospital_analytics(current_rows) if hospitals is None else hospitals
     tables = {
         "patient_summary": patient_summary(current_rows),
         "hospital_analytics": hospitals,

@@ -12,7 +12,7 @@ from strata.plans.history import change_batches, stored_history
 from strata.operators.history import latest_rows_by_name
 from strata.plans.sqlparts import ATTRS, CURRENT_CTE, LATEST_ORDER, cleaning_ctes, exact_money, merge_ctes, rounded_mean, rounded_total, summary_sql
 from strata.session import run_folder
-from strata.sources.layers import publish, store_in_new_run
+from strata.sources.layers import publish, store_in_new_run, write_layer
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +64,14 @@ def deidentified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_in_new_run(privacy.deidentify(current_rows(spark, data_dir)), "research", "current_patients")
 
 
+def stored_hospitals(current: DataFrame) -> DataFrame:
+    """The hospital summary, aggregated once for a ranking, which reads it twice."""
+    return store_in_new_run(M.hospital_analytics(current), "hospitals", "hospital_analytics")
+
+
 def hospital_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals densely ranked by current patients, every hospital kept."""
-    return M.in_order(M.hospital_ranking(M.hospital_analytics(current_rows(spark, data_dir))), "hospital_rank", "hospital")
+    return M.in_order(M.hospital_ranking(stored_hospitals(current_rows(spark, data_dir))), "hospital_rank", "hospital")
 
 
 def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +92,14 @@ def raw_condition_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_merge_hospital_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital ranking over the current rows after merging all change batches."""
     merged = H.merge(stored_history(spark, data_dir), change_batches(spark, data_dir))
-    return M.hospital_ranking(M.hospital_analytics(H.current(merged)))
+    return M.hospital_ranking(stored_hospitals(H.current(merged)))
 
 
 def publish_gold(current: DataFrame, root: str) -> DataFrame:
-    """Write the seven summary tables under ``root`` and count what was stored."""
-    return publish(M.gold_tables(current), root)
+    """Write the seven summary tables under ``root`` and count what was stored; the ranking reads the stored hospitals."""
+    name = "hospital_analytics"
+    path = write_layer(M.hospital_analytics(current), f"{root.rstrip('/')}/{name}")
+    return publish(M.gold_tables(current, current.sparkSession.read.parquet(path)), root, stored={name})
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 from strata.operators import cleaning, quality
 from strata.operators import history as H
 from strata.operators import keys as K
-from strata.operators import marts as M
 from strata.operators.feed import clean_feed, extended_keys, latest_changes
 from strata.operators.history import latest_rows_by_name
+from strata.plans.gold import publish_gold
 from strata.plans.history import SCD2_INITIAL_LOAD_SQL, SCD2_MERGE_SQL
 from strata.plans.sqlparts import ATTRS, LATEST_ORDER, cleaning_ctes, merge_ctes
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, RAW_COLUMNS, SOURCE_FILE
 from strata.session import run_folder
 from strata.sources.csvfiles import read_raw_csv
-from strata.sources.layers import layer_complete, publish, write_layer, write_layers
+from strata.sources.layers import layer_complete, write_layer, write_layers
 from strata.sources.tables import read_table
 
 RAW_LAYER = "raw_admissions"
@@ -128,7 +128,7 @@ def silver_merge(spark: SparkSession, history: DataFrame, changes: DataFrame, ou
 
 def gold(spark: SparkSession, history: DataFrame, out_root: str) -> DataFrame:
     """Publish the seven summary tables from the current rows; count what was stored."""
-    return publish(M.gold_tables(H.current(history)), _path(out_root, "gold"))
+    return publish_gold(H.current(history), _path(out_root, "gold"))
 
 
 def full_refresh(spark: SparkSession, csv_path: str, out_root: str, multiline: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,15 +99,15 @@ def stored_row_count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def publish(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Overwrite each table under ``root/<name>`` and count what was stored.
+def publish(tables: Mapping[str, DataFrame], root: str, stored: Collection[str] = ()) -> DataFrame:
+    """Overwrite each table under ``root/<name>``, but for those ``stored`` there already, and count what is there.
 
     Returns one row per table, ``table_name`` and ``row_count``, counted by
     reading the stored table back rather than trusting the DataFrame.
     """
     spark = next(iter(tables.values())).sparkSession
     paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
-    write_layers({paths[name]: df for name, df in tables.items()})
+    write_layers({paths[name]: df for name, df in tables.items() if name not in stored})
     counts = []
     for name, path in paths.items():
         counts.append(

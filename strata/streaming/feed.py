@@ -10,7 +10,7 @@ stopped without losing or repeating rows:
 * :func:`start_funnel`   running cleaning-funnel counts (raw rows per
   micro-batch, and the distinct typed rows with their flags);
 * :func:`start_history_upsert`  each micro-batch merged into the Type 2
-  history, which is kept as numbered versions.
+  history, of which only current versions are written again.
 
 No watermark is used: lateness never drops a row, and deduplication spans
 the whole stream.  Use a state store that spills to disk (RocksDB) when the
@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import cleaning
 from strata.operators import history as H
-from strata.operators.feed import feed_changes
-from strata.schema import ARRIVED_AT, ATTRIBUTES, RAW_COLUMNS, SOURCE_FILE
+from strata.operators.feed import clean_feed, extended_keys, latest_changes
+from strata.schema import ARRIVED_AT, ATTRIBUTES, CURRENT, HISTORY_COLUMNS, KEY, NORMALIZED_NAME, RAW_COLUMNS, SOURCE_FILE
 from strata.sources.layers import layer_complete, write_layer
 
 FEED_SCHEMA = T.StructType(
@@ -129,29 +129,39 @@ def running_funnel(spark: SparkSession, sink_root: str) -> DataFrame:
 
 # History upsert ------------------------------------------------------------
 
+_HISTORY, _NEW_KEYS, _BATCH = "patient_history", "new_keys", "v"
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed micro-batches, in order."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{_HISTORY}")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            found.append(int(name[2:]))
-    return sorted(found)
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Number of the newest committed history version (optionally older than ``before``)."""
-    done = [
-        v
-        for v in _versions(spark, root)
-        if (before is None or v < before) and layer_complete(spark, f"{root}/v={v}/patient_history")
-    ]
-    return done[-1] if done else None
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    numbers = [int(name[2:]) for name in names if name.startswith(f"{_BATCH}=") and name[2:].isdigit()]
+    return sorted(n for n in numbers if layer_complete(spark, f"{root}/{_HISTORY}/{_BATCH}={n}"))
+
+
+def _history(spark: SparkSession, root: str, history_path: str, before: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Current and expired versions after the last micro-batch (of those numbered below ``before``)."""
+    stored = spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    done = [n for n in _batches(spark, root) if before is None or n < before]
+    if not done:
+        return H.current(stored), stored.where(~F.col(CURRENT))
+    # Versions are laid out by micro-batch and by being current, so other folders aren't read.
+    written = spark.read.schema(T.StructType([*stored.schema, T.StructField(_BATCH, T.IntegerType())])).parquet(f"{root}/{_HISTORY}")
+    rows = lambda condition: written.where(condition).select(*HISTORY_COLUMNS)
+    latest = rows(F.col(CURRENT) & (F.col(_BATCH) == done[-1]))
+    return latest, stored.where(~F.col(CURRENT)).union(rows(~F.col(CURRENT) & (F.col(_BATCH) <= done[-1])))
+
+
+def _keys(spark: SparkSession, root: str, key_map_path: str, before: int) -> DataFrame:
+    """The stored key map, and the keys that micro-batches below ``before`` have added."""
+    stored = spark.read.parquet(key_map_path).select(NORMALIZED_NAME, KEY)
+    if not any(n < before for n in _batches(spark, root)):
+        return stored
+    added = spark.read.schema(f"{NORMALIZED_NAME} string, {KEY} string, {_BATCH} int").parquet(f"{root}/{_NEW_KEYS}")
+    return stored.union(added.where(F.col(_BATCH) < before).select(NORMALIZED_NAME, KEY))
 
 
 def start_history_upsert(
@@ -164,37 +174,34 @@ def start_history_upsert(
 ) -> StreamingQuery:
     """Merge each micro-batch of feed rows into the Type 2 history.
 
-    Version ``v=<batch>`` under ``root`` holds the key map and history after
-    that micro-batch; it is built from the newest committed version before it
-    (or from the stored inputs).  A replayed micro-batch rewrites its own
-    version from the same input, so restarts give the same history.
+    Under ``root`` every micro-batch adds the keys of new names, the versions that it
+    expired, and the current versions after it.  Expired versions never change again, so they are
+    written once, and a micro-batch reads and writes current versions only.  The stored inputs stay as they are.
+
+    A replayed micro-batch rewrites its own folders from what was there before it, so restarts give the same
+    history.  :func:`current_history` puts the versions together.
     """
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        # The micro-batch is read twice (new names, then changes); keep it once.
-        batch = batch.persist()
+        # New names and changes are both taken from the clean rows; keep them once.
+        clean = clean_feed(batch).persist()
         try:
-            previous = latest_version(spark, root, before=epoch_id)
-            if previous is None:
-                history = spark.read.parquet(history_path)
-                key_map = spark.read.parquet(key_map_path)
-            else:
-                history = spark.read.parquet(f"{root}/v={previous}/patient_history")
-                key_map = spark.read.parquet(f"{root}/v={previous}/patient_key_map")
-            extended, _ = feed_changes(batch, key_map.select("normalized_name", "patient_key"))
-            target = f"{root}/v={epoch_id}"
-            write_layer(extended.select("normalized_name", "patient_key"), f"{target}/patient_key_map")
-            stored_map = spark.read.parquet(f"{target}/patient_key_map")
-            _, changes = feed_changes(batch, stored_map)
-            write_layer(H.merge(history, changes), f"{target}/patient_history")
+            keys = _keys(spark, root, key_map_path, epoch_id)
+            added = f"{root}/{_NEW_KEYS}/{_BATCH}={epoch_id}"
+            write_layer(extended_keys(clean, keys).where("is_new").select(NORMALIZED_NAME, KEY), added)
+            changes = latest_changes(clean, keys.union(spark.read.parquet(added)))
+            open_versions, _ = _history(spark, root, history_path, epoch_id)
+            merged = H.merge(open_versions, changes)
+            # The folder's own commit marks the micro-batch as done.
+            merged.write.mode("overwrite").partitionBy(CURRENT).parquet(f"{root}/{_HISTORY}/{_BATCH}={epoch_id}")
         finally:
-            batch.unpersist()
+            clean.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     return _trigger(writer, available_now).start()
 
 
 def current_history(spark: SparkSession, root: str, history_path: str) -> DataFrame:
-    """The newest committed history version (the stored input if none yet)."""
-    v = latest_version(spark, root)
-    return spark.read.parquet(history_path if v is None else f"{root}/v={v}/patient_history")
+    """The whole history after the newest committed micro-batch (the stored input if there is none yet)."""
+    latest, expired = _history(spark, root, history_path)
+    return latest.union(expired)

@@ -71,6 +71,24 @@ def test_history_upsert_keeps_type2_rules(spark, feed, tmp_path):
     assert history.count() > spark.read.parquet(hist_path).count()
 
 
+def test_upsert_equals_merging_file_after_file(spark, feed, tmp_path):
+    root, folder = str(tmp_path), data_dir("odd")
+    hist_path, map_path = f"{folder}/patient_history.parquet", f"{folder}/patient_key_map.parquet"
+    expected, keys = spark.read.parquet(hist_path), spark.read.parquet(map_path)
+    for number in range(3):
+        landed = feed.where(F.crc32(F.col("source_file").cast("binary")) % 3 == number)
+        landed.coalesce(1).write.parquet(f"{root}/landing/{number}")
+        # Every run is a restart of the same query.
+        S.start_history_upsert(S.read_feed(spark, f"{root}/landing/*"), f"{root}/out", f"{root}/ckpt", hist_path, map_path).awaitTermination()
+        keys, changes = feed_changes(landed, keys)
+        expected, keys = H.merge(expected, changes).checkpoint(), keys.drop("is_new").checkpoint()
+    assert spark_rows(S.current_history(spark, f"{root}/out", hist_path)) == spark_rows(expected)
+    # Expired versions are written once, by the micro-batch that ends them.
+    written = spark.read.parquet(f"{root}/out/patient_history").where("NOT is_current").select("patient_key", "effective_start_date")
+    stored = spark.read.parquet(hist_path).where("NOT is_current").select(written.columns)
+    assert written.count() == written.distinct().count() > 0 == written.intersect(stored).count()
+
+
 def test_incremental_load_resumes_to_the_same_history(spark, tmp_path):
     d = data_dir("odd")
     feed = spark.read.parquet(f"{d}/admission_feed.parquet")
