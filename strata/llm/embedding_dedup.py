@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import components
 from strata.llm.runs import within_keys
-from strata.llm.vectors import cosines, matrix, unit, usable
+from strata.llm.vectors import by_length, cosines, is_usable, matrix, unit
 from strata.session import materialize
 
 MIN_COSINE = 0.98
@@ -67,21 +67,27 @@ def groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding
 
     Rows with the same label whose vectors have at least the least cosine are
     linked; ``component`` is the smallest id that links reach.  Rows without a label
-    or a usable vector have no links.  Equal vectors of a label are compared once.
-    Ids are whole numbers that don't repeat.
+    or a usable vector have no links, and vectors of different lengths none with each other.
+    Equal vectors of a label are compared once.  Ids are whole numbers; rows that repeat one stay as many
+    as they are, and count as links of each other where their vectors do.
     """
-    named = rows.select(F.col(id_col).alias("id"), F.xxhash64(label_col).alias("group"), F.col(vector_col).alias("vector"), F.col(label_col).isNotNull().alias("labelled"))
-    compared = usable(named.where("labelled").drop("labelled"), "vector")
+    comparable = F.col(label_col).isNotNull() & is_usable(F.col(vector_col))
+    named = rows.select(F.col(id_col).alias("id"), F.xxhash64(label_col, F.size(vector_col)).alias("group"), F.col(vector_col).alias("vector"), comparable.alias("comparable"))
+    compared = named.where("comparable").drop("comparable")
     distinct = materialize(compared.groupBy("group", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for b in batches if b.num_rows):
+        for batch in (part for b in batches for part in by_length(b)):
             keys = _buckets(matrix(batch.column("vector")), batch.column("group").to_numpy())
             for table in range(TABLES):
                 yield batch.append_column("key", pa.array(keys[:, table]))
 
     indexed = distinct.mapInArrow(index, f"group long, vector {distinct.schema['vector'].dataType.simpleString()}, node long, copies long, key long")
-    pairs = within_keys(indexed, lambda table: _close_pairs(table, min_cosine), "a long, a_copies long, b long, b_copies long", BLOCK_ROWS)
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        return pa.concat_batches([_close_pairs(part, min_cosine) for part in by_length(table)])
+
+    pairs = within_keys(indexed, compare, "a long, a_copies long, b long, b_copies long", BLOCK_ROWS)
     low, high = (F.when(F.expr("(a < b)") == lower, F.struct(F.col("a").alias("node"), F.col("a_copies").alias("copies"))).otherwise(F.struct(F.col("b").alias("node"), F.col("b_copies").alias("copies"))) for lower in (True, False))
     pairs = materialize(pairs.select(low.alias("low"), high.alias("high")).distinct())
 
@@ -91,4 +97,5 @@ def groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding
     nodes = distinct.join(linked, "node", "left").join(reached, "node", "left")
     nodes = nodes.select("group", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component"))
     found = compared.join(nodes, ["group", "vector"]).select("id", "n_links", "component")
-    return named.select("id").join(found, "id", "left").select("id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    alone = named.where("NOT comparable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return found.unionAll(alone)

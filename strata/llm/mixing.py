@@ -4,12 +4,13 @@ Every source has a target in words.  If it is more than the source holds, all
 documents are first taken as often as fits: those copies are certain.  What is
 left is a sample of fixed size in words.  Each document gets random odds,
 divided by its odds of inclusion, and documents are taken in this order
-until the words are reached.
+until the words are reached.  Longer documents have better odds, as they have more to learn from.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -24,9 +25,6 @@ MOST_COPIES = 3
 WEIGHTS = (5, 2, 1)
 # Steps in which the order of a source's documents is cut to find where the sample ends.
 STEPS = 65_536
-# Documents from that step on that are tried, in order, to fill the rest of the target.
-# If one step holds more, the sample ends early by less than that step's words.
-FILLERS = 1_000
 
 
 def targets(sources: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -54,7 +52,7 @@ def cyclic_weights(sources: DataFrame, weights: Sequence[float] = WEIGHTS) -> Da
 
 
 def _first_fits(frame: pd.DataFrame) -> pd.DataFrame:
-    """The documents, in order, that fit into what is left of the target, and one more if that is nearer."""
+    """The documents of one step, in order, that fit into what is left of the target."""
     frame = frame.sort_values(["order", "id", "digest"], ignore_index=True)
     left = frame["left"].iloc[0]
     taken = []
@@ -62,11 +60,43 @@ def _first_fits(frame: pd.DataFrame) -> pd.DataFrame:
         taken.append(words <= left)
         left -= words * taken[-1]
     frame["taken"] = taken
-    # One more, if the target is then missed by less.
-    missed = frame.loc[~frame["taken"], "words"]
-    if len(missed) and missed.min() < 2 * left:
-        frame.loc[missed.idxmin(), "taken"] = True
-    return frame.loc[frame["taken"], ["source", "id", "digest"]]
+    return frame.loc[frame["taken"], ["source", "id", "digest", "words"]]
+
+
+def _own_source() -> Column:
+    return F.col("source").eqNullSafe(F.col("of"))
+
+
+def _sample(ranked: DataFrame) -> DataFrame:
+    """The documents to take once more than is certain: ``source``, ``id``, ``digest`` and ``words``.
+
+    ``ranked`` has documents with words in ``step``s of their order, and the words ``left`` of the source's target.
+
+    In each round whole steps are taken up to the one that exceeds what is left, and of that one the
+    documents that fit.  Then the round is repeated beyond it, without the documents that are longer than what is left
+    now, until none is left that fits.  Little is left after the first round, so that few follow.
+    """
+    taken, open_sources = [], ranked.select("source", "left").distinct().select(F.col("source").alias("of"), F.lit(-1).cast("long").alias("after"), F.col("left").alias("rest"))
+    columns = ["source", "id", "digest", "words"]
+    while True:
+        open_sources = materialize(open_sources)
+        fitting = ranked.join(open_sources, _own_source()).where("step > after AND words <= rest")
+        steps = fitting.groupBy("source", "step", "rest").agg(F.sum("words").alias("words"))
+        so_far = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
+        ends = steps.withColumn("so_far", so_far).where("so_far > rest").groupBy(F.col("source").alias("end_of"))
+        ends = ends.agg(F.min_by(F.struct("step", (F.col("rest") - F.col("so_far") + F.col("words")).alias("left")), "step").alias("end"))
+        ends = materialize(ends)
+        placed = fitting.join(ends, F.col("source").eqNullSafe(F.col("end_of")), "left")
+        taken.append(placed.where("end IS NULL OR step < end.step").select(columns))
+        last = placed.where("step = end.step").select("source", "id", "digest", "order", "words", F.col("end.left").alias("left"))
+        last = materialize(last.groupBy("source").applyInPandas(_first_fits, last.select(columns).schema))
+        taken.append(last)
+        if ends.isEmpty():
+            break
+        filled = last.groupBy(F.col("source").alias("of")).agg(F.sum("words").alias("filled"))
+        rest = F.col("end.left") - F.coalesce("filled", F.lit(0))
+        open_sources = ends.join(filled, F.col("end_of").eqNullSafe(F.col("of")), "left").select(F.col("end_of").alias("of"), F.col("end.step").alias("after"), rest.alias("rest"))
+    return reduce(DataFrame.unionAll, taken)
 
 
 def copies(
@@ -85,48 +115,41 @@ def copies(
     ``repeats`` (equal rows), ``source_size``, ``target`` and ``copies``, with one row for
     each group of rows that share all of the first three; all of them are taken
     equally often.  ``preference`` multiplies a document's odds of inclusion,
-    above 0 and null for 1; without it all documents of a source have the same.
+    above 0 and null for 1; without it they grow with the logarithm of the document's words.
     The same documents and seed give the same mix.  Null texts have no words;
-    null sources are one source, with its own target.
+    null sources are one source, with its own target.  A source without words has a target of 0.
     """
-    liking = F.coalesce(preference if preference is not None else F.lit(1.0), F.lit(1.0)).cast("double")
+    liking = F.coalesce(preference, F.lit(1.0)).cast("double") if preference is not None else F.lit(None).cast("double")
     rows = docs.select(
         F.col(source_col).alias("source"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), word_count(F.col(text_col)).alias("size"), liking.alias("liking")
-    )
+    ).withColumn("liking", F.coalesce("liking", F.log(F.col("size") + F.lit(2.0))))
     rows = materialize(rows.groupBy("source", "id", "digest", "size").agg(F.count("*").alias("repeats"), F.max("liking").alias("liking")))
     words = F.col("size") * F.col("repeats")
 
     sources = rows.groupBy("source").agg(F.sum(words).alias("source_size"))
     sources = targets(cyclic_weights(sources, weights), most_copies)
-    rate = F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0))
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sources = sources.withColumn("certain", F.floor(rate + 1e-12).cast("int")).withColumn("left", F.col("target") - F.col("certain") * F.col("source_size"))
     sources = materialize(sources.drop("weight").withColumnRenamed("source", "of"))
 
-    own_source = F.col("source").eqNullSafe(F.col("of"))
-    chance = F.greatest(F.least(F.col("left") / F.col("source_size"), F.lit(1 - 1e-12)), F.lit(1e-12))
+    chance = F.greatest(F.least(F.try_divide("left", "source_size"), F.lit(1 - 1e-12)), F.lit(1e-12))
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "digest"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     order = (luck / (1 - luck)) / (F.col("liking") * chance / (1 - chance))
     # The order runs from 0 without end, and the sample ends around 1: deal it to steps between 0 and 1.
     step = F.floor(STEPS * order / (1 + order))
-    ranked = rows.join(sources, own_source).withColumn("order", F.coalesce(order, F.lit(0.0))).withColumn("step", F.coalesce(step, F.lit(0)))
+    ranked = rows.join(sources, _own_source()).withColumn("order", F.coalesce(order, F.lit(0.0))).withColumn("step", F.coalesce(step, F.lit(0)))
     ranked = materialize(ranked.withColumn("words", words).drop("of", "liking"))
 
-    steps = ranked.where("left > 0").groupBy("source", "step", "left").agg(F.sum("words").alias("words"))
-    so_far = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
-    ends = steps.withColumn("so_far", so_far).where("so_far > left")
-    ends = ends.groupBy("source").agg(F.min_by(F.struct("step", (F.col("left") - F.col("so_far") + F.col("words")).alias("left")), "step").alias("end"))
-    ends = materialize(ends.select(F.col("source").alias("of"), F.col("end.step").alias("end"), F.col("end.left").alias("rest")))
-
-    placed = ranked.join(ends, own_source, "left").drop("of")
-    next_ones = Window.partitionBy("source").orderBy("order", "id", "digest")
-    tried = placed.where("step >= end AND words > 0").withColumn("place", F.row_number().over(next_ones)).where(F.col("place") <= FILLERS)
-    tried = tried.select("source", "id", "digest", "order", "words", F.col("rest").alias("left"))
-    fitting = tried.groupBy("source").applyInPandas(_first_fits, tried.select("source", "id", "digest").schema)
-    fitting = fitting.select(F.xxhash64("source", "id").alias("key"), *[F.col(c).alias(f"f_{c}") for c in fitting.columns])
-
+    sample = materialize(_sample(ranked.where("left > 0 AND words > 0").select("source", "id", "digest", "order", "step", "words", "left")))
+    # One more document where the target is then missed by less.
+    sampled = sample.groupBy(F.col("source").alias("of")).agg(F.sum("words").alias("sampled"))
+    keys = [F.xxhash64("source", "id").alias("key"), *[F.col(c).alias(f"f_{c}") for c in ("source", "id", "digest")]]
     same = (F.xxhash64("source", "id") == F.col("key")) & (F.col("digest") == F.col("f_digest")) & F.col("id").eqNullSafe(F.col("f_id")) & F.col("source").eqNullSafe(F.col("f_source"))
-    sampled = (F.col("left") > 0) & (F.col("end").isNull() | (F.col("step") < F.col("end"))) | F.col("key").isNotNull()
-    found = placed.join(fitting, same, "left").withColumn("copies", F.col("certain") + sampled.cast("int"))
+    others = ranked.where((F.col("certain") < most_copies) & (F.col("left") > 0) & (F.col("words") > 0)).join(sample.select(keys), same, "left_anti")
+    shortest = others.groupBy("source", "left").agg(F.min_by(F.struct("id", "digest", "words"), F.struct("words", "order", "id", "digest")).alias("next"))
+    missing = F.col("left") - F.coalesce("sampled", F.lit(0))
+    shortest = shortest.join(sampled, _own_source(), "left").where(F.col("next.words") < 2 * missing).select("source", "next.*")
+    found = ranked.join(sample.unionAll(shortest.select(sample.columns)).select(keys), same, "left").withColumn("copies", F.col("certain") + F.col("key").isNotNull().cast("int"))
     return found.select("source", "id", "digest", "size", "repeats", "source_size", "target", "copies")
 
 

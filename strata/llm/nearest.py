@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.runs import whole_runs
-from strata.llm.vectors import cosines, matrix, unit, usable
+from strata.llm.vectors import by_length, cosines, is_usable, matrix, unit
 from strata.session import materialize
 
 # Of 500 to 50,000 random vectors of 64 components these find 99% of the 5 nearest; random
@@ -84,40 +84,57 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_i
     """The ``k`` rows nearest to each query by cosine: ``query``, ``rank`` (from 1), ``id`` and ``score``.
 
     Both tables have whole-numbered ids and vectors; a row with a query's own id
-    isn't its neighbour.  Unusable vectors take no part.  Most, not all, of the true
-    nearest are found.  Ties go to the smaller id.  Of equal vectors only the k + 1 smallest ids can be
+    isn't its neighbour.  Unusable vectors take no part, and vectors of different lengths aren't compared.
+    Most, not all, of the true nearest are found, but always ``k`` or, if there are fewer rows, all.
+    Ties go to the smaller id.  Of equal vectors only the k + 1 smallest ids can be
     among a query's k nearest, so that only they are indexed.
     """
-    vectors = usable(rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")), "vector")
+    vectors = lambda table: table.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")).where(is_usable(F.col("vector")))
     copies = Window.partitionBy("vector").orderBy("id")
-    indexed = materialize(vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"))
-    asked = materialize(usable(queries.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector")), "vector"))
+    indexed = materialize(vectors(rows).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"))
+    asked = materialize(vectors(queries))
+    found = materialize(_met(indexed, asked, k, TABLES))
+    # Where few rows share buckets with a query, it is compared with all.
+    enough = found.groupBy("query").count().where(F.col("count") >= k).select(F.col("query").alias("id"))
+    short = materialize(asked.join(enough, "id", "left_anti"))
+    if not short.isEmpty():
+        found = found.unionAll(_met(indexed, short, k, 0)).distinct()
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query", "rank", "id", "score")
+
+
+def _met(indexed: DataFrame, asked: DataFrame, k: int, tables: int) -> DataFrame:
+    """The nearest of the rows that share a bucket with each query; without tables all rows do."""
     row_blocks = 1 + indexed.count() // BLOCK_ROWS
     query_blocks = 1 + asked.count() // BLOCK_QUERIES
 
+    def buckets(vectors: np.ndarray, table: int, axes: int) -> np.ndarray:
+        if not tables:
+            return np.zeros((len(vectors), 1), np.int64)
+        turned = rotate(vectors, table)
+        return nearest_axes(turned, min(axes, 2 * turned.shape[1])) + table * 2 * turned.shape[1]
+
     def deal(asks: bool):
         own, others, axes = (query_blocks, row_blocks, PROBES) if asks else (row_blocks, query_blocks, 1)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (b for b in batches if b.num_rows):
+            for batch in (part for b in batches for part in by_length(b)):
                 block = batch.column("id").to_numpy() * 0x9E3779B1 % (1 << 32) * own >> 32
-                for table in range(TABLES):
-                    turned = rotate(matrix(batch.column("vector")), table)
-                    buckets = nearest_axes(turned, min(axes, 2 * turned.shape[1]))
-                    for bucket in buckets.T:
+                vectors = matrix(batch.column("vector"))
+                span = tables * 2 * (1 << max(0, vectors.shape[1] - 1).bit_length()) or 1
+                for table in range(tables or 1):
+                    for bucket in buckets(vectors, table, axes).T:
                         for other in range(others):
                             pair = block * row_blocks + other if asks else other * row_blocks + block
-                            key = (pair * TABLES + table) * 2 * turned.shape[1] + bucket
-                            yield batch.append_column("asks", pa.array(np.full(len(key), asks))).append_column("key", pa.array(key))
+                            yield batch.append_column("asks", pa.array(np.full(len(pair), asks))).append_column("key", pa.array(pair * span + bucket))
 
         return run
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_runs(batches, "key", 1 << 62):
-            yield _closest(table, k)
+            for part in by_length(table):
+                yield _closest(part, k)
 
     schema = f"id long, vector {indexed.schema['vector'].dataType.simpleString()}, asks boolean, key long"
     met = indexed.mapInArrow(deal(False), schema).unionAll(asked.mapInArrow(deal(True), schema))
-    found = met.repartition("key").sortWithinPartitions("key").mapInArrow(rank, "query long, id long, score double").distinct()
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query", "rank", "id", "score")
+    return met.repartition("key").sortWithinPartitions("key").mapInArrow(rank, "query long, id long, score double").distinct()

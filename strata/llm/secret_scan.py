@@ -25,8 +25,9 @@ RULES = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     # Runs are taken whole, so shorter ones needn't be matched first.
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
-    "pem": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----.*?-----END [A-Z ]*PRIVATE KEY-----", re.DOTALL), 0, 1),
 }
+# A block of a private key, from the first line that begins one to the next that ends one.
+KEY_MARKERS = re.compile(r"-----(BEGIN|END) [A-Z ]*PRIVATE KEY-----")
 # What stands for a secret that was taken out.
 MASK = "[secret]"
 
@@ -35,6 +36,17 @@ _LEDGER = f"rules string, blob string, spans {SPANS}"
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def _key_blocks(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each key block, in one pass however many have no end."""
+    start = None
+    for marker in KEY_MARKERS.finditer(text):
+        if marker[1] == "BEGIN":
+            start = marker.start() if start is None else start
+        elif start is not None:
+            yield start, marker.end()
+            start = None
+
+
 def scan_text(text: str | None) -> list[tuple[str, int, int]]:
     """Kind, start and end (in code points, end exclusive) of each secret, by start."""
     found = [
@@ -43,6 +55,7 @@ def scan_text(text: str | None) -> list[tuple[str, int, int]]:
         for match in pattern.finditer(text or "")
         if match.end(group) - match.start(group) >= least
     ]
+    found += [(start, len(RULES), end, "pem") for start, end in _key_blocks(text or "")]
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
 

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def usable(rows: DataFrame, vector_col: str) -> DataFrame:
-    """The rows whose vector has a direction, and the length that most vectors have.
-
-    Null and zero vectors, and those with null or non-finite components, are left out.
-    """
-    vector = F.col(vector_col)
+def is_usable(vector: Column) -> Column:
+    """Whether a vector has a direction: it isn't null or zero, and has no null or non-finite components."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-    common = rows.groupBy(F.size(vector).alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size(vector) == (common["length"] if common else 0))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
+def by_length(table: pa.Table | pa.RecordBatch, column: str = "vector") -> Iterator[pa.Table | pa.RecordBatch]:
+    """The rows in parts whose vectors have one length each: only those can be compared."""
+    lengths = pc.list_value_length(table.column(column)).to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        same = lengths == length
+        yield table if same.all() else table.filter(pa.array(same))
 
 
 def matrix(column: pa.ChunkedArray | pa.ListArray) -> np.ndarray:

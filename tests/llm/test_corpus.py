@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +47,32 @@ def test_preferred_documents_are_taken_more_often(spark):
     assert found[found["id"] < 500]["copies"].mean() > 1.5 * found[found["id"] >= 500]["copies"].mean()
 
 
+def test_key_blocks_without_an_end_take_no_longer():
+    # An invented key block: only its markers matter.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "-----END RSA PRIVATE KEY-----"
+    started = time.perf_counter()
+    assert secret_scan.scan_text(begin * 40_000) == []
+    assert time.perf_counter() - started < 5
+    assert secret_scan.scan_text(f"{end} {begin}x{begin}y{end}{end} {begin}") == [("pem", len(end) + 1, 2 * len(begin + end) + 3)]
+
+
+def test_sources_without_words_and_one_very_long_document(spark):
+    rows = [(k, words(k, 1 + k % 9), "en", "a", None) for k in range(3_000)] + [(5_000, words(1, 20_000), "en", "a", None)]
+    rows += [(6_000 + k, words(k, 5_000), "en", "b", None) for k in range(8)] + [(7_000, None, "en", "empty", None), (7_001, " ", "en", "empty", None)]
+    found = mixing.copies(spark.createDataFrame(rows, COLUMNS), weights=(1, 2, 1)).toPandas()
+    assert found["copies"].between(0, 3).all() and found[found["source"] == "empty"]["target"].eq(0).all()
+    mixed = found[found["source"] == "a"]
+    # Short documents are left, so the target is met however the long one falls.
+    assert abs((mixed["size"] * mixed["copies"]).sum() - mixed["target"].iloc[0]) <= 5
+
+
+def test_longer_documents_have_better_odds(spark):
+    rows = [(k, words(k, 4 if k % 2 else 200), "en", "ab"[k % 4 >= 2], None) for k in range(4_000)]
+    found = mixing.copies(spark.createDataFrame(rows, COLUMNS), weights=(1, 3)).where("source = 'a'").toPandas()
+    assert 0 < found["copies"].mean() < 1
+    assert found[found["size"] > 100]["copies"].mean() > 1.2 * found[found["size"] < 100]["copies"].mean()
+
+
 def test_the_mix_of_odd_documents(odd_docs, no_docs):
     mixed = mixing.mix(odd_docs)
     assert mixed.columns == odd_docs.columns

@@ -72,6 +72,32 @@ def test_near_duplicate_embeddings(spark, rows, block_rows, monkeypatch):
     assert sorted((r["id"], r["n_links"], r["component"]) for r in found) == [(r[0], links.get(r[0], 0), lowest[r[0]]) for r in rows]
 
 
+def test_few_rows_of_many_components(spark):
+    """Buckets rarely meet then, but every query still gets all others, of its own length."""
+    random = np.random.default_rng(1)
+    rows = [(k, random.standard_normal(64).tolist(), 1) for k in range(6)] + [(10, [1.0, 0.0], 1), (11, [1.0, 0.5], 1), (12, [1.0, 0.0], 1)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = nearest.search(table, table).collect()
+    others = {query: {r["id"] for r in found if r["query"] == query} for query, *_ in rows}
+    assert others == {k: {*range(6)} - {k} for k in range(6)} | {k: {10, 11, 12} - {k} for k in (10, 11, 12)}
+
+
+def test_recall_among_random_vectors(spark):
+    vectors = np.random.default_rng(2).standard_normal((4_000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], SCHEMA)
+    found = nearest.search(table, table.where("vec_id % 50 = 0")).collect()
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.argsort(-(directions[::50] @ directions.T), axis=1)[:, 1:6]
+    hits = sum(r["id"] in best[r["query"] // 50] for r in found)
+    assert len(found) == 5 * len(best) and hits >= 0.9 * len(found)
+
+
+def test_repeated_rows_and_lengths_of_near_duplicates(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (3, [1.0, 0.0, 0.0], 1), (4, [1.0, 0.0, 0.0], 1), (5, [1.0], 1), (6, None, 1), (6, None, 1)]
+    found = sorted(tuple(r) for r in embedding_dedup.groups(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 1, 3), (4, 1, 3), (5, 0, 5), (6, 0, 6), (6, 0, 6)]
+
+
 def test_no_embeddings(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert nearest.search(table, table).count() == embedding_dedup.groups(table).count() == 0
