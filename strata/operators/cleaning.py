@@ -8,6 +8,7 @@ the billing rule.  Inverted dates are reported, never removed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -78,29 +79,31 @@ def clean(typed: DataFrame) -> DataFrame:
 COPIES = "_copies"
 
 
-def copy_counts(typed: DataFrame) -> DataFrame:
-    """Distinct typed rows with ``_copies``, the number of raw rows equal to each.
+def copy_counts(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct typed rows (within ``by``) with ``_copies``, the number of raw rows equal to each.
 
     Every cleaning figure can be read off this one aggregate, so jobs that
     need several of them shuffle the raw rows once.
     """
-    return typed.groupBy(*ATTRIBUTES).agg(F.count(F.lit(1)).alias(COPIES))
+    return typed.groupBy(*by, *ATTRIBUTES).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def funnel_from_counts(counted: DataFrame) -> DataFrame:
-    """Cleaning funnel from :func:`copy_counts` output."""
+def funnel_from_counts(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Cleaning funnel from :func:`copy_counts` output, one row for each ``by``."""
     flagged = counted.select(
+        *by,
         COPIES,
         is_complete().alias("_complete"),
         (F.col("billing_amount") < 0).alias("_negative"),
     )
-    totals = flagged.agg(
+    totals = flagged.groupBy(*by).agg(
         F.coalesce(F.sum(COPIES), F.lit(0)).cast("long").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("_complete")).alias("complete_rows"),
         F.count_if(F.col("_complete") & F.col("_negative")).alias("negative_billing_removed"),
     )
     return totals.select(
+        *by,
         "raw_rows",
         "distinct_rows",
         (F.col("raw_rows") - F.col("distinct_rows")).alias("duplicates_removed"),

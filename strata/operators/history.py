@@ -39,7 +39,7 @@ def latest_order() -> list[Column]:
     return first + rest
 
 
-def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str | list[str]) -> DataFrame:
     """Each key's first row in :func:`latest_order`.
 
     ``row_number() == 1`` is planned as a top-1 per key that also runs on
@@ -70,6 +70,23 @@ def initial_load(latest: DataFrame) -> DataFrame:
     )
 
 
+def all_admissions(keyed: DataFrame) -> DataFrame:
+    """History with a version for each key and admission day, not only the latest.
+
+    Of several rows of a day the first in :func:`latest_order` counts.  Each version ends the day before the next one
+    starts; the last stays open.  Whatever a key's rows, its window has a row for each day at most.
+    """
+    per_day = latest_per_key(keyed, [KEY, "admission_date"])
+    next_start = F.lead("admission_date").over(Window.partitionBy(KEY).orderBy("admission_date"))
+    return per_day.select(
+        KEY,
+        *ATTRIBUTES,
+        F.col("admission_date").alias(START),
+        F.coalesce(F.date_sub(next_start, 1), F.lit(OPEN_END).cast("date")).alias(END),
+        next_start.isNull().alias(CURRENT),
+    )
+
+
 def current(history: DataFrame) -> DataFrame:
     """The current version of every key (the base of every summary)."""
     return history.filter(F.col(CURRENT))

@@ -15,9 +15,10 @@ from strata.plans.sqlparts import (
     sql_date,
     sql_double,
     sql_int,
+    typed_select,
     unscaled_money_sum,
 )
-from strata.schema import RAW_COLUMNS
+from strata.schema import ADMISSION_SPEC, RAW_COLUMNS, SOURCE_FILE
 from strata.session import run_folder
 from strata.sources.layers import write_layer, write_layers
 from strata.sources.layers import store_in_new_run
@@ -88,6 +89,13 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.funnel(typed_rows(spark, data_dir))
 
 
+def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning funnel of each landing file of the feed, to find the files that bring most rejected rows."""
+    feed = read_table(spark, data_dir, "admission_feed")
+    typed = cleaning.type_admissions(feed, (*ADMISSION_SPEC, (SOURCE_FILE, SOURCE_FILE, "text")))
+    return cleaning.funnel_from_counts(cleaning.copy_counts(typed, [SOURCE_FILE]), [SOURCE_FILE])
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count per typed column, before incomplete rows are dropped."""
     return quality.null_profile(deduplicated_admissions(spark, data_dir))
@@ -208,6 +216,16 @@ SELECT * FROM (
 REPEATED_NAMES_SQL = f"""WITH {_CLEANING}
 SELECT lower(trim(name, ' ')) AS normalized_name, count(*) AS count FROM clean GROUP BY 1 HAVING count(*) > 1"""
 
+FEED_QUALITY_BY_FILE_SQL = f"""WITH typed AS ({typed_select('admission_feed').replace('SELECT name', 'SELECT source_file, name')}),
+dedup AS (SELECT DISTINCT * FROM typed),
+raw AS (SELECT source_file, count(*) AS r FROM typed GROUP BY 1),
+kept AS (
+  SELECT source_file, count(*) AS d, count_if({COMPLETE_PREDICATE}) AS c,
+    count_if({COMPLETE_PREDICATE} AND billing_amount < 0) AS n FROM dedup GROUP BY 1)
+SELECT source_file, r AS raw_rows, d AS distinct_rows, r - d AS duplicates_removed, c::BIGINT AS complete_rows,
+  (d - c)::BIGINT AS incomplete_removed, n::BIGINT AS negative_billing_removed, (c - n)::BIGINT AS clean_rows
+FROM raw JOIN kept USING (source_file)"""
+
 PATIENT_IDENTITY_REVIEW_SQL = f"""WITH {cleaning_ctes()},
 names AS (SELECT {NORMALIZED} AS normalized_name, count(DISTINCT blood_type) AS blood_types FROM clean GROUP BY 1),
 alike AS (

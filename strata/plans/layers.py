@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.names import normalize_name
 from strata.operators import cleaning, quality
 from strata.operators import history as H
 from strata.operators import keys as K
@@ -23,7 +24,7 @@ from strata.operators.feed import clean_feed, extended_keys, latest_changes
 from strata.operators.history import latest_rows_by_name
 from strata.plans.gold import publish_gold
 from strata.plans.history import SCD2_INITIAL_LOAD_SQL, SCD2_MERGE_SQL
-from strata.plans.sqlparts import ATTRS, LATEST_ORDER, cleaning_ctes, merge_ctes
+from strata.plans.sqlparts import ATTRS, LATEST_ORDER, NORMALIZED, cleaning_ctes, merge_ctes
 from strata.schema import ATTRIBUTES, KEY, NORMALIZED_NAME, RAW_COLUMNS, SOURCE_FILE
 from strata.session import run_folder
 from strata.sources.csvfiles import read_raw_csv
@@ -197,6 +198,18 @@ def silver_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_build(spark, read_table(spark, data_dir, "admission_records"), run_folder(spark, "silver-build"))
 
 
+def complete_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored history of every admission of the raw table and the feed, with the key map extended by their new names."""
+    root = run_folder(spark, "complete-history")
+    raw = reduce(DataFrame.union, [read_table(spark, data_dir, name).select(*RAW_COLUMNS) for name in ("admission_records", "admission_feed")])
+    clean = _store(cleaning.clean(cleaning.type_admissions(raw)), _path(root, "stage", "clean_admissions"))
+    key_map = _store(extended_keys(clean, read_table(spark, data_dir, KEY_MAP)), _path(root, KEY_MAP))
+    # A row for each patient and day is picked before keys are joined, so that a frequent patient is no burden.
+    named = clean.withColumn(NORMALIZED_NAME, normalize_name(F.col("name")))
+    per_day = H.latest_per_key(named, [NORMALIZED_NAME, "admission_date"])
+    return _store(H.all_admissions(per_day.join(key_map, NORMALIZED_NAME).select(KEY, *ATTRIBUTES)), _path(root, HISTORY))
+
+
 def silver_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored history with all change batches merged, written to a new location."""
     return silver_merge(
@@ -242,3 +255,18 @@ chg AS (
   FROM latest l JOIN extended e ON lower(trim(l.name, ' ')) = e.normalized_name),
 {merge_ctes("patient_history", "chg")}
 SELECT * FROM m_out"""
+
+_BOTH_TABLES = f"(SELECT {', '.join(RAW_COLUMNS)} FROM admission_records UNION ALL SELECT {', '.join(RAW_COLUMNS)} FROM admission_feed)"
+
+COMPLETE_HISTORY_BUILD_SQL = f"""WITH {cleaning_ctes(_BOTH_TABLES)},
+largest AS (SELECT max(TRY_CAST(substr(patient_key, 2) AS BIGINT)) AS m FROM patient_key_map),
+added AS (SELECT DISTINCT {NORMALIZED} AS normalized_name FROM clean EXCEPT SELECT normalized_name FROM patient_key_map),
+keys AS (
+  SELECT normalized_name, patient_key FROM patient_key_map
+  UNION ALL SELECT normalized_name, printf('P%05d', coalesce(m, 0) + row_number() OVER (ORDER BY normalized_name)) FROM added, largest),
+days AS (
+  SELECT k.patient_key, c.*, row_number() OVER (PARTITION BY k.patient_key, admission_date ORDER BY {LATEST_ORDER}) AS place
+  FROM clean c JOIN keys k ON k.normalized_name = {NORMALIZED}),
+next AS (SELECT *, lead(admission_date) OVER (PARTITION BY patient_key ORDER BY admission_date) AS later FROM days WHERE place = 1)
+SELECT patient_key, {ATTRS}, admission_date AS effective_start_date,
+  coalesce(later - 1, DATE '9999-12-31')::DATE AS effective_end_date, later IS NULL AS is_current FROM next"""
