@@ -4,7 +4,8 @@ A window is a fixed number of consecutive words.  Consecutive windows mostly hav
 the same minimiser, the smallest hash of a few words among them, and then travel
 together, as one string, to the bucket of that minimiser.  Equal windows have
 equal minimisers, so that they meet there; a bucket's rows come in the order of the
-corpus, and every window that was there before is a repeat.
+corpus, and every window that was there before is a repeat.  Minimisers are counted
+first, so that only windows whose minimiser occurs elsewhere too need to travel.
 """
 
 from __future__ import annotations
@@ -18,65 +19,102 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from strata.llm.runs import whole_runs
 from strata.llm.windows import Words, minimisers, word_hashes
-from strata.session import materialize
 
 WINDOW_WORDS = 20
 GRAM_WORDS = 4
+# Rows of one minimiser that a task holds while it looks for recurring ones.
+HELD_PLACES = 100_000
 # Strings that a task remembers, so as not to send later copies of them.
 REMEMBERED = 100_000
 # Windows of one bucket that a task holds; further ones are dealt out anew, by their own content.
 HELD_WINDOWS = 300_000
 
 
-def _super_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Consecutive windows with one minimiser: ``key``, the ``windows`` from ``start`` on, and their ``packed`` words.
+def _recurring(rows: DataFrame, window: int) -> DataFrame:
+    """Consecutive windows with one minimiser, if it occurs elsewhere too: ``key``, and the ``windows`` from ``start`` on of ``doc``."""
+    names = ["doc", "key", "start", "windows", "sure"]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What recurs within a batch is sure; one row without windows tells others of it."""
+        known = word_hashes()
+        for batch in batches:
+            docs, keys, starts, counts = [], [], [], []
+            for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
+                words = Words(text.as_py())
+                if len(words.words) < window:
+                    continue
+                grams = words.grams(GRAM_WORDS, known)
+                chosen = minimisers(grams, window - GRAM_WORDS + 1)
+                start = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+                docs.append(np.full(len(start), doc))
+                keys.append(grams[chosen[start]].view(np.int64))
+                starts.append(start)
+                counts.append(np.diff(np.r_[start, len(chosen)]))
+            if docs:
+                docs, keys, starts, counts = map(np.concatenate, (docs, keys, starts, counts))
+                distinct, which, times = np.unique(keys, return_inverse=True, return_counts=True)
+                told = distinct[times > 1]
+                none = np.zeros(len(told), np.int64)
+                columns = [np.r_[docs, none], np.r_[keys, told], np.r_[starts, none].astype(np.int32), np.r_[counts, none].astype(np.int32), np.r_[times[which] > 1, none.astype(bool)]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cut in whole_runs(batches, "key", HELD_PLACES):
+            keys, counts = table.column("key").to_numpy(), table.column("windows").to_numpy()
+            same = keys[1:] == keys[:-1]
+            kept = np.r_[False, same] | np.r_[same, False] | table.column("sure").to_numpy() | cut
+            yield from table.select(names[:-1]).filter(pa.array(kept & (counts > 0))).to_batches()
+
+    found = rows.select("doc", "text").mapInArrow(places, "doc long, key long, start int, windows int, sure boolean")
+    found = found.repartition(F.when(F.col("sure"), F.col("doc")).otherwise(F.col("key"))).sortWithinPartitions("key")
+    return found.mapInArrow(recurring, "doc long, key long, start int, windows int")
+
+
+def _super_windows(rows: DataFrame, window: int) -> DataFrame:
+    """The recurring windows as ``packed`` words, one string for consecutive ones with one minimiser.
 
     ``packed`` is null if the same task has sent the same words for an earlier place.
     """
-    schema = StructType([*docs.drop("text").schema]).add("key", "long").add("start", "integer").add("windows", "integer").add("packed", "binary")
+    runs = _recurring(rows, window).groupBy("doc").agg(F.collect_set(F.struct("key", "start", "windows")).alias("runs"))
+    schema = StructType([rows.schema[c] for c in ("id", "digest", "doc")]).add("key", "long").add("start", "integer").add("windows", "integer").add("packed", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sent = word_hashes(), {}
+        sent = {}
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                rows, keys, starts, counts, texts = [], [], [], [], []
-                ids, digests = batch.column("id").to_pylist(), batch.column("digest").to_pylist()
+                ids, digests, lists = batch.column("id").to_pylist(), batch.column("digest").to_pylist(), batch.column("runs")
+                keys, starts, counts = lists.flatten().flatten()
+                first, count = starts.to_numpy(), counts.to_numpy()
+                bounds = np.cumsum([0, *lists.value_lengths().to_pylist()])
+                texts = []
                 for row, text in enumerate(batch.column("text")):
-                    words = Words(text.as_py())
-                    if len(words.words) < window:
-                        continue
-                    grams = words.grams(GRAM_WORDS, known)
-                    places = minimisers(grams, window - GRAM_WORDS + 1)
-                    start = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
-                    end = np.r_[start[1:], len(places)]
-                    spans = zip(words.starts[start].tolist(), words.ends[end + window - 2].tolist())
-                    packed = [words.joined[a:b] for a, b in spans]
-                    here = ids[row] is None, ids[row], digests[row]
-                    for k, piece in enumerate(packed):
+                    words, here = Words(text.as_py()), (ids[row] is None, ids[row], digests[row])
+                    own = slice(bounds[row], bounds[row + 1])
+                    spans = zip(first[own].tolist(), words.starts[first[own]].tolist(), words.ends[first[own] + count[own] + window - 2].tolist())
+                    for start, a, b in spans:
+                        piece = words.joined[a:b]
                         before = sent.get(piece)
-                        if before is not None and before[:2] <= here[:2] and before < (*here, int(start[k])):
-                            packed[k] = None
+                        if before is not None and before[:2] <= here[:2] and before < (*here, start):
+                            texts.append(None)
                         else:
-                            sent[piece] = (*here, int(start[k]))
+                            sent[piece] = (*here, start)
+                            texts.append(piece)
                     if len(sent) > REMEMBERED:
                         sent.clear()
-                    rows.append(np.full(len(start), row))
-                    keys.append(grams[places[start]].view(np.int64))
-                    starts.append(start)
-                    counts.append(end - start)
-                    texts += packed
-                if rows:
-                    own = batch.drop_columns(["text"]).take(pa.array(np.concatenate(rows)))
-                    columns = [pa.array(np.concatenate(keys)), pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(counts), pa.int32()), pa.array(texts, pa.binary())]
-                    yield pa.RecordBatch.from_arrays([*own.columns, *columns], schema.names)
+                own = batch.select(["id", "digest", "doc"]).take(pa.array(np.repeat(np.arange(batch.num_rows), np.diff(bounds))))
+                yield pa.RecordBatch.from_arrays([*own.columns, keys, starts, counts, pa.array(texts, pa.binary())], schema.names)
 
-    return docs.mapInArrow(run, schema)
+    return rows.join(runs.withColumnRenamed("doc", "of"), F.col("doc") == F.col("of")).drop("of").mapInArrow(run, schema)
 
 
 def _repeats(placed: DataFrame, window: int, held: int) -> DataFrame:
-    """Windows that their bucket has seen before, as ``start`` and ``windows``; ``packed`` ones couldn't be held."""
+    """Windows that their bucket has seen before, as ``start`` and ``windows``; ``packed`` ones couldn't be held.
+
+    Rows without ``packed`` words are repeats already.
+    """
     together = placed.repartition(F.when(F.col("packed").isNull(), F.xxhash64("digest", "start")).otherwise(F.col("key")))
     together = together.sortWithinPartitions("key", F.col("id").asc_nulls_last(), "digest", "start")
 
@@ -126,25 +164,23 @@ def _repeats(placed: DataFrame, window: int, held: int) -> DataFrame:
                         found_starts.append(start + a)
                         found_counts.append(b - a)
                         left.append(None)
-            own = batch.select(["id", "digest"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found_starts, pa.int32()), pa.array(found_counts, pa.int32()), pa.array(left, pa.binary())], ["id", "digest", "start", "windows", "packed"])
+            own = batch.select(["id", "digest", "doc"]).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found_starts, pa.int32()), pa.array(found_counts, pa.int32()), pa.array(left, pa.binary())], ["id", "digest", "doc", "start", "windows", "packed"])
 
-    schema = StructType([placed.schema["id"], placed.schema["digest"]]).add("start", "integer").add("windows", "integer").add("packed", "binary")
-    return materialize(together.mapInArrow(run, schema))
+    schema = StructType([placed.schema[c] for c in ("id", "digest", "doc")]).add("start", "integer").add("windows", "integer").add("packed", "binary")
+    return together.mapInArrow(run, schema)
 
 
 def _spaces(text: bytes) -> list[int]:
     return np.flatnonzero(np.frombuffer(text, np.uint8) == 32).tolist()
 
 
-def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int, held: int = HELD_WINDOWS) -> DataFrame:
-    """``id``, ``digest`` (hash of the text), ``start`` (word) and ``windows`` of windows that occur earlier."""
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+def _repeated_windows(rows: DataFrame, window: int, held: int) -> DataFrame:
+    """``doc``, ``digest``, ``start`` (word) and ``windows`` of windows that occur earlier."""
     found = _repeats(_super_windows(rows, window), window, held)
     # What a bucket couldn't hold differs from all that it held, so it is settled among itself.
-    late = found.where("packed IS NOT NULL").withColumn("key", F.xxhash64("packed"))
-    late = _repeats(late.select("id", "digest", "key", "start", "windows", "packed"), window, 1 << 62)
-    return found.where("packed IS NULL").unionAll(late).drop("packed")
+    late = found.withColumn("key", F.coalesce(F.xxhash64("packed"), F.lit(0)))
+    return _repeats(late, window, 1 << 62).select("doc", "digest", "start", "windows")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_WORDS, held: int = HELD_WINDOWS) -> DataFrame:
@@ -156,20 +192,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeat an id and its text are one document.  Windows are compared as the corpus is, not
     as removal leaves it.  Null, empty and short texts have no windows.
     """
-    found = repeated_windows(docs, id_col, text_col, window, held)
-    found = found.groupBy(F.xxhash64("id").alias("of"), F.col("digest").alias("own")).agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-    rows = rows.join(found, (F.col("key") == F.col("of")) & (F.col("digest") == F.col("own")), "left").select("id", "text", "spans")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("doc", F.xxhash64("id", "digest"))
+    # Both joins deal the texts out by the same key, so that they travel once.
+    found = _repeated_windows(rows, window, held).groupBy(F.col("doc").alias("of")).agg(F.collect_set(F.struct("digest", "start", "windows")).alias("spans"))
+    rows = rows.join(found, F.col("doc") == F.col("of"), "left").drop("of")
     id_type = to_arrow_type(rows.schema["id"].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, spans in zip(batch.column("text"), batch.column("spans")):
+            for digest, text, spans in zip(batch.column("digest").to_pylist(), batch.column("text"), batch.column("spans")):
                 words = (text.as_py() or "").encode().split()
                 stays = np.ones(len(words), bool)
                 for span in spans.as_py() or ():
-                    stays[span["start"] : span["start"] + span["windows"] + window - 1] = False
+                    if span["digest"] == digest:
+                        stays[span["start"] : span["start"] + span["windows"] + window - 1] = False
                 sizes.append(len(words))
                 removed.append(len(words) - int(stays.sum()))
                 kept.append(b" ".join([w for w, s in zip(words, stays.tolist()) if s] if removed[-1] else words).decode())
