@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -117,45 +118,47 @@ def _repeats(placed: DataFrame, window: int, held: int) -> DataFrame:
     """
     together = placed.repartition(F.when(F.col("packed").isNull(), F.xxhash64("digest", "start")).otherwise(F.col("key")))
     together = together.sortWithinPartitions("key", F.col("id").asc_nulls_last(), "digest", "start")
+    names = ["id", "digest", "doc", "start", "windows", "packed"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, seen, whole = None, {}, {}
         for batch in (b for b in batches if b.num_rows):
+            settled = batch.column("packed").is_null()
+            yield pa.RecordBatch.from_arrays(batch.select(names).filter(settled).columns, names)
+            batch = batch.filter(pc.invert(settled))
+            if not batch.num_rows:
+                continue
             keys, starts, counts = (batch.column(c).to_numpy() for c in ("key", "start", "windows"))
-            unsent = batch.column("packed").is_null().to_numpy(zero_copy_only=False)
             # Rows that are alone in their bucket have no repeats; at a batch's ends that isn't known.
             same = keys[1:] == keys[:-1]
             shared = np.r_[True, same] | np.r_[same, True]
             rows, found_starts, found_counts, left = [], [], [], []
             docs = [*zip(batch.column("id").to_pylist(), batch.column("digest").to_pylist())]
-            for row in np.flatnonzero(shared | unsent).tolist():
+            for row in np.flatnonzero(shared).tolist():
                 start, count = int(starts[row]), int(counts[row])
-                if unsent[row]:
-                    flags = [True] * count
+                if keys[row] != key:
+                    key, seen, whole = keys[row], {}, {}
+                text, here = batch.column("packed")[row].as_py(), (docs[row], start)
+                if text in whole:
+                    # The same row of the corpus, stored twice, doesn't repeat itself.
+                    flags = [whole[text] != here] * count
                 else:
-                    if keys[row] != key:
-                        key, seen, whole = keys[row], {}, {}
-                    text, here = batch.column("packed")[row].as_py(), (docs[row], start)
-                    if text in whole:
-                        # The same row of the corpus, stored twice, doesn't repeat itself.
-                        flags = [whole[text] != here] * count
-                    else:
-                        whole[text] = here
-                        ends = [-1, *_spaces(text), len(text)]
-                        flags = []
-                        for k in range(count):
-                            content = text[ends[k] + 1 : ends[k + window]]
-                            first = seen.get(content)
-                            if first is None and len(seen) >= held:
-                                rows.append(row)
-                                found_starts.append(start + k)
-                                found_counts.append(1)
-                                left.append(content)
-                            elif first is None:
-                                seen[content] = (here[0], start + k)
-                            flags.append(first is not None and first != (here[0], start + k))
-                        if len(whole) >= held:
-                            whole.clear()
+                    whole[text] = here
+                    ends = [-1, *_spaces(text), len(text)]
+                    flags = []
+                    for k in range(count):
+                        content = text[ends[k] + 1 : ends[k + window]]
+                        first = seen.get(content)
+                        if first is None and len(seen) >= held:
+                            rows.append(row)
+                            found_starts.append(start + k)
+                            found_counts.append(1)
+                            left.append(content)
+                        elif first is None:
+                            seen[content] = (here[0], start + k)
+                        flags.append(first is not None and first != (here[0], start + k))
+                    if len(whole) >= held:
+                        whole.clear()
                 if any(flags):
                     # Runs of repeated windows.
                     marks = np.flatnonzero(np.diff(np.r_[False, flags, False].astype(np.int8)))
@@ -165,7 +168,7 @@ def _repeats(placed: DataFrame, window: int, held: int) -> DataFrame:
                         found_counts.append(b - a)
                         left.append(None)
             own = batch.select(["id", "digest", "doc"]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found_starts, pa.int32()), pa.array(found_counts, pa.int32()), pa.array(left, pa.binary())], ["id", "digest", "doc", "start", "windows", "packed"])
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found_starts, pa.int32()), pa.array(found_counts, pa.int32()), pa.array(left, pa.binary())], names)
 
     schema = StructType([placed.schema[c] for c in ("id", "digest", "doc")]).add("start", "integer").add("windows", "integer").add("packed", "binary")
     return together.mapInArrow(run, schema)
