@@ -1,11 +1,11 @@
-"""Hospital stays: length of stay, readmissions and beds taken."""
+"""Hospital stays: length of stay, readmissions, beds taken and episodes of care."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import rounded_int_mean
+from strata.functions.money import MONEY_TYPE, exact_sum, rounded_int_mean
 from strata.functions.names import normalize_name
 from strata.schema import NORMALIZED_NAME
 
@@ -77,3 +77,36 @@ def peak_occupancy(clean_rows: DataFrame) -> DataFrame:
     fullest = F.min(F.struct((-F.col("beds")).alias("free"), "day"))
     found = beds.groupBy("hospital").agg(fullest.alias("peak"), F.sum("bed_days").alias("bed_days"))
     return found.select("hospital", (-F.col("peak.free")).alias("peak_beds"), F.col("peak.day").alias("peak_day"), "bed_days")
+
+
+def episodes(clean_rows: DataFrame) -> DataFrame:
+    """Continuous episodes of care: stays of a patient (normalized name) that overlap or adjoin are one.
+
+    A transfer is filed as an admission of its own, so that one episode can have several stays and hospitals.
+    A stay covers the days from admission to discharge, both included, and joins one that ended on the day
+    before.  Stays with a discharge before admission are left out.
+
+    Stays are summed per patient, day and hospital before the shuffle, so a name that very many rows share
+    brings no more rows to its window than it has such days.  An episode starts where no earlier stay reaches.
+    """
+    bill = F.col("billing_amount")
+    stays = clean_rows.where(F.col("discharge_date") >= F.col("admission_date"))
+    per_day = stays.groupBy(normalize_name(F.col("name")).alias(NORMALIZED_NAME), "admission_date", "hospital").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.max("discharge_date").alias("last_day"),
+        F.when(F.count(bill.try_cast(MONEY_TYPE)) == F.count(bill), exact_sum(bill)).alias("exact"),
+        F.sum(bill.cast("double")).alias("inexact"),
+    )
+    in_order = Window.partitionBy(NORMALIZED_NAME).orderBy("admission_date", "hospital")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("admission_date") > F.date_add("reached", 1), F.lit(True))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = per_day.withColumn("reached", reached).withColumn("first_day", F.when(starts, F.col("admission_date")))
+    # Amounts that decimals can't hold are summed in double precision.
+    billing = F.when(F.count("exact") == F.count(F.lit(1)), F.round(F.try_sum("exact"), 2).cast("double"))
+    return placed.withColumn("episode_start", F.max("first_day").over(so_far)).groupBy(NORMALIZED_NAME, "episode_start").agg(
+        F.max("last_day").alias("episode_end"),
+        F.sum("stays").alias("stays"),
+        F.count_distinct("hospital").alias("hospitals"),
+        F.coalesce(billing, F.sum("inexact")).alias("total_billing"),
+    )

@@ -11,7 +11,7 @@ from strata.operators import readmission, stays
 from strata.plans.cleaning import clean_rows, stored_clean_rows
 from strata.plans.gold import current_rows
 from strata.plans.history import stored_history
-from strata.plans.sqlparts import ATTRIBUTES, CURRENT_CTE, NORMALIZED, cleaning_ctes, rounded_mean
+from strata.plans.sqlparts import ATTRIBUTES, CURRENT_CTE, NORMALIZED, cleaning_ctes, exact_money, rounded_mean, rounded_total
 from strata.schema import KEY, NORMALIZED_NAME
 from strata.sources.layers import store_in_new_run
 from strata.sources.tables import read_table
@@ -34,6 +34,11 @@ def hospital_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.peak_occupancy(clean_rows(spark, data_dir))
 
 
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's continuous episodes of care, with transfers between hospitals as one episode."""
+    return stays.episodes(clean_rows(spark, data_dir))
+
+
 def admission_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts table: every clean admission with its patient's key and the version in force on its day."""
     keys = read_table(spark, data_dir, "patient_key_map")
@@ -92,6 +97,21 @@ beds AS (SELECT hospital, day, count(*) AS beds FROM days GROUP BY ALL)
 SELECT hospital, max(beds) AS peak_beds, arg_min(day, (-beds, day)) AS peak_day, sum(beds)::BIGINT AS bed_days
 FROM beds GROUP BY 1"""
 
+CARE_EPISODES_SQL = f"""WITH {cleaning_ctes()},
+stay AS (SELECT {NORMALIZED} AS normalized_name, * FROM clean WHERE discharge_date >= admission_date),
+days AS (
+  SELECT DISTINCT normalized_name, unnest(generate_series(admission_date, discharge_date, INTERVAL 1 DAY))::DATE AS day
+  FROM stay),
+runs AS (
+  SELECT *, day - row_number() OVER (PARTITION BY normalized_name ORDER BY day)::INTEGER AS run FROM days),
+episode AS (
+  SELECT normalized_name, min(day) AS episode_start, max(day) AS episode_end FROM runs GROUP BY normalized_name, run)
+SELECT e.normalized_name, e.episode_start, e.episode_end, count(*) AS stays,
+  count(DISTINCT s.hospital) AS hospitals, {rounded_total(f"sum({exact_money('s.billing_amount')})")} AS total_billing
+FROM episode e JOIN stay s ON s.normalized_name = e.normalized_name
+  AND s.admission_date BETWEEN e.episode_start AND e.episode_end
+GROUP BY ALL"""
+
 ADMISSION_FACT_BUILD_SQL = f"""WITH {cleaning_ctes()},
 names AS (SELECT normalized_name, min(patient_key) AS patient_key FROM patient_key_map GROUP BY 1),
 days AS (

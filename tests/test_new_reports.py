@@ -96,3 +96,21 @@ def test_names_with_odd_spaces(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("shared_name", "ann lee", 2), ("split_name", "ann lee", 3), ("split_name", "ann lee\t", 3), ("split_name", "ann  lee", 3),
     }
+
+
+def test_stays_that_touch_are_one_episode(spark):
+    stays_made = [
+        # A transfer on the next day, and a short stay within the first.
+        ("Ann", "A", day(0), day(9), 0.005), (" ANN ", "B", day(10), day(12), 1.0), ("ann", "A", day(2), day(3), 2.0),
+        # One free day lies between; a repeated stay counts; the last has its dates inverted.
+        ("ann", "B", day(14), day(14), 4.0), ("ann", "B", day(14), day(14), 4.0), ("ann", "C", day(15), day(13), 8.0),
+        # Too large an amount for exact sums.
+        ("Bo", "A", day(0), day(1), 1e30),
+    ]
+    rows = spark.createDataFrame(stays_made, "name string, hospital string, admission_date date, discharge_date date, billing_amount double")
+    assert sorted(map(tuple, stays.episodes(rows.repartition(4)).collect())) == [
+        ("ann", day(0), day(12), 3, 2, 3.01),
+        ("ann", day(14), day(14), 2, 1, 8.0),
+        ("bo", day(0), day(1), 1, 1, 1e30),
+    ]
+    assert stays.episodes(rows.limit(0)).count() == 0
