@@ -109,8 +109,9 @@ def test_windows_that_occur_earlier_are_removed(odd_docs, odd_rows, held):
     assert sorted(late) == [0, 0, 200]
 
 
-def test_shared_passages_are_found_whole(odd_docs, odd_rows):
-    found = {(r["id"], r["start"], r["end"], r["other"]) for r in suffix_dedup.shared_passages(odd_docs).collect()}
+@pytest.mark.parametrize("held", [1, 50_000])
+def test_shared_passages_are_found_whole(odd_docs, held):
+    found = {(r["id"], r["start"], r["end"], r["other"]) for r in suffix_dedup.shared_passages(odd_docs, held=held).collect()}
     assert found == {(0, 0, 200, 1), (1, 0, 200, 0), (2, 120, 190, 3), (3, 0, 70, 2)}
 
 
@@ -147,10 +148,11 @@ def test_passages_after_a_notice_that_very_many_documents_have(spark):
     assert sorted((r["id"], r["start"], r["end"]) for r in found) == passages_by_brute_force(rows, 50)
 
 
-def test_passages_of_many_edited_copies(spark):
+@pytest.mark.parametrize("held", [900, 50_000])
+def test_passages_of_many_edited_copies(spark, held):
     draw, text = np.random.default_rng(8), words(60, 300).split()
     rows = [(k, " ".join(f"x{k}" if edit else w for w, edit in zip(text, draw.random(300) < 0.06))) for k in range(1_000)]
-    found = suffix_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = suffix_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), held=held).collect()
     assert sorted((r["id"], r["start"], r["end"]) for r in found) == passages_by_brute_force(rows, 50)
 
 
