@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import cleaning, quality
+from strata.operators import cleaning, comparison, quality
 from strata.operators.marts import most_first
 from strata.plans.sqlparts import (
     ATTRS,
@@ -96,6 +96,11 @@ def feed_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.funnel_from_counts(cleaning.copy_counts(typed, [SOURCE_FILE]), [SOURCE_FILE])
 
 
+def feed_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's arriving admissions differ in their mix of values from those on file."""
+    return comparison.weekly_drift(read_table(spark, data_dir, "admission_feed"), raw_admissions(spark, data_dir))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count per typed column, before incomplete rows are dropped."""
     return quality.null_profile(deduplicated_admissions(spark, data_dir))
@@ -258,3 +263,22 @@ SELECT e.column_name, TRUE AS expected, p.column_name IS NOT NULL AS present
 FROM expected e LEFT JOIN present p USING (column_name)
 UNION ALL
 SELECT column_name, FALSE, TRUE FROM present WHERE column_name NOT IN (SELECT column_name FROM expected)"""
+
+
+def _mixed(table: str, week: str) -> str:
+    return " UNION ALL ".join(f"SELECT {week} AS week_start, '{c}' AS column_name, {c} AS value FROM {table}" for c in comparison.MIXED_COLUMNS)
+
+
+FEED_DRIFT_BY_WEEK_SQL = f"""WITH f AS (SELECT *, count(*) AS n FROM ({_mixed('admission_feed', "date_trunc('week', arrived_at AT TIME ZONE 'UTC')::DATE")}) GROUP BY ALL),
+r AS (SELECT column_name, value, count(*) AS m FROM ({_mixed('admission_records', 'NULL')}) GROUP BY ALL),
+weeks AS (SELECT week_start, column_name, sum(n) AS feed_rows FROM f GROUP BY ALL),
+total AS (SELECT count(*) AS filed_rows FROM admission_records),
+every AS (SELECT week_start, column_name, value FROM f UNION SELECT week_start, column_name, value FROM weeks JOIN r USING (column_name)),
+met AS (
+  SELECT e.*, coalesce(n, 0) AS n, coalesce(m, 0) AS m FROM every e
+  LEFT JOIN f ON f.week_start = e.week_start AND f.column_name = e.column_name AND f.value IS NOT DISTINCT FROM e.value
+  LEFT JOIN r ON r.column_name = e.column_name AND r.value IS NOT DISTINCT FROM e.value)
+SELECT week_start, column_name, feed_rows::BIGINT AS feed_rows,
+  CASE WHEN filed_rows > 0 THEN sum(abs(n * filed_rows - m * feed_rows))::DOUBLE / (2 * feed_rows * filed_rows)::DOUBLE END AS drift,
+  count(*) FILTER (WHERE m = 0 AND value IS NOT NULL) AS new_values
+FROM met JOIN weeks USING (week_start, column_name), total GROUP BY week_start, column_name, feed_rows, filed_rows"""

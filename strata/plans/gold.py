@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import history as H
 from strata.operators import marts as M
-from strata.operators import privacy, series
+from strata.operators import comparison, cube, privacy, series
 from strata.plans.cleaning import clean_rows
 from strata.plans.history import change_batches, stored_history
 from strata.operators.history import latest_rows_by_name
@@ -64,6 +64,18 @@ def deidentified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_in_new_run(privacy.deidentify(current_rows(spark, data_dir)), "research", "current_patients")
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions, patients and billing per condition, insurer, admission type and month, with all subtotals; stored for a dashboard."""
+    return store_in_new_run(cube.admission_cube(clean_rows(spark, data_dir)), "dashboard", "admission_cube")
+
+
+def summary_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary figures that merging the change batches alters, to be reviewed before new summaries replace the old."""
+    history = stored_history(spark, data_dir)
+    merged = H.merge(history, change_batches(spark, data_dir))
+    return comparison.summary_changes(H.current(history), H.current(merged))
+
+
 def stored_hospitals(current: DataFrame) -> DataFrame:
     """The hospital summary, aggregated once for a ranking, which reads it twice."""
     return store_in_new_run(M.hospital_analytics(current), "hospitals", "hospital_analytics")
@@ -215,3 +227,27 @@ SELECT t.gender, t.blood_type, t.age_decade, t.admission_year, medical_condition
 FROM traits t WHERE EXISTS (
   SELECT 1 FROM shared s WHERE s.gender IS NOT DISTINCT FROM t.gender AND s.blood_type IS NOT DISTINCT FROM t.blood_type
     AND s.age_decade IS NOT DISTINCT FROM t.age_decade AND s.admission_year IS NOT DISTINCT FROM t.admission_year)"""
+
+_CUBED = ", ".join(cube.DIMENSIONS)
+
+DASHBOARD_CUBE_SQL = f"""WITH {cleaning_ctes()},
+rows AS (SELECT *, strftime(admission_date, '%Y-%m') AS admission_month FROM clean)
+SELECT {_CUBED}, count(*) AS admissions, count(DISTINCT lower(trim(name, ' '))) AS patients,
+  {rounded_total(f"sum({exact_money('billing_amount')})")} AS total_billing
+FROM rows GROUP BY CUBE ({_CUBED}) HAVING count(*) > 0"""
+
+
+def _groups(rows: str) -> str:
+    values = {d: "strftime(admission_date, '%Y-%m')" if d == "admission_month" else d for d in comparison.SUMMARIES}
+    union = " UNION ALL ".join(f"SELECT '{d}' AS dimension, {value} AS group_value, billing_amount FROM {rows}" for d, value in values.items())
+    total = rounded_total(f"sum({exact_money('billing_amount')})")
+    return f"SELECT dimension, group_value, count(*) AS patients, {total} AS billing FROM ({union}) GROUP BY ALL"
+
+
+SUMMARY_CHANGE_REPORT_SQL = f"""WITH {merge_ctes('patient_history', 'patient_changes')}, {CURRENT_CTE},
+merged AS (SELECT * FROM m_out WHERE is_current),
+b AS ({_groups('cur')}), a AS ({_groups('merged')})
+SELECT coalesce(b.dimension, a.dimension) AS dimension, coalesce(b.group_value, a.group_value) AS group_value,
+  coalesce(b.patients, 0) AS patients_before, coalesce(a.patients, 0) AS patients_after, b.billing AS billing_before, a.billing AS billing_after
+FROM b FULL JOIN a ON a.dimension = b.dimension AND a.group_value IS NOT DISTINCT FROM b.group_value
+WHERE b.patients IS DISTINCT FROM a.patients OR b.billing IS DISTINCT FROM a.billing"""
