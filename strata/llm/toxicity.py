@@ -45,6 +45,7 @@ _SIGNS = re.compile("[013457@$]+")
 _WORDS = re.compile(r"[^\W\d_]+")
 # Partial counts that a task holds before it passes them on.
 _HELD = 500_000
+_COUNTS = pa.schema([("term", pa.string()), ("toxic", pa.bool_()), ("texts", pa.int64())])
 
 
 def _letters(signs: re.Match) -> str:
@@ -78,7 +79,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def parts() -> Iterator[pa.RecordBatch]:
         for toxic, held in counts.items():
-            yield pa.RecordBatch.from_pydict({"term": [*held], "toxic": [toxic] * len(held), "texts": [*held.values()]})
+            yield pa.RecordBatch.from_pydict({"term": [*held], "toxic": [toxic] * len(held), "texts": [*held.values()]}, _COUNTS)
             held.clear()
 
     for batch in batches:

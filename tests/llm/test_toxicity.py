@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,13 @@ def test_exceptions_and_length():
     assert matcher.score("scum")[1:] == (1, 1) and matcher.score(None) == matcher.score(" \n") == (0, 0, 0)
 
 
+def test_counts_of_one_kind_of_texts():
+    """A task may get toxic texts alone, others alone or none: its counts have the same columns."""
+    batch = lambda toxic: pa.RecordBatch.from_pydict({"text": ["gromf"] * len(toxic), "toxic": pa.array(toxic, pa.bool_())})
+    parts = [part for toxic in ([], [True], [False]) for part in toxicity._count_terms(iter([batch(toxic)]))]
+    assert {str(part.schema) for part in parts} == {"term: string\ntoxic: bool\ntexts: int64"}
+
+
 def test_lexicon_of_few_reviews(spark, odd_docs, no_docs):
     texts = [(k, f"{words(k, 30)} {'gromf' if k % 2 else 'fine'} {words(k + 99, 30)}") for k in range(40)]
     docs = spark.createDataFrame([*texts, (None, "gromf"), (50, None), *texts[:5]], "doc_id long, text string").withColumn("toxic", F.lit("x"))
