@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from strata.llm.components import components
 from strata.llm.runs import within_keys
@@ -26,40 +27,84 @@ MIN_COSINE = 0.98
 TABLES, DIRECTIONS, WIDTH = 24, 8, 1.2
 BLOCK_ROWS = 8_192
 _SLICE = 512
+_DOUBTFUL = 16_384
 
 
-def _buckets(vectors: np.ndarray, groups: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A key for each vector (row) and table (column)."""
+def _buckets(vectors: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The number of each vector's (row) bucket in each table (column)."""
     random = np.random.default_rng(seed)
     directions = random.standard_normal((vectors.shape[1], TABLES * DIRECTIONS))
     slabs = np.floor((unit(vectors) @ directions + random.uniform(0, WIDTH, TABLES * DIRECTIONS)) / WIDTH).astype(np.int16)
-    keys = np.empty((len(vectors), TABLES), np.int64)
+    found = np.empty((len(vectors), TABLES), np.int32)
     for table in range(TABLES):
         own = np.ascontiguousarray(slabs[:, table * DIRECTIONS : (table + 1) * DIRECTIONS])
-        keys[:, table] = [xxhash.xxh64_intdigest(row, table) >> 1 for row in own]
-    return keys ^ (groups[:, None] & 0x7FFFFFFFFFFFFFFF)
+        found[:, table] = [xxhash.xxh32_intdigest(row, table) >> 1 for row in own]
+    return found
 
 
-def _close_pairs(table: pa.Table, min_cosine: float) -> pa.RecordBatch:
-    """All pairs of one key and group that are close enough."""
-    keys, groups, nodes, copies = (table.column(c).to_numpy() for c in ("key", "group", "node", "copies"))
-    vectors = matrix(table.column("vector"))
+def _are_close(directions: np.ndarray, vectors: np.ndarray, at: int, to: int, end: int, min_cosine: float) -> np.ndarray:
+    """Which of the rows from ``at`` to ``to`` are close to which of those from ``at`` to ``end``."""
+    products = directions[at:to] @ directions[at:end].T
+    close = products >= min_cosine
+    # Rounding can only matter next to the limit: the cosine itself decides there.
+    left, right = np.nonzero(np.abs(products - min_cosine) < 1e-9)
+    for k in range(0, len(left), _DOUBTFUL):
+        a, b = left[k : k + _DOUBTFUL], right[k : k + _DOUBTFUL]
+        close[a, b] = cosines(vectors[at + a], vectors[at + b]) >= min_cosine
+    return close
+
+
+def _joining(close: np.ndarray, at: int, roots: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Those links that join what earlier ones haven't.
+
+    The rows of ``close`` begin at ``at`` in ``roots``, which names one member of each row's group and is updated.
+    """
+    for row in np.flatnonzero(close.any(1)):
+        own = roots[at + row]
+        others = roots[at:][close[row]]
+        others = np.unique(others[others != own])
+        if len(others):
+            yield from ((own, other) for other in others)
+            roots[np.isin(roots, others)] = own
+
+
+def _links(table: pa.Table, min_cosine: float) -> pa.RecordBatch:
+    """How many links each row has within its key, and links that connect the same rows as all of them.
+
+    A pair counts in the first of the tables in which it shares a bucket, and nowhere else.  Pairs are
+    looked at in slices and never listed, as close vectors can have a great many.
+    """
+    keys, groups, places, nodes, copies, tables, sides = (table.column(c).to_numpy() for c in ("key", "group", "place", "node", "copies", "table", "side"))
+    vectors, buckets = matrix(table.column("vector")), table.column("buckets").combine_chunks().flatten().to_numpy().reshape(-1, TABLES)
     directions = unit(vectors)
+    others, roots, joined = np.zeros(len(keys), np.int64), np.arange(len(keys)), []
     ends = np.searchsorted(keys, keys, "right")
-    found = []
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     for start in starts[ends[starts] - starts > 1]:
         end = ends[start]
         for at in range(start, end, _SLICE):
             to = min(at + _SLICE, end)
-            near = directions[at:to] @ directions[at:end].T >= min_cosine - 1e-6
-            left, right = np.nonzero(np.triu(near, 1))
-            found.append(np.stack([left, right]) + at)
-    left, right = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
-    fits = (groups[left] == groups[right]) & (nodes[left] != nodes[right])
-    fits &= cosines(vectors[left], vectors[right]) >= min_cosine
-    left, right = left[fits], right[fits]
-    return pa.RecordBatch.from_arrays([*map(pa.array, (nodes[left], copies[left], nodes[right], copies[right]))], ["a", "a_copies", "b", "b_copies"])
+            close = np.triu(_are_close(directions, vectors, at, to, end, min_cosine), 1)
+            if not close.any():
+                continue
+            differ = lambda values: values[at:to, None] != values[None, at:end]
+            close &= ~differ(groups) & ~differ(tables) & differ(nodes)
+            # Of two blocks that meet, each has been compared with itself elsewhere.
+            close &= differ(sides) | (sides[at:to, None] == 0)
+            for earlier in range(tables[start]):
+                close &= differ(buckets[:, earlier])
+            others[at:to] += close @ copies[at:end]
+            others[at:end] += copies[at:to] @ close
+            joined += _joining(close, at - start, roots[start:end])
+    linked = np.flatnonzero(others)
+    a, b = np.array(joined, np.int64).reshape(-1, 2).T
+    columns = {
+        "place": pa.array(np.r_[places[linked], np.zeros(len(a), np.int64)], mask=np.r_[np.zeros(len(linked), bool), np.ones(len(a), bool)]),
+        "others": pa.array(np.r_[others[linked], np.zeros(len(a), np.int64)]),
+        "a": pa.array(np.r_[nodes[linked], nodes[a]]),
+        "b": pa.array(np.r_[nodes[linked], nodes[b]]),
+    }
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -74,27 +119,25 @@ def groups(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding
     comparable = F.col(label_col).isNotNull() & is_usable(F.col(vector_col))
     named = rows.select(F.col(id_col).alias("id"), F.xxhash64(label_col, F.size(vector_col)).alias("group"), F.col(vector_col).alias("vector"), comparable.alias("comparable"))
     compared = named.where("comparable").drop("comparable")
-    distinct = materialize(compared.groupBy("group", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    distinct = compared.groupBy("group", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumn("place", F.monotonically_increasing_id()))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in by_length(b)):
-            keys = _buckets(matrix(batch.column("vector")), batch.column("group").to_numpy())
-            for table in range(TABLES):
-                yield batch.append_column("key", pa.array(keys[:, table]))
+            buckets = _buckets(matrix(batch.column("vector")))
+            yield batch.append_column("buckets", pa.array([*buckets], pa.list_(pa.int32())))
 
-    indexed = distinct.mapInArrow(index, f"group long, vector {distinct.schema['vector'].dataType.simpleString()}, node long, copies long, key long")
+    indexed = distinct.mapInArrow(index, StructType([*distinct.schema, StructField("buckets", ArrayType(IntegerType()))]))
+    indexed = indexed.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    indexed = indexed.withColumn("key", F.xxhash64("group", "table", "bucket")).drop("bucket")
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        return pa.concat_batches([_close_pairs(part, min_cosine) for part in by_length(table)])
-
-    pairs = within_keys(indexed, compare, "a long, a_copies long, b long, b_copies long", BLOCK_ROWS)
-    low, high = (F.when(F.expr("(a < b)") == lower, F.struct(F.col("a").alias("node"), F.col("a_copies").alias("copies"))).otherwise(F.struct(F.col("b").alias("node"), F.col("b_copies").alias("copies"))) for lower in (True, False))
-    pairs = materialize(pairs.select(low.alias("low"), high.alias("high")).distinct())
+        return pa.concat_batches([_links(part, min_cosine) for part in by_length(table)])
 
-    linked = pairs.select(F.col("low.node").alias("node"), F.col("high.copies").alias("others")).unionAll(pairs.select("high.node", "low.copies"))
-    linked = linked.groupBy("node").agg(F.sum("others").alias("others"))
-    reached = components(pairs.select(F.col("low.node").alias("a"), F.col("high.node").alias("b")))
-    nodes = distinct.join(linked, "node", "left").join(reached, "node", "left")
+    found = materialize(within_keys(indexed, compare, "place long, others long, a long, b long", BLOCK_ROWS))
+    linked = found.where("place IS NOT NULL").groupBy("place").agg(F.sum("others").alias("others"))
+    reached = components(found.where("place IS NULL").select("a", "b"))
+    nodes = distinct.join(linked, "place", "left").join(reached, "node", "left")
     nodes = nodes.select("group", "vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component"))
     found = compared.join(nodes, ["group", "vector"]).select("id", "n_links", "component")
     alone = named.where("NOT comparable").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))

@@ -53,7 +53,8 @@ def within_keys(index: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch],
     ``index`` has a long ``key`` without nulls and other columns.  ``compare`` gets tables sorted by key, with
     whole runs, and returns rows of ``schema``.  A key with more than ``block_rows`` rows is dealt
     to blocks of about half as many, and each two blocks are compared as a key of their own:
-    no task holds more than about ``block_rows`` rows of one key.
+    no task holds more than about ``block_rows`` rows of one key.  ``side`` tells the rows of two such
+    blocks apart (1 and 2); it is 0 where a key or block is compared with itself.
     """
     types = [(f.name, to_arrow_type(f.dataType)) for f in StructType.fromDDL(schema)]
 
@@ -72,7 +73,7 @@ def within_keys(index: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch],
         for table, _ in whole_runs(batches, "key", 1 << 62):
             yield compare(table)
 
-    together = index.repartition("key").sortWithinPartitions("key")
+    together = index.repartition("key").sortWithinPartitions("key").withColumn("side", F.lit(0))
     found = materialize(together.mapInArrow(run, f"{schema}, large long, size long"))
 
     large = found.where("large IS NOT NULL").groupBy("large").agg(F.ceil(2 * F.sum("size") / block_rows).alias("blocks"))
@@ -80,5 +81,6 @@ def within_keys(index: DataFrame, compare: Callable[[pa.Table], pa.RecordBatch],
     dealt = index.join(large, F.col("key") == F.col("large")).withColumn("block", F.pmod(F.xxhash64(*others), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pair = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key")
-    late = dealt.select(pair, *others).repartition("key").sortWithinPartitions("key").mapInArrow(rest, schema)
+    side = F.expr("CASE WHEN block = other THEN 0 WHEN block < other THEN 1 ELSE 2 END").alias("side")
+    late = dealt.select(pair, *others, side).repartition("key").sortWithinPartitions("key").mapInArrow(rest, schema)
     return found.where("large IS NULL").drop("large", "size").union(late)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strata.llm import embedding_dedup, nearest
@@ -72,6 +75,23 @@ def test_near_duplicate_embeddings(spark, rows, block_rows, monkeypatch):
     assert sorted((r["id"], r["n_links"], r["component"]) for r in found) == [(r[0], links.get(r[0], 0), lowest[r[0]]) for r in rows]
 
 
+def test_many_close_vectors_take_little_memory():
+    """The pairs of a large group of close vectors are counted, not listed."""
+    size = 3_000
+    vectors = 1 + 0.01 * np.random.default_rng(3).standard_normal((size, 64)).astype(np.float32)
+    ones, places = np.ones(size, np.int64), np.arange(size)
+    buckets = pa.array([*np.zeros((size, embedding_dedup.TABLES), np.int32)], pa.list_(pa.int32()))
+    columns = {"key": ones, "group": ones, "place": places, "node": places, "copies": ones, "table": 0 * ones, "side": 0 * ones}
+    table = pa.table(columns | {"vector": pa.array([*vectors], pa.list_(pa.float32())), "buckets": buckets})
+    tracemalloc.start()
+    found = embedding_dedup._links(table, 0.98).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [row["others"] for row in found if row["place"] is not None] == [size - 1] * size
+    assert len({row["b"] for row in found if row["place"] is None}) == size - 1 == len(found) - size
+    assert peak < 150_000_000
+
+
 def test_few_rows_of_many_components(spark):
     """Buckets rarely meet then, but every query still gets all others, of its own length."""
     random = np.random.default_rng(1)
