@@ -34,6 +34,13 @@ def test_cube_equals_counting_each_subset(spark):
     assert cube.admission_cube(clean.limit(0)).count() == 0
 
 
+def test_cube_makes_subsets_of_sums_alone(spark):
+    """Rows of patients aren't multiplied by the number of subsets: these are made after patients are counted."""
+    schema = "name string, medical_condition string, insurance_provider string, admission_type string, admission_date date, billing_amount double"
+    plan = cube.admission_cube(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Window")
+
+
 def test_only_changed_groups_are_reported(spark):
     schema = "hospital string, medical_condition string, billing_amount double, admission_date date"
     before = [("A", "flu", 10.0, day(0)), ("B", "flu", 5.0, day(0)), (None, "flu", None, day(0)), ("Same", "flu", 1.0, day(0))]
