@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import fold_spaces
 from strata.schema import KEY, NORMALIZED_NAME
+from strata.session import materialize
+
+
+# Requests or keys up to which every task gets them all, so that no table has to be shuffled.
+BROADCAST_ROWS = 1_000_000
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """The stored rows, marked to be sent to every task if they are few enough for that."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def _spelling(table: DataFrame) -> Column:
@@ -25,7 +36,7 @@ def requested_names(names: DataFrame) -> DataFrame:
 def keys_of(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every patient key that a table has beside a requested name, as ``erased_key``."""
     keyed = [t.select(F.col(KEY).alias("erased_key"), _spelling(t).alias("spelling")) for t in tables.values() if KEY in t.columns]
-    return reduce(DataFrame.union, keyed).distinct().join(requests, "spelling", "left_semi").select("erased_key").where("erased_key IS NOT NULL").distinct()
+    return reduce(DataFrame.union, keyed).where("erased_key IS NOT NULL").join(requests, "spelling", "left_semi").select("erased_key").distinct()
 
 
 def without(table: DataFrame, requests: DataFrame, keys: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from strata.operators import erasure
 from strata.operators.history import current
 from strata.plans.gold import publish_gold
 from strata.plans.layers import HISTORY
-from strata.session import materialize
 from strata.sources.layers import write_layers
 
 
@@ -28,8 +27,8 @@ def erase_patients(tables: Mapping[str, DataFrame], names: DataFrame, out_root:
     Returns ``table_name``, ``rows_before`` and ``rows_erased``.
     """
     spark, root = names.sparkSession, out_root.rstrip("/")
-    requests = erasure.requested_names(names)
-    keys = materialize(erasure.keys_of(requests, tables))
+    requests = erasure.shared(erasure.requested_names(names))
+    keys = erasure.shared(erasure.keys_of(requests, tables))
     write_layers({f"{root}/{name}": erasure.without(table, requests, keys) for name, table in tables.items()})
     stored = {name: spark.read.parquet(f"{root}/{name}") for name in tables}
     left = [name for name, table in stored.items() if erasure.holds_any(table, requests, keys)]

@@ -90,6 +90,19 @@ def test_patients_are_erased_under_every_spelling_and_key(spark, patient_tables)
     assert [r["rows_erased"] for r in again.collect()] == [0] * 4
 
 
+def test_tables_are_not_shuffled_for_few_requests(spark, patient_tables):
+    requests = erasure.shared(erasure.requested_names(spark.createDataFrame([("ANN LEE",)], "name string")))
+    keys = erasure.shared(erasure.keys_of(requests, patient_tables))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if Spark took the requests for too many by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = erasure.without(patient_tables["patient_history"], requests, keys)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
+
+
 def test_what_is_left_is_noticed(spark, patient_tables):
     requests = erasure.requested_names(spark.createDataFrame([("ANN LEE",)], "name string"))
     keys = erasure.keys_of(requests, patient_tables)
