@@ -70,20 +70,33 @@ def initial_load(latest: DataFrame) -> DataFrame:
     )
 
 
-def all_admissions(keyed: DataFrame) -> DataFrame:
+def all_admissions(clean: DataFrame, keys: DataFrame) -> DataFrame:
     """History with a version for each key and admission day, not only the latest.
 
-    Of several rows of a day the first in :func:`latest_order` counts.  Each version ends the day before the next one
-    starts; the last stays open.  Whatever a key's rows, its window has a row for each day at most.
+    ``keys`` has the key of each normalized name.  Of several rows of a day the first in :func:`latest_order`
+    counts.  Each version ends the day before the next one starts; the last stays open.
+
+    Keys and ends are worked out on names and days alone.  Whole rows are shuffled once, when a row for each name
+    and day is picked, and again only where names share a key and a day.
     """
-    per_day = latest_per_key(keyed, [KEY, "admission_date"])
-    next_start = F.lead("admission_date").over(Window.partitionBy(KEY).orderBy("admission_date"))
+    day = [NORMALIZED_NAME, "admission_date"]
+    named = clean.withColumn(NORMALIZED_NAME, normalize_name(F.col("name")))
+    # Latest day first: what came before a row in this order starts later.
+    by_day = Window.partitionBy(KEY).orderBy(-F.unix_date("admission_date"))
+    days = named.select(*day).distinct().join(keys.select(NORMALIZED_NAME, KEY), NORMALIZED_NAME).select(
+        *day,
+        KEY,
+        F.min("admission_date").over(by_day.rangeBetween(Window.unboundedPreceding, -1)).alias("_next_start"),
+        (F.count(F.lit(1)).over(by_day.rangeBetween(Window.currentRow, Window.currentRow)) > 1).alias("_shared"),
+    )
+    per_day = latest_per_key(named, day).join(days, day)
+    per_day = per_day.where(~F.col("_shared")).unionByName(latest_per_key(per_day.where("_shared"), [KEY, "admission_date"]))
     return per_day.select(
         KEY,
         *ATTRIBUTES,
         F.col("admission_date").alias(START),
-        F.coalesce(F.date_sub(next_start, 1), F.lit(OPEN_END).cast("date")).alias(END),
-        next_start.isNull().alias(CURRENT),
+        F.coalesce(F.date_sub("_next_start", 1), F.lit(OPEN_END).cast("date")).alias(END),
+        F.col("_next_start").isNull().alias(CURRENT),
     )
 
 

@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.names import normalize_name
 from strata.operators import cleaning, quality
 from strata.operators import history as H
 from strata.operators import keys as K
@@ -204,10 +203,7 @@ def complete_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = reduce(DataFrame.union, [read_table(spark, data_dir, name).select(*RAW_COLUMNS) for name in ("admission_records", "admission_feed")])
     clean = _store(cleaning.clean(cleaning.type_admissions(raw)), _path(root, "stage", "clean_admissions"))
     key_map = _store(extended_keys(clean, read_table(spark, data_dir, KEY_MAP)), _path(root, KEY_MAP))
-    # A row for each patient and day is picked before keys are joined, so that a frequent patient is no burden.
-    named = clean.withColumn(NORMALIZED_NAME, normalize_name(F.col("name")))
-    per_day = H.latest_per_key(named, [NORMALIZED_NAME, "admission_date"])
-    return _store(H.all_admissions(per_day.join(key_map, NORMALIZED_NAME).select(KEY, *ATTRIBUTES)), _path(root, HISTORY))
+    return _store(H.all_admissions(clean, key_map), _path(root, HISTORY))
 
 
 def silver_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
