@@ -18,39 +18,37 @@ FEATURES = (*[f"_earlier_{days or 'all'}" for days in PERIODS], "_since_last", "
 OUTCOME = "_readmitted"
 
 
-def _earlier_admissions(rows: DataFrame) -> DataFrame:
-    """For each patient and admission day: admissions on earlier days, by period, and days since the last one."""
-    per_day = rows.groupBy(NORMALIZED_NAME, "admission_date").agg(F.count("*").alias("_rows"))
+def _by_dates(rows: DataFrame) -> DataFrame:
+    """For each patient and pair of admission and discharge day: what came before and what follows.
+
+    That is the admissions on earlier days, by period, the days since the last one, and ``_next``, the first admission
+    after the day of discharge, or null.
+    """
+    dates = rows.groupBy(NORMALIZED_NAME, "admission_date", "discharge_date").agg(F.count("*").alias("_rows"))
     in_order = Window.partitionBy(NORMALIZED_NAME).orderBy(F.unix_date("admission_date"))
-    earlier = [
-        F.log1p(F.coalesce(F.sum("_rows").over(in_order.rangeBetween(-days if days else Window.unboundedPreceding, -1)), F.lit(0))).alias(name)
-        for days, name in zip(PERIODS, FEATURES)
-    ]
+    before = lambda days: in_order.rangeBetween(-days if days else Window.unboundedPreceding, -1)
+    earlier = [F.log1p(F.coalesce(F.sum("_rows").over(before(days)), F.lit(0))).alias(name) for days, name in zip(PERIODS, FEATURES)]
     # A first admission counts as one long after the last.
-    since = F.datediff("admission_date", F.lag("admission_date").over(in_order))
-    return per_day.select(NORMALIZED_NAME, "admission_date", *earlier, F.log1p(F.coalesce(since, F.lit(3650))).alias("_since_last"))
-
-
-def _next_admissions(rows: DataFrame) -> DataFrame:
-    """For each patient and discharge day: the first admission on a later day, or null."""
-    admitted = rows.select(NORMALIZED_NAME, F.col("admission_date").alias("_date"), F.col("admission_date").alias("_next")).distinct()
-    discharged = rows.select(NORMALIZED_NAME, F.col("discharge_date").alias("_date"), F.lit(None).cast("date").alias("_next")).distinct()
-    # Admissions on the day of discharge come first, so all that follow are later ones.
-    after = Window.partitionBy(NORMALIZED_NAME).orderBy("_date", F.asc_nulls_last("_next")).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    found = admitted.union(discharged).withColumn("_following", F.first("_next", ignorenulls=True).over(after)).where("_next IS NULL")
-    return found.select(NORMALIZED_NAME, F.col("_date").alias("discharge_date"), F.col("_following").alias("_next"))
+    since = F.datediff("admission_date", F.max("admission_date").over(before(None)))
+    known = dates.select(NORMALIZED_NAME, "admission_date", "discharge_date", *earlier, F.log1p(F.coalesce(since, F.lit(3650))).alias("_since_last"))
+    # Latest day first, and discharges before admissions of the same day: the last admission met is the next one.
+    admitted = F.struct(F.col("admission_date").alias("date"), F.col("admission_date").alias("start"))
+    discharged = F.struct(F.col("discharge_date").alias("date"), F.lit(None).cast("date").alias("start"))
+    later = Window.partitionBy(NORMALIZED_NAME).orderBy(F.desc("_event.date"), F.asc_nulls_first("_event.start")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    events = known.withColumn("_event", F.explode(F.array(admitted, discharged)))
+    return events.withColumn("_next", F.last("_event.start", ignorenulls=True).over(later)).where("_event.start IS NULL").drop("_event")
 
 
 def described(clean_rows: DataFrame, within_days: int = READMISSION_DAYS) -> DataFrame:
     """Admissions that don't end before they start, with ``FEATURES`` and whether a readmission followed.
 
     Features come from the row itself and from the patient's admissions on earlier days.  They
-    and the outcome are worked out once for each patient and day, so that a patient with a great many
-    admissions adds no more than the calendar's days to one window.
+    and the outcome are worked out once for each patient and pair of dates, so that a patient with a great many
+    admissions adds no more than such pairs to one window, and whole admissions are shuffled once.
     """
     rows = clean_rows.withColumn(NORMALIZED_NAME, normalize_name(F.col("name")))
     stays = rows.where(F.col("discharge_date") >= F.col("admission_date"))
-    stays = stays.join(_earlier_admissions(rows), [NORMALIZED_NAME, "admission_date"]).join(_next_admissions(rows), [NORMALIZED_NAME, "discharge_date"])
+    stays = stays.join(_by_dates(rows), [NORMALIZED_NAME, "admission_date", "discharge_date"])
     readmitted = F.coalesce(F.datediff("_next", "discharge_date") <= within_days, F.lit(False))
     own = (F.col("age") / 100).alias("_age"), F.log1p(stay_days()).alias("_stay")
     return stays.select(*clean_rows.columns, *FEATURES[:-2], *own, readmitted.cast("int").alias(OUTCOME))

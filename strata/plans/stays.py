@@ -51,7 +51,7 @@ def readmission_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Learnt from admissions discharged by 2023-12-01, whose outcomes were known before 2024.
     """
-    described = store_in_new_run(readmission.described(clean_rows(spark, data_dir)), "readmission", "described_admissions")
+    described = store_in_new_run(readmission.described(stored_clean_rows(spark, data_dir)), "readmission", "described_admissions")
     known = F.col("discharge_date") <= F.lit("2023-12-01").cast("date")
     return readmission.risk(described, known, F.col("admission_date") >= F.lit("2024-01-01").cast("date"))
 

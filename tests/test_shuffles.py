@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import history as H
 from strata.operators import keys as K
+from strata.operators import readmission
 from strata.schema import ATTRIBUTES, KEY, START
 from tests.test_skew import _admissions
 
@@ -54,3 +55,7 @@ def test_names_with_one_key_share_a_history(spark):
         ("P00001", "ann", "2024-02-01", "2024-02-29", False),
         ("P00002", "Bo", "2024-01-01", "9999-12-31", True),
     ]
+
+
+def test_readmissions_are_told_in_one_shuffle(spark, whole_row_shuffles):
+    assert whole_row_shuffles(readmission.described(_admissions(spark, 1_000))) == 1
