@@ -222,11 +222,14 @@ def split_current(history: DataFrame, changes: DataFrame) -> tuple[DataFrame, Da
     """Current rows of the keys that a batch touches, and the others.
 
     Plain semi and anti joins on the batch's distinct keys, whatever their number:
-    Spark chooses how to join them from their size when it gets there.
+    Spark chooses how to join them from their size when it gets there.  Rows without
+    a key are kept out of both, so that both read the same rows and share one shuffle.
     """
     rows = current(history)
-    keys = changes.select(KEY).distinct()
-    return rows.join(keys, KEY, "left_semi"), rows.join(keys, KEY, "left_anti")
+    keyed = rows.where(F.col(KEY).isNotNull())
+    keys = changes.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    untouched = keyed.join(keys, KEY, "left_anti").unionByName(rows.where(F.col(KEY).isNull()))
+    return keyed.join(keys, KEY, "left_semi"), untouched
 
 
 def _annotate(current_rows: DataFrame, candidates: DataFrame) -> DataFrame:

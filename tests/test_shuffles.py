@@ -59,3 +59,13 @@ def test_names_with_one_key_share_a_history(spark):
 
 def test_readmissions_are_told_in_one_shuffle(spark, whole_row_shuffles):
     assert whole_row_shuffles(readmission.described(_admissions(spark, 1_000))) == 1
+
+
+def test_merge_parts_touched_from_other_versions_in_one_shuffle(spark, whole_row_shuffles):
+    history = H.initial_load(K.hash_keys(_admissions(spark, 1_000)))
+    changes = history.where("room_number < 200").select(KEY, *ATTRIBUTES, START)
+    touched, untouched = H.split_current(history, changes.select(KEY))
+    assert whole_row_shuffles(touched.unionByName(untouched)) == 1
+    unkeyed = history.limit(1).withColumn(KEY, F.lit(None).cast("string"))
+    touched, untouched = H.split_current(history.unionByName(unkeyed), changes.unionByName(unkeyed.select(*changes.columns)))
+    assert touched.count() + untouched.count() == 1_001 and untouched.where(F.col(KEY).isNull()).count() == 1
