@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
+from strata.llm.batches import slices
 from strata.llm.pretokens import splitter
 from strata.llm.recent import Recent
 
@@ -31,8 +32,6 @@ _END = ""
 # Words, and pairs of tokens, that a worker remembers.
 RECENT_WORDS = 150_000
 CACHED_PAIRS = 300_000
-# Rows of one Arrow batch that is handed back to Spark.
-BATCH_ROWS = 1_000
 
 
 class PrefixEncoder:
@@ -151,12 +150,6 @@ def _lists(encoded: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_ROWS):
-            yield batch.slice(at, BATCH_ROWS)
-
-
 class TextDecoder:
     """Texts of token ids: by the file's decoder, or without one the tokens joined by a space."""
 
@@ -190,7 +183,7 @@ def encode(docs: DataFrame, vocabulary: str, text_col: str = "text", ids_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
         decoder = TextDecoder(shared.value) if decoded_col else None
-        for batch in _slices(batches):
+        for batch in slices(batches):
             found = [encoder.encode(text or "") for text in batch.column(text_col).to_pylist()]
             batch = batch.append_column(ids_col, _lists(found))
             if decoder:
@@ -213,7 +206,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_col: str = "ids", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = TextDecoder(shared.value)
-        for batch in _slices(batches):
+        for batch in slices(batches):
             texts = [decoder.decode(ids or ()) for ids in batch.column(ids_col).to_pylist()]
             yield batch.append_column(text_col, pa.array(texts, pa.string()))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from strata.llm.batches import slices
 from strata.llm.recent import Recent
 from strata.session import materialize
 
@@ -39,42 +40,40 @@ BUCKETS = 1 << 18
 # Standard errors by which a feature's count among bad documents must be off to be used.
 EVIDENCE = 3.0
 _EDGES = ".,;:!?()[]{}\"'"
-# Words that a worker remembers.
-RECENT_WORDS = 100_000
+# Beginnings of words that a worker remembers.
+RECENT_PREFIXES = 50_000
 
 
-def _read_word(word: str) -> tuple[bytes, bytes]:
-    """Hashed features of a word, and for which heuristics it speaks."""
-    plain = word.strip(_EDGES).lower() or word[:4]
-    shouted = len(word) > 1 and word.isupper()
-    decorated = len(word) > 3 and not shouted and word[-1] == word[-2] and not word[-1].isalnum()
-    hashed = [zlib.crc32(n.encode()) % BUCKETS for n in (plain[:3], plain[:4] + "4", plain[:5] + "5")]
-    return array("i", hashed).tobytes(), bytes((plain in INSULTS, shouted, decorated))
+def _buckets(prefix: str) -> array:
+    """Hashed features of a word's beginning."""
+    return array("i", [zlib.crc32(n.encode()) % BUCKETS for n in (prefix[:3], prefix[:4] + "4", prefix + "5")])
 
 
-def known_words() -> Recent:
-    return Recent(_read_word, RECENT_WORDS)
+def known_prefixes() -> Recent:
+    return Recent(lambda prefix: _buckets(prefix).tobytes(), RECENT_PREFIXES)
 
 
 class Reading:
     """What the heuristics and the scorer see in a text."""
 
-    def __init__(self, text: str | None, known: Recent | None = None):
-        known = known_words() if known is None else known
-        words = (text or "").split()
+    def __init__(self, text: str | None):
+        text = text or ""
+        words = text.split()
         total = max(1, len(words))
-        found = [known[w] for w in set(words)]
-        self._hashed = b"".join([h for h, _ in found])
-        flags = np.frombuffer(b"".join([f for _, f in found]), np.int8).reshape(-1, 3).sum(0, dtype=int)
-        self.insults = int(flags[0])
-        self.shouted, self.decorated = (flags[1:] / max(1, len(found))).tolist()
+        self.distinct = set(words)
+        shouted = sum([len(w) > 1 for w in self.distinct if w.isupper()])
+        decorated = sum([w[-1] == w[-2:-1] and len(w) > 3 and not w.isupper() for w in self.distinct if not w[-1].isalnum()])
+        self.shouted, self.decorated = (n / max(1, len(self.distinct)) for n in (shouted, decorated))
         self.repeated = sum(map(eq, words, islice(words, 1, None))) / total
         self.tabular = words.count("|") / total
+        plain = text.lower()
+        # Few texts have an insult anywhere; only their words are looked at.
+        self.insulting = any(i in plain for i in INSULTS) and any(w.strip(_EDGES).lower() in INSULTS for w in self.distinct)
 
     def votes(self) -> int:
         """One bit for each heuristic, in the order of LABELLERS, that calls the text bad."""
         bad = (
-            self.insults > 0,
+            self.insulting,
             self.shouted >= SHOUTED,
             self.decorated >= DECORATED,
             self.repeated >= REPEATED,
@@ -82,11 +81,13 @@ class Reading:
         )
         return sum(vote << k for k, vote in enumerate(bad))
 
-    def features(self) -> np.ndarray:
-        """Buckets of the features that the text has, each once."""
+    def features(self, known: Recent) -> np.ndarray:
+        """Buckets of the features that the text has, each once; ``known`` has those of words' beginnings."""
         shares = enumerate((self.repeated, self.shouted, self.decorated))
-        whole = np.array([zlib.crc32(b"share %d %d" % (k, 10 * s)) % BUCKETS for k, s in shares], np.int32)
-        return np.unique(np.append(whole, np.frombuffer(self._hashed, np.int32)))
+        whole = array("i", [zlib.crc32(b"share %d %d" % (k, 10 * s)) % BUCKETS for k, s in shares]).tobytes()
+        # Words' features are made of their beginnings, without punctuation around them.
+        prefixes = {w.strip(_EDGES).lower()[:5] or w[:4] for w in self.distinct}
+        return np.unique(np.frombuffer(b"".join([whole, *map(known.__getitem__, prefixes)]), np.int32))
 
 
 def label(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
@@ -155,19 +156,24 @@ class Model(NamedTuple):
     constant: float
     votes: np.ndarray
 
-    def badness(self, reading: Reading) -> float:
+    def known_prefixes(self) -> Recent:
+        """Like the function of this name, without the features that weigh nothing: most of them."""
+        weighs = (self.weights != 0).tolist()
+        return Recent(lambda prefix: array("i", [b for b in _buckets(prefix) if weighs[b]]).tobytes(), RECENT_PREFIXES)
+
+    def badness(self, reading: Reading, known: Recent) -> float:
         votes = reading.votes()
         voted = sum(v for k, v in enumerate(self.votes.tolist()) if votes >> k & 1) if votes else 0.0
-        return float(self.weights[reading.features()].sum() + self.constant + voted)
+        return float(self.weights[reading.features(known)].sum() + self.constant + voted)
 
 
 def _mapped(docs: DataFrame, text_col: str, function, kind: pa.DataType) -> DataFrame:
-    """``id`` and a ``value`` that a function makes of each text's reading."""
+    """``id`` and a ``value`` that a function makes of each text's reading and the prefixes known so far."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_words()
+        known = known_prefixes()
         for batch in batches:
-            values = pa.array([function(Reading(t.as_py(), known)) for t in batch.column("text")], kind)
+            values = pa.array([function(Reading(t.as_py()), known) for t in batch.column("text")], kind)
             yield pa.RecordBatch.from_arrays([batch.column("id"), values], ["id", "value"])
 
     rows = docs.select(F.col("id"), F.col(text_col).alias("text"))
@@ -186,7 +192,7 @@ def train(docs: DataFrame, reviews: DataFrame, id_col: str = "doc_id", text_col:
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     reviewed = reviews.where("id IS NOT NULL AND bad IS NOT NULL").groupBy("id").agg(F.max("bad").cast("int").alias("bad"))
-    votes = _mapped(named, "text", lambda r: r.votes(), pa.int32()).join(reviewed, "id", "left")
+    votes = _mapped(named, "text", lambda r, _: r.votes(), pa.int32()).join(reviewed, "id", "left")
     votes = materialize(votes.select("id", "value", F.coalesce("bad", F.lit(-1)).alias("bad")))
 
     counted = votes.groupBy("value", "bad").count().toPandas()
@@ -201,7 +207,7 @@ def train(docs: DataFrame, reviews: DataFrame, id_col: str = "doc_id", text_col:
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)
     picked = votes.where(usable & chosen).dropDuplicates(["id"])
     texts = named.where(chosen).join(picked.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    rows = _mapped(texts, "text", lambda r: r.features().tolist(), pa.list_(pa.int32()))
+    rows = _mapped(texts, "text", lambda r, known: r.features(known).tolist(), pa.list_(pa.int32()))
     rows = rows.select("id", F.col("value").alias("features")).join(picked, "id").orderBy("id").select("features", "value", "bad").toArrow()
     bad = np.array([labels[kind] for kind in zip(rows["value"].to_pylist(), rows["bad"].to_pylist())])
     weights, constant = fit([f.values.to_numpy() for f in rows["features"]], bad)
@@ -222,10 +228,10 @@ def score(docs: DataFrame, model: Model, text_col: str = "text", score_col: str
     kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() != score_col.lower()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_words()
         model = shared.value
-        for batch in batches:
-            found = [model.badness(Reading(t.as_py(), known)) for t in batch.column(text_col)]
+        known = model.known_prefixes()
+        for batch in slices(batches):
+            found = [model.badness(Reading(t.as_py()), known) for t in batch.column(text_col)]
             yield batch.append_column(score_col, pa.array(found, pa.float64()))
 
     return kept.mapInArrow(run, kept.withColumn(score_col, F.lit(0.0).cast("double")).schema)

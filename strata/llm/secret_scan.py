@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.batches import slices
 from strata.session import materialize
 
 # Kinds of secrets in the order in which those with the same start are listed.  Each has a
@@ -112,7 +113,7 @@ def mask(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "
     rows = docs.toDF(*names).withColumn("content", _blob(at)).join(found, F.col("content") == F.col("blob"), "left").select(*names, "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t.as_py() if s.as_py() is None else mask_text(t.as_py(), s.as_py()) for t, s in zip(batch.column(at), batch.column("spans"))]
             place = names.index(at)
             columns = [pa.array(texts, pa.string()) if k == place else batch.column(k) for k in range(len(names))]

@@ -151,6 +151,23 @@ def test_unseen_reviews_are_predicted(spark):
     assert (scored["badness"] > 0)[~bad].mean() < 0.01
 
 
+def test_the_classifier_remembers_beginnings_of_words_only():
+    # Made-up words: rare ones are most of a corpus, but few beginnings are.
+    text = " ".join(f"{start}{k}" for k in range(5_000) for start in ("(trees", "Houses", "idiots"))
+    known, reading = quality.known_prefixes(), quality.Reading(text)
+    assert len(reading.features(known)) == 9 + 3 and set(known) == {"trees", "house", "idiot"}
+    assert reading.votes() == 0 and quality.Reading(text + ' "Idiot!"').votes() == 1
+
+
+def test_features_without_weight_are_left_out():
+    weights = np.zeros(quality.BUCKETS)
+    weights[quality.Reading("trees").features(quality.known_prefixes())[:2]] = 0.5, 0.25
+    model = quality.Model(weights, -1.0, np.zeros(5))
+    for text in ("trees", "Trees! and houses", "houses", "", None):
+        every = weights[quality.Reading(text).features(quality.known_prefixes())].sum() - 1
+        assert model.badness(quality.Reading(text), model.known_prefixes()) == pytest.approx(every)
+
+
 def test_quality_of_odd_documents(spark, odd_docs, no_docs):
     reviews = spark.createDataFrame([(0, False), (0, None), (None, True), (10, True), (10, False)], "id long, bad boolean")
     kept = quality.keep_good(odd_docs, reviews)
