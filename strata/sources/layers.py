@@ -52,11 +52,12 @@ def write_layer(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     Overwriting the folder a plan is reading deletes its input before the
     rows are read; the merged history is therefore always written to a new
     location.  The write is a Spark job commit: either every file of the
-    layer is in place with a ``_SUCCESS`` marker, or the job failed.
+    layer is in place with a ``_SUCCESS`` marker, or the job failed.  Files are
+    compressed with Zstandard, as layers are written once and take much disk.
     """
     if mode == "overwrite" and _reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: the plan reads from it")
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
     return path
 
 

@@ -124,3 +124,11 @@ def test_one_frequent_key_is_counted_before_it_meets_others(spark, tmp_path):
     for found in (H.merge(history, changes), H.replay_batches(history, changes)):
         assert [math.isnan(r["billing_amount"]) for r in found.where("is_current").collect()] == [True]
         assert len(found.select(*ATTRIBUTES).collect()) == 2
+
+
+def test_layers_are_stored_densely(spark, tmp_path):
+    rows = spark.range(2_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    path = write_layer(rows, str(tmp_path / "layer"))
+    files = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+    assert spark.read.parquet(path).exceptAll(rows).isEmpty()
