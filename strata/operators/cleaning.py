@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.parsing import PARSERS
 from strata.schema import ADMISSION_SPEC, ATTRIBUTES
+from strata.session import materialize
 
 
 def type_admissions(raw: DataFrame, spec=ADMISSION_SPEC, on_error: str = "null") -> DataFrame:
@@ -77,6 +78,9 @@ def clean(typed: DataFrame) -> DataFrame:
 
 
 COPIES = "_copies"
+_DIGEST = "_digest"
+# Digests of repeated rows that are sent to every task: a few hundred MB in each executor at most.
+MOST_RECURRING = 4_000_000
 
 
 def copy_counts(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,6 +92,25 @@ def copy_counts(typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return typed.groupBy(*by, *ATTRIBUTES).agg(F.count(F.lit(1)).alias(COPIES))
 
 
+def copy_counts_in_place(typed: DataFrame, most_recurring: int = MOST_RECURRING) -> DataFrame:
+    """What :func:`copy_counts` returns, without shuffling the rows that have no copy.
+
+    A digest of each row is counted first.  A row whose digest is its own has no
+    copy and stays in its task; only the others (copies, and the rare unequal
+    rows with one digest) are shuffled and compared as a whole.  The recurring
+    digests go to every task; if there are more than ``most_recurring``, all rows
+    are shuffled instead.
+    """
+    # As in a grouping, minus zero becomes zero.
+    rows = typed.withColumn("billing_amount", F.col("billing_amount") + F.lit(0.0)).withColumn(_DIGEST, F.xxhash64(*ATTRIBUTES))
+    counted = rows.groupBy(_DIGEST).agg(F.count(F.lit(1)).alias(COPIES))
+    recurring = materialize(counted.filter(F.col(COPIES) > 1).select(_DIGEST))
+    if recurring.count() > most_recurring:
+        return copy_counts(typed)
+    single = rows.join(F.broadcast(recurring), _DIGEST, "left_anti").select(*ATTRIBUTES, F.lit(1).cast("long").alias(COPIES))
+    return single.unionByName(copy_counts(rows.join(F.broadcast(recurring), _DIGEST, "left_semi")))
+
+
 def funnel_from_counts(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Cleaning funnel from :func:`copy_counts` output, one row for each ``by``."""
     flagged = counted.select(

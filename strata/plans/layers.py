@@ -98,7 +98,7 @@ def silver_build(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFram
     """
     raw = quality.match_headers(raw)
     quality.require_headers(raw)
-    counted = _store(cleaning.copy_counts(cleaning.type_admissions(raw)), _path(out_root, "stage", "distinct_admissions"))
+    counted = _store(cleaning.copy_counts_in_place(cleaning.type_admissions(raw)), _path(out_root, "stage", "distinct_admissions"))
     complete = counted.filter(cleaning.is_complete())
     write_layers(
         {

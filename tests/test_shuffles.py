@@ -6,14 +6,18 @@ import contextlib
 import datetime
 import io
 import re
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators import cleaning
 from strata.operators import history as H
 from strata.operators import keys as K
 from strata.operators import readmission
-from strata.schema import ATTRIBUTES, KEY, START
+from strata.plans import layers
+from strata.schema import ADMISSION_SPEC, ATTRIBUTES, KEY, START
 from tests.test_skew import _admissions
 
 
@@ -69,3 +73,38 @@ def test_merge_parts_touched_from_other_versions_in_one_shuffle(spark, whole_row
     unkeyed = history.limit(1).withColumn(KEY, F.lit(None).cast("string"))
     touched, untouched = H.split_current(history.unionByName(unkeyed), changes.unionByName(unkeyed.select(*changes.columns)))
     assert touched.count() + untouched.count() == 1_001 and untouched.where(F.col(KEY).isNull()).count() == 1
+
+
+def _sorted(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_copies_are_counted_in_place_as_in_a_grouping(spark):
+    rows = _admissions(spark, 300)
+    odd = rows.limit(3).withColumn("name", F.lit(None).cast("string"))
+    # Copies in several tasks; minus zero equals zero, and a bill that isn't a number equals another one.
+    bills = [rows.limit(4).withColumn("billing_amount", F.lit(bill)) for bill in (0.0, -0.0, float("nan"), float("nan"))]
+    table = reduce(DataFrame.unionByName, [rows, rows.limit(20), odd, odd, *bills, rows.limit(1).withColumn("billing_amount", F.lit(-0.0))])
+    counted = _sorted(cleaning.copy_counts(table))
+    assert _sorted(cleaning.copy_counts_in_place(table)) == counted
+    assert _sorted(cleaning.copy_counts_in_place(table, most_recurring=3)) == counted
+
+
+def test_unequal_rows_with_one_digest_stay_apart(spark):
+    # The digest skips missing values, so these two have the same.
+    row = _admissions(spark, 1)
+    text = F.lit("A"), F.lit(None).cast("string")
+    pair = row.withColumns({"doctor": text[0], "hospital": text[1]}).unionByName(row.withColumns({"doctor": text[1], "hospital": text[0]}))
+    assert pair.select(F.xxhash64(*ATTRIBUTES)).distinct().count() == 1
+    assert [r[cleaning.COPIES] for r in cleaning.copy_counts_in_place(pair).collect()] == [1, 1]
+
+
+def test_history_build_leaves_rows_without_copies_in_their_order(spark, tmp_path):
+    typed = _admissions(spark, 300)
+    raw = typed.select(*[F.col(name).cast("string").alias(header) for header, name, _ in ADMISSION_SPEC])
+    raw.unionByName(raw.where("room_number = '107'")).coalesce(1).write.parquet(str(tmp_path / "raw"))
+    layers.silver_build(spark, spark.read.parquet(str(tmp_path / "raw")), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "stage" / "distinct_admissions"))
+    # Rooms are numbered in the order of the rows.
+    assert [r["room_number"] for r in stored.where("_copies = 1").collect()] == [n for n in range(101, 401) if n != 107]
+    assert [r["room_number"] for r in stored.where("_copies = 2").collect()] == [107]
